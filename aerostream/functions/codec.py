@@ -81,5 +81,21 @@ def decode_strict(payload: Column, names: list[str]) -> Column:
         scalars = scalars & (t.isNull() | t.rlike(_SCALAR_OK))
     ok = F.coalesce(variant.isNotNull() & is_object & only_known & scalars, F.lit(False))
     status = F.when(payload.isNull(), F.lit("null")).when(ok, F.lit("ok")).otherwise(F.lit("error"))
-    fields = [F.when(ok, F.try_variant_get(variant, f"$.{n}", "string")).alias(n) for n in names]
+    fields = []
+    for name, ftype in zip(names, field_types):
+        decoded = F.try_variant_get(variant, f"$.{name}", "string")
+        # A number keeps the text it was written with ('1.0' stays '1.0').
+        written = F.nullif(F.regexp_extract(text, _number_token(name), 1), F.lit(""))
+        numeric = ftype.rlike(_NUMERIC)
+        value = F.when(numeric, F.coalesce(written, decoded)).otherwise(decoded)
+        fields.append(F.when(ok, value).alias(name))
     return F.struct(*fields, status.alias("status"))
+
+
+_NUMERIC = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
+
+
+def _number_token(name: str) -> str:
+    """Pattern of a member ``"name": <number>`` outside any string value."""
+    return r'(?<!\\)"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 # Delimiter patterns of the three tokenizers (Java regular expressions).
 ASCII_NON_WORD = r"\W+"          # anything outside [A-Za-z0-9_]
-UNICODE_NON_WORD = r"(?U)\W+"    # anything that is not a Unicode word character
+# anything that is not a letter, mark, decimal digit or connector punctuation
+UNICODE_NON_WORD = r"[^\p{L}\p{M}\p{Nd}\p{Pc}]+"
 SINGLE_SPACE = " "               # exactly one space; tabs stay inside tokens
 
 
