@@ -1,0 +1 @@
+"""Writers for messages, keyed partitions, changelogs and atomic sets."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: progress, state, changelogs and restart safety."""
