@@ -73,11 +73,13 @@ def read_kafka(spark: SparkSession, bootstrap: str, topic: str, *, stream: bool
 
 def read_record_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                        value_type: str = "string",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       recursive: bool = False) -> DataFrame:
     """Stream the record files of ``folder`` that match ``file_glob``.
 
     The schema is declared, never inferred.  A new checkpoint starts at the
     earliest file; a restarted query resumes after its last committed batch.
+    ``recursive`` also picks up files in sub-folders of ``folder``.
     """
     from pyspark.sql import types as T
     vtype = T.BinaryType() if value_type == "binary" else T.StringType()
@@ -85,6 +87,8 @@ def read_record_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(folder)
 
 

@@ -1,0 +1,45 @@
+"""Helpers to compare a Spark job with its reference SQL in DuckDB."""
+
+import collections
+import datetime
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_over(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 4)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 4)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+def bag(rows):
+    return collections.Counter(tuple(norm(x) for x in r) for r in rows)
+
+
+def compare(df, con, sql):
+    result = con.execute(sql)
+    names = [c[0] for c in result.description]
+    want = bag(result.fetchall())
+    got = bag(df.collect())
+    assert [n.lower() for n in names] == [c.lower() for c in df.columns]
+    missing, extra = want - got, got - want
+    assert not missing and not extra, (list(missing.items())[:3], list(extra.items())[:3])

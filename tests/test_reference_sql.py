@@ -1,0 +1,80 @@
+import os
+
+import pytest
+
+from aerostream.plans import flights, keyed, streams
+from aerostream.plans.reference_sql import load
+
+from reference import compare, duckdb_over
+
+# Job -> reference statement that states its result.
+CASES = [
+    (flights.flight_delay_report, "flight_delay_report"),
+    (flights.flight_schedule_normalize, "flight_schedule_normalize"),
+    (flights.airport_board_delay_report, "airport_board_delay_report"),
+    (flights.flight_weather_enrich, "flight_weather_enrich"),
+    (flights.flight_weather_enrich_latest, "flight_weather_enrich_latest"),
+    (flights.flight_hourly_disruptions, "flight_hourly_disruptions"),
+    (flights.running_alerts, "running_alerts"),
+    (flights.running_alerts_delayed, "running_alerts_delayed"),
+    (flights.flight_delay_minutes, "flight_delay_minutes"),
+    (flights.late_flights_by_hour, "late_flights_by_hour"),
+    (flights.typed_flight_table, "typed_flight_records"),
+    (flights.itinerary_table, "itinerary_table"),
+    (flights.weather_table, "weather_table"),
+    (flights.schedule_file_flights, "schedule_file_flights"),
+    (flights.board_arrivals, "board_arrivals"),
+    (keyed.source_subscribe, "source_subscribe"),
+    (keyed.source_assign_partition, "source_assign_partition"),
+    (keyed.json_decode_strict, "json_decode_strict"),
+    (keyed.word_count, "word_count"),
+    (keyed.word_count_unicode, "word_count_unicode"),
+    (keyed.word_count_filtered, "word_count_filtered"),
+    (keyed.join_window_outer, "join_window_outer"),
+    (keyed.join_latest_per_key, "join_latest_per_key"),
+    (keyed.table_latest, "table_latest"),
+    (keyed.changelog_latest, "changelog_latest"),
+    (keyed.compact_latest, "compact_latest"),
+    (keyed.population_latest, "population_latest"),
+    (keyed.record_to_row, "record_to_row"),
+    (keyed.records_per_key, "records_per_key"),
+    (keyed.route_even_odd, "route_even_odd"),
+    (keyed.delivery_report, "delivery_report"),
+    (keyed.next_offsets, "next_offsets"),
+    (keyed.sum_length_by_prefix, "sum_length_by_prefix"),
+]
+
+STREAM_CASES = [
+    (streams.stream_running_alerts, "running_alerts"),
+    (streams.stream_running_alerts_delayed, "running_alerts_delayed"),
+    (streams.source_resume, "source_subscribe"),
+    (streams.stream_update_counts, "records_per_key"),
+    (streams.stream_state_query, "word_count"),
+    (streams.sink_changelog, "changelog_latest"),
+    (streams.sink_atomic_batch, "atomic_message_set"),
+]
+
+
+def _folders(data_root):
+    out = [os.path.join(data_root, "sf0.01")]
+    odd = os.path.join(data_root, "odd")
+    if os.path.isdir(odd):
+        out.append(odd)
+    return out
+
+
+@pytest.fixture(scope="module")
+def connections(data_root):
+    return {f: duckdb_over(f) for f in _folders(data_root)}
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[1] + "-" + c[0].__name__ for c in CASES])
+def test_batch_job_matches_reference(spark, connections, job, sql):
+    for folder, con in connections.items():
+        compare(job(spark, folder), con, load(sql))
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_job_matches_reference(spark, connections, job, sql):
+    folder = next(iter(connections))
+    compare(job(spark, folder), connections[folder], load(sql))
