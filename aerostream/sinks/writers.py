@@ -56,8 +56,12 @@ def last_message_per_key(changelog: DataFrame, key: str, columns: list[str]) ->
         key, *[F.col(f"_m.{c}").alias(c) for c in columns])
 
 
-def write_compressed(df: DataFrame, path: str, codec: str = "lz4", mode: str = "overwrite") -> None:
-    """Store a table as parquet with the given compression codec."""
+def write_compressed(df: DataFrame, path: str, codec: str = "lz4_raw", mode: str = "overwrite") -> None:
+    """Store a table as parquet with the given compression codec.
+
+    ``lz4_raw`` is Parquet's standard LZ4 block codec, readable by every
+    Parquet reader; ``lz4`` selects the older Hadoop framing.
+    """
     df.write.mode(mode).option("compression", codec).parquet(path)
 
 
@@ -70,3 +74,16 @@ def kafka_records(df: DataFrame, key: Column | None, value: Column,
     if partition is not None:
         cols.append(partition.cast("int").alias("partition"))
     return df.select(*cols)
+
+
+def conform_by_position(df: DataFrame, ddl: str) -> DataFrame:
+    """Match columns to a declared sink schema by position, as an INSERT does.
+
+    The arity must agree; each column takes the sink's name and type.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+    schema = _parse_datatype_string(ddl)
+    if len(schema.fields) != len(df.columns):
+        raise ValueError(f"sink expects {len(schema.fields)} columns, got {len(df.columns)}")
+    return df.select(*[F.col(c).cast(f.dataType).alias(f.name)
+                       for c, f in zip(df.columns, schema.fields)])
