@@ -13,7 +13,7 @@ from aerostream.functions.codec import encode_object
 from aerostream.schemas import EPOCH_FLIGHT_FIELDS, ITINERARY_TYPES
 from aerostream.sources.boards import arrivals
 from aerostream.sources.files import raw_schedule_flights, schedule_flights
-from aerostream.sources.records import read_table
+from aerostream.sources.records import distinct_records, read_table
 from aerostream.sources.typed import typed_flights, typed_itineraries, typed_weather
 
 POSITION = ["partition", "offset"]
@@ -25,7 +25,7 @@ RECORD_POSITION = ["topic", "partition", "offset"]
 def typed_flight_table(spark: SparkSession, base: str) -> DataFrame:
     """The flight topic as a typed table, one row per distinct valid record."""
     records = read_table(spark, base, "flight_records")
-    typed = typed_flights(records).dropDuplicates(RECORD_POSITION)
+    typed = distinct_records(typed_flights(records))
     return typed.select(*POSITION, "timestamp", *EPOCH_FLIGHT_FIELDS)
 
 
@@ -38,19 +38,19 @@ def flight_delay_report(spark: SparkSession, base: str,
     small share of the feed.
     """
     records = read_table(spark, base, "flight_records")
-    late = fl.filter_late_or_canceled(typed_flights(records), late_seconds)
-    return fl.delay_report(late.dropDuplicates(RECORD_POSITION))
+    late = fl.filter_late_or_canceled(typed_flights(records, RECORD_POSITION), late_seconds)
+    return fl.delay_report(distinct_records(late))
 
 
 def late_flights_by_hour(spark: SparkSession, base: str,
                          late_seconds: int = fl.DEFAULT_LATE_SECONDS) -> DataFrame:
     """Late and cancelled flights per hour of day of scheduled arrival (UTC)."""
     records = read_table(spark, base, "flight_records")
-    late = fl.filter_late_or_canceled(typed_flights(records), late_seconds)
+    late = fl.filter_late_or_canceled(typed_flights(records, RECORD_POSITION), late_seconds)
     late = late.where(F.col("scheduledArrivalGMT").isNotNull()).select(
         *RECORD_POSITION, epoch_hour_of_day(F.col("scheduledArrivalGMT")).alias("hour"),
         (F.col("arrivalGMT") == fl.NO_ARRIVAL).alias("canceled"))
-    distinct = late.dropDuplicates(RECORD_POSITION)
+    distinct = distinct_records(late)
     return distinct.groupBy("hour").agg(
         F.count_if(~F.col("canceled")).alias("late"),
         F.count_if(F.col("canceled")).alias("canceled"))

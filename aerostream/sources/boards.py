@@ -62,9 +62,10 @@ def board_quarantine(boards: DataFrame) -> DataFrame:
 def arrivals(boards: DataFrame) -> DataFrame:
     """One row per arrival element with its raw leaf values.
 
-    Repeated loads of a board are copies, so duplicates are dropped on
-    ``(board_id, position)`` after the document has been reduced to the
-    eleven leaves: the shuffle carries a few columns, not whole documents.
+    Repeated loads of a board are whole copies, so duplicates are dropped
+    after the document has been reduced to the eleven leaves: the shuffle
+    carries a few columns, not whole documents, and equal rows are found by a
+    hash aggregate.
     """
     doc = _parsed(boards).where(F.col("doc._corrupt_record").isNull())
     exploded = doc.select("board_id", F.posexplode("doc.airport.pluginData.schedule.arrivals.data"))
@@ -76,4 +77,4 @@ def arrivals(boards: DataFrame) -> DataFrame:
             c = c.getField(part)
         cols.append(c.alias(name))
     rows = exploded.select("board_id", F.col("pos").cast("int").alias("position"), *cols)
-    return rows.dropDuplicates(["board_id", "position"])
+    return rows.distinct()

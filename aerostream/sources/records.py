@@ -26,16 +26,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record position (topic, partition, offset).
 
-    A position is immutable, so repeated rows at one position are copies and
-    any one of them stands for the record.  This shuffles on the position,
-    which is evenly spread whatever the key skew.
+    A position is immutable, so rows repeating a position are whole copies.
+    De-duplicating the full row (which must include the position) therefore
+    equals de-duplicating on the position, and it runs as a hash aggregate
+    instead of the sort-based aggregate that keeping text columns by position
+    needs.  The shuffle is spread by the row hash, whatever the key skew.
+    Select only the columns a job needs first; they are all that moves.
     """
-    return records.dropDuplicates(POSITION)
+    missing = [c for c in POSITION if c not in records.columns]
+    if missing:
+        raise ValueError(f"record position columns missing: {missing}")
+    return records.distinct()
 
 
 def subscribe(records: DataFrame, topic: str) -> DataFrame:
     """Every record of ``topic`` over all partitions, once, in record shape."""
-    return distinct_records(records.where(F.col("topic") == topic)).select(*RECORD_FIELDS)
+    return distinct_records(records.where(F.col("topic") == topic).select(*RECORD_FIELDS))
 
 
 def assign_partition(records: DataFrame, topic: str, partition: int) -> DataFrame:
@@ -45,7 +51,7 @@ def assign_partition(records: DataFrame, topic: str, partition: int) -> DataFram
     ``partitionBy("partition")`` prunes whole folders.
     """
     one = records.where((F.col("topic") == topic) & (F.col("partition") == partition))
-    return distinct_records(one).select(*RECORD_FIELDS)
+    return distinct_records(one.select(*RECORD_FIELDS))
 
 
 def read_kafka(spark: SparkSession, bootstrap: str, topic: str, *, stream: bool = True,
