@@ -64,23 +64,24 @@ def _side(records: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def window_pairs(left: DataFrame, right: DataFrame, within_seconds: float = 5.0,
-                 bucket_seconds: float = 60.0) -> DataFrame:
-    """All (left, right) pairs of equal keys whose times differ by at most the window.
-
-    Bounds are inclusive at microsecond precision.  Inputs are records with
-    ``key, value, partition, offset, timestamp``; null keys never match.
-    """
+def _bucketed_full_join(left: DataFrame, right: DataFrame, within_seconds: float,
+                        bucket_seconds: float) -> DataFrame:
     w = int(round(within_seconds * MICROS))
     b = max(int(round(bucket_seconds * MICROS)), 2 * w, 1)
-    l = _side(left.where(F.col("key").isNotNull()), "left")
-    r = _side(right.where(F.col("key").isNotNull()), "right")
-    l = l.withColumn("_bucket", F.explode(F.sequence(
+    l = _side(left.where(F.col("key").isNotNull()), "left").withColumnRenamed("key", "left_key")
+    r = _side(right.where(F.col("key").isNotNull()), "right").withColumnRenamed("key", "right_key")
+    # A left record is copied into every bucket its window touches (one or
+    # two); a right record sits in the one bucket of its own time.
+    l = l.withColumn("_lb", F.explode(F.sequence(
         F.floor((F.col("left_us") - w) / b), F.floor((F.col("left_us") + w) / b))))
-    r = r.withColumn("_bucket", F.floor(F.col("right_us") / b))
-    pairs = l.join(r, ["key", "_bucket"], "inner").where(
-        F.col("right_us").between(F.col("left_us") - w, F.col("left_us") + w))
-    return pairs.drop("_bucket")
+    r = r.withColumn("_rb", F.floor(F.col("right_us") / b))
+    cond = ((F.col("left_key") == F.col("right_key")) & (F.col("_lb") == F.col("_rb"))
+            & F.col("right_us").between(F.col("left_us") - w, F.col("left_us") + w))
+    return l.join(r, cond, "full_outer")
+
+
+LEFT_COLS = ["left_partition", "left_offset", "left_value", "left_ts"]
+RIGHT_COLS = ["right_partition", "right_offset", "right_value", "right_ts"]
 
 
 def window_outer_join(left: DataFrame, right: DataFrame, within_seconds: float = 5.0,
@@ -89,23 +90,27 @@ def window_outer_join(left: DataFrame, right: DataFrame, within_seconds: float =
 
     Returns matched pairs plus every left and every right record without a
     partner, one row each, with columns ``key``, ``left_*`` and ``right_*``
-    (partition, offset, value, ts) and the joined text ``value``.
+    (partition, offset, value, ts) and the joined text ``value``.  Bounds are
+    inclusive at microsecond precision; null keys never match.
+
+    One full outer join on (key, bucket) with the band condition gives every
+    pair exactly once (a right record lives in one bucket) and every right
+    record without a partner.  A left record is unmatched only if none of its
+    bucket copies found a partner, which a small aggregate over the left
+    copies' match flags decides.
     """
-    pairs = window_pairs(left, right, within_seconds, bucket_seconds)
-    l = _side(left.where(F.col("key").isNotNull()), "left")
-    r = _side(right.where(F.col("key").isNotNull()), "right")
-    lone_left = l.join(pairs.select("left_partition", "left_offset"),
-                       ["left_partition", "left_offset"], "left_anti")
-    lone_right = r.join(pairs.select("right_partition", "right_offset"),
-                        ["right_partition", "right_offset"], "left_anti")
-    cols = ["key", "left_partition", "left_offset", "left_value", "left_ts",
-            "right_partition", "right_offset", "right_value", "right_ts"]
-    all_rows = (pairs.select(*cols)
-                .unionByName(lone_left.select(*[c for c in cols if not c.startswith("right")]),
-                             allowMissingColumns=True)
-                .unionByName(lone_right.select(*[c for c in cols if not c.startswith("left")]),
-                             allowMissingColumns=True))
-    return all_rows.withColumn("value", format_pair(F.col("left_value"), F.col("right_value")))
+    joined = _bucketed_full_join(left, right, within_seconds, bucket_seconds)
+    has_left, has_right = F.col("left_offset").isNotNull(), F.col("right_offset").isNotNull()
+    pairs = joined.where(has_left & has_right).select(
+        F.col("left_key").alias("key"), *LEFT_COLS, *RIGHT_COLS)
+    lone_right = joined.where(~has_left).select(F.col("right_key").alias("key"), *RIGHT_COLS)
+    left_status = (joined.where(has_left)
+                   .groupBy(F.col("left_key").alias("key"), *LEFT_COLS)
+                   .agg(F.max(has_right.cast("int")).alias("_matched")))
+    lone_left = left_status.where(F.col("_matched") == 0).drop("_matched")
+    rows = (pairs.unionByName(lone_left, allowMissingColumns=True)
+            .unionByName(lone_right, allowMissingColumns=True))
+    return rows.withColumn("value", format_pair(F.col("left_value"), F.col("right_value")))
 
 
 def latest_pair_per_key(joined: DataFrame) -> DataFrame:

@@ -153,3 +153,19 @@ def publish_schedule_flights(spark: SparkSession, base: str, seed: int = 42) ->
 
 
 ITINERARY_COLUMNS = list(ITINERARY_TYPES)
+
+
+# --- quarantined input -------------------------------------------------------
+
+def flight_records_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Flight records that cannot be typed (not a JSON object or a bad time), once each."""
+    from aerostream.sources.typed import flight_quarantine
+    records = read_table(spark, base, "flight_records")
+    bad = flight_quarantine(records, [*RECORD_POSITION, "timestamp"])
+    return distinct_records(bad).select(*POSITION, "timestamp", "value")
+
+
+def airport_boards_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Boards whose stored document does not parse."""
+    from aerostream.sources.boards import board_quarantine
+    return board_quarantine(read_table(spark, base, "airport_boards"))

@@ -113,11 +113,14 @@ def stream_join_late_data(spark: SparkSession, base: str, grace: str = "24 hours
     return spark.read.parquet(f"{work}/out")
 
 
+_FILE_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()), T.StructField("content", T.StringType())])
+
+
 def _arrival_hours(spark: SparkSession, base: str, only_delayed: bool) -> DataFrame:
-    files = (spark.readStream.schema(T.StructType([
-        T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()), T.StructField("content", T.StringType())]))
-        .option("pathGlobFilter", "schedule_files.parquet").parquet(base))
+    files = (spark.readStream.schema(_FILE_SCHEMA)
+             .option("pathGlobFilter", "schedule_files.parquet").parquet(base))
     flights = files.select(F.explode(F.from_json("content", ELEMENT_SCHEMA)).alias("f"))
     arrival = parse_text_time(F.col("f.arrivalGMT"))
     scheduled = parse_text_time(F.col("f.scheduledArrivalGMT"))
@@ -144,4 +147,30 @@ def _alerts(spark: SparkSession, base: str, threshold: int, only_delayed: bool)
     hours = _arrival_hours(spark, base, only_delayed)
     run(running_hour_alerts(hours, f"{work}/alerts", f"{work}/counters",
                             f"{work}/checkpoint", threshold))
-    return spark.read.parquet(f"{work}/alerts").select("hour", "count", "message")
+    alerts = spark.read.schema("hour INT, count BIGINT, message STRING, batch_id BIGINT")
+    return alerts.parquet(f"{work}/alerts").select("hour", "count", "message")
+
+
+def flight_hourly_disruptions_stream(spark: SparkSession, base: str,
+                                     statuses: tuple[str, ...] = ("Late", "Canceled"),
+                                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Hourly disruption counts as an update-mode stream; last message per hour.
+
+    Counts only grow, so an hour is published from the batch in which it
+    first exceeds the threshold onwards, and its last message is the answer.
+    """
+    from aerostream.sinks.writers import write_batch
+    from aerostream.streaming.runs import start_batches
+    work = new_work_dir(spark, "hourly")
+    files = (spark.readStream.schema(_FILE_SCHEMA)
+             .option("pathGlobFilter", "schedule_files.parquet").parquet(base))
+    flights = files.select(F.explode(F.from_json("content", ELEMENT_SCHEMA)).alias("f"))
+    hours = (flights.where(F.col("f.status").isin(*statuses))
+             .select(F.hour(parse_text_time(F.col("f.scheduledArrivalGMT"))).alias("hour"))
+             .where(F.col("hour").isNotNull()))
+    counts = hours.groupBy("hour").agg(F.count(F.lit(1)).alias("count"))
+    over = counts.where(F.col("count") > threshold)
+    run(start_batches(over, lambda b, i: write_batch(b, i, f"{work}/out"),
+                      f"{work}/checkpoint", mode="update"))
+    changelog = spark.read.schema("hour INT, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    return last_message_per_key(changelog, "hour", ["count"])

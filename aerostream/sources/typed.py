@@ -64,14 +64,9 @@ def quarantine(records: DataFrame, names: list[str]) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "value"))
 
 
-def typed_flights(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Epoch-second flights with the declared schema.
-
-    Times are whole epoch seconds, bare or quoted; a record whose value is not
-    a JSON object, or whose times are not whole numbers, gives no row.
-    """
-    keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
-    decoded = records.select(*keep, decode_object(F.col("value"), EPOCH_FLIGHT_FIELDS).alias(DECODED))
+def _decode_flights(records: DataFrame, keep: list[str]) -> DataFrame:
+    decoded = records.select(*keep, "value",
+                             decode_object(F.col("value"), EPOCH_FLIGHT_FIELDS).alias(DECODED))
     ok = F.col(DECODED).isNotNull()
     cols = [F.col(f"{DECODED}.{n}").alias(n) for n in EPOCH_FLIGHT_TEXT]
     for name in EPOCH_FLIGHT_TIMES:
@@ -79,13 +74,29 @@ def typed_flights(records: DataFrame, keep: list[str] | None = None) -> DataFram
         value = whole_number(text)
         ok = ok & (text.isNull() | value.isNotNull())
         cols.append(value.alias(name))
-    return decoded.where(ok).select(*keep, *cols)
+    return decoded.select(*keep, "value", *cols, ok.alias("_valid"))
+
 
+def typed_flights(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Epoch-second flights with the declared schema.
 
-def flight_quarantine(records: DataFrame) -> DataFrame:
-    """Flight records that cannot be typed: not an object or a bad time."""
-    valid = typed_flights(records).select("topic", "partition", "offset")
-    return records.join(valid, ["topic", "partition", "offset"], "left_anti")
+    Times are whole epoch seconds, bare or quoted; a record whose value is not
+    a JSON object, or whose times are not whole numbers, gives no row.
+    """
+    keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
+    decoded = _decode_flights(records, keep)
+    return decoded.where(F.col("_valid")).select(*keep, *EPOCH_FLIGHT_FIELDS)
+
+
+def flight_quarantine(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Flight records that cannot be typed: null, not an object, or a bad time.
+
+    Decided by the same per-record test as :func:`typed_flights`, so valid and
+    quarantined records partition the input without a join.
+    """
+    keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
+    decoded = _decode_flights(records, keep)
+    return decoded.where(~F.col("_valid")).select(*keep, "value")
 
 
 def typed_itineraries(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from aerostream.operators.flights import DEFAULT_THRESHOLD, expand_alerts
 from aerostream.sinks.writers import write_batch

@@ -42,6 +42,8 @@ CASES = [
     (keyed.delivery_report, "delivery_report"),
     (keyed.next_offsets, "next_offsets"),
     (keyed.sum_length_by_prefix, "sum_length_by_prefix"),
+    (keyed.population_quarantine, "population_quarantine"),
+    (flights.flight_records_quarantine, "flight_records_quarantine"),
 ]
 
 STREAM_CASES = [
@@ -52,6 +54,7 @@ STREAM_CASES = [
     (streams.stream_state_query, "word_count"),
     (streams.sink_changelog, "changelog_latest"),
     (streams.sink_atomic_batch, "atomic_message_set"),
+    (streams.flight_hourly_disruptions_stream, "flight_hourly_disruptions"),
 ]
 
 
