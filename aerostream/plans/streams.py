@@ -174,3 +174,27 @@ def flight_hourly_disruptions_stream(spark: SparkSession, base: str,
                       f"{work}/checkpoint", mode="update"))
     changelog = spark.read.schema("hour INT, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
     return last_message_per_key(changelog, "hour", ["count"])
+
+
+def flight_delay_report_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The delay report run as a stream; returns the published messages decoded."""
+    from aerostream.streaming.flights import delay_report_stream
+    work = new_work_dir(spark, "delays")
+    run(delay_report_stream(_records(spark, base, "flight_records"), f"{work}/out",
+                            f"{work}/checkpoint"))
+    messages = spark.read.text(f"{work}/out")
+    schema = ", ".join(f"{c} STRING" for c in
+                       ["flight", "aircraft", "airline", "origin", "status", "scheduledDepartureGMT",
+                        "scheduledArrivalGMT", "arrivalGMT", "Delay"])
+    return messages.select(F.from_json("value", schema).alias("m")).select("m.*")
+
+
+def flight_weather_enrich_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The weather enrichment run as a stream-stream join into the 15-column sink."""
+    from aerostream.streaming.flights import weather_enrich_stream
+    work = new_work_dir(spark, "enrich")
+    run(weather_enrich_stream(_records(spark, base, "itinerary_records"),
+                              _records(spark, base, "weather_records"),
+                              f"{work}/out", f"{work}/checkpoint"))
+    from aerostream.schemas import ENRICHED_FLIGHT_DDL
+    return spark.read.schema(ENRICHED_FLIGHT_DDL).parquet(f"{work}/out")

@@ -55,6 +55,8 @@ STREAM_CASES = [
     (streams.sink_changelog, "changelog_latest"),
     (streams.sink_atomic_batch, "atomic_message_set"),
     (streams.flight_hourly_disruptions_stream, "flight_hourly_disruptions"),
+    (streams.flight_delay_report_stream, "flight_delay_report"),
+    (streams.flight_weather_enrich_stream, "flight_weather_enrich"),
 ]
 
 
