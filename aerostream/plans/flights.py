@@ -14,7 +14,7 @@ from aerostream.schemas import EPOCH_FLIGHT_FIELDS, ITINERARY_TYPES
 from aerostream.sources.boards import arrivals
 from aerostream.sources.files import raw_schedule_flights, schedule_flights
 from aerostream.sources.records import distinct_records, read_table
-from aerostream.sources.typed import typed_flights, typed_itineraries, typed_weather
+from aerostream.sources.typed import register, typed_flights, typed_itineraries, typed_weather
 
 POSITION = ["partition", "offset"]
 RECORD_POSITION = ["topic", "partition", "offset"]
@@ -77,14 +77,17 @@ def airport_board_delay_report(spark: SparkSession, base: str,
 
 # --- itineraries and weather -------------------------------------------------
 
-def itinerary_table(spark: SparkSession, base: str) -> DataFrame:
-    """The itinerary topic as a typed table (positions are unique in the topic)."""
-    return typed_itineraries(read_table(spark, base, "itinerary_records"))
+def itinerary_table(spark: SparkSession, base: str, name: str = "itineraries") -> DataFrame:
+    """The itinerary topic as a typed table registered for SQL under ``name``.
+
+    Positions are unique in this topic, so no de-duplication is needed.
+    """
+    return register(spark, typed_itineraries(read_table(spark, base, "itinerary_records")), name)
 
 
-def weather_table(spark: SparkSession, base: str) -> DataFrame:
-    """The weather topic as a typed table (positions are unique in the topic)."""
-    return typed_weather(read_table(spark, base, "weather_records"))
+def weather_table(spark: SparkSession, base: str, name: str = "weather") -> DataFrame:
+    """The weather topic as a typed table registered for SQL under ``name``."""
+    return register(spark, typed_weather(read_table(spark, base, "weather_records")), name)
 
 
 def flight_weather_enrich(spark: SparkSession, base: str) -> DataFrame:
