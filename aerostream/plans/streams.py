@@ -198,3 +198,30 @@ def flight_weather_enrich_stream(spark: SparkSession, base: str) -> DataFrame:
                               f"{work}/out", f"{work}/checkpoint"))
     from aerostream.schemas import ENRICHED_FLIGHT_DDL
     return spark.read.schema(ENRICHED_FLIGHT_DDL).parquet(f"{work}/out")
+
+
+def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Running ASCII-split word counts as a changelog; the last message per word."""
+    work = new_work_dir(spark, "words")
+    run(sk.running_word_counts(_records(spark, base, "text_records"),
+                               f"{work}/out", f"{work}/checkpoint", split_ascii))
+    changelog = spark.read.schema("word STRING, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    return last_message_per_key(changelog, "word", ["count"])
+
+
+def word_count_filtered_stream(spark: SparkSession, base: str, needle: str = "FILTER") -> DataFrame:
+    """Running upper-cased word counts of the lines holding ``needle``, as a changelog."""
+    work = new_work_dir(spark, "filtered-words")
+    run(sk.running_word_counts(_records(spark, base, "text_records"), f"{work}/out",
+                               f"{work}/checkpoint", split_ascii, fold=F.upper, needle=needle))
+    changelog = spark.read.schema("word STRING, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    return last_message_per_key(changelog, "word", ["count"])
+
+
+def sum_length_by_prefix_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Running prefix totals as a changelog; the last message per prefix."""
+    work = new_work_dir(spark, "prefix-totals")
+    run(sk.running_prefix_totals(_records(spark, base, "text_records"),
+                                 f"{work}/out", f"{work}/checkpoint"))
+    changelog = spark.read.schema("prefix STRING, total BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    return last_message_per_key(changelog, "prefix", ["total"])

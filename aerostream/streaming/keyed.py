@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostream.functions.text import format_pair, split_ascii, split_space
-from aerostream.operators.keyed import word_counts
+from aerostream.operators.keyed import total_length_by_prefix, word_counts
 from aerostream.schemas import RECORD_FIELDS
 from aerostream.sinks.writers import write_batch
 from aerostream.sources.records import stream_distinct_records
@@ -54,6 +54,18 @@ def word_count_per_batch(records: DataFrame, output: str, checkpoint: str,
     return start_batches(distinct, publish, checkpoint, trigger=trigger)
 
 
+def publish_changelog(table: DataFrame, output: str, checkpoint: str,
+                      trigger: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregate in update mode and publish each batch's changes.
+
+    Every micro-batch writes the rows whose aggregate changed under its batch
+    id; a replayed batch replaces its own rows.  The last message per key is
+    the current answer (:func:`aerostream.sinks.writers.last_message_per_key`).
+    """
+    return start_batches(table, lambda b, i: write_batch(b, i, output), checkpoint,
+                         mode="update", trigger=trigger)
+
+
 def running_key_counts(records: DataFrame, output: str, checkpoint: str,
                        trigger: str | None = "1 second") -> StreamingQuery:
     """Running record count per key, publishing changed keys at every trigger.
@@ -63,17 +75,28 @@ def running_key_counts(records: DataFrame, output: str, checkpoint: str,
     """
     counts = (stream_distinct_records(records).where(F.col("key").isNotNull())
               .groupBy("key").agg(F.count(F.lit(1)).alias("count")))
-    return start_batches(counts, lambda b, i: write_batch(b, i, output), checkpoint,
-                         mode="update", trigger=trigger)
+    return publish_changelog(counts, output, checkpoint, trigger)
 
 
 def running_word_counts(records: DataFrame, output: str, checkpoint: str,
-                        splitter=split_ascii, trigger: str | None = None) -> StreamingQuery:
-    """Running lower-cased word counts published as a keyed changelog."""
+                        splitter=split_ascii, trigger: str | None = None,
+                        fold=F.lower, needle: str | None = None) -> StreamingQuery:
+    """Running case-folded word counts published as a keyed changelog.
+
+    With ``needle``, only records whose folded text contains it are counted.
+    """
     kept = stream_distinct_records(records).where(F.col("value").isNotNull())
-    counts = word_counts(kept, splitter)
-    return start_batches(counts, lambda b, i: write_batch(b, i, output), checkpoint,
-                         mode="update", trigger=trigger)
+    if needle is not None:
+        kept = kept.where(fold(F.col("value")).contains(needle))
+    counts = word_counts(kept, splitter, fold=fold)
+    return publish_changelog(counts, output, checkpoint, trigger)
+
+
+def running_prefix_totals(records: DataFrame, output: str, checkpoint: str,
+                          trigger: str | None = None) -> StreamingQuery:
+    """Running UTF-16 length totals per lower-cased prefix, as a keyed changelog."""
+    totals = total_length_by_prefix(stream_distinct_records(records))
+    return publish_changelog(totals, output, checkpoint, trigger)
 
 
 def latest_value_changelog(records: DataFrame, output: str, checkpoint: str,
@@ -86,8 +109,7 @@ def latest_value_changelog(records: DataFrame, output: str, checkpoint: str,
     newest = F.max_by(F.col("value"), F.struct("offset", "partition"))
     table = (stream_distinct_records(records).where(F.col("key").isNotNull())
              .groupBy("key").agg(newest.alias("value")))
-    return start_batches(table, lambda b, i: write_batch(b, i, output), checkpoint,
-                         mode="update", trigger=trigger)
+    return publish_changelog(table, output, checkpoint, trigger)
 
 
 def read_word_count_state(spark: SparkSession, checkpoint: str,

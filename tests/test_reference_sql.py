@@ -57,6 +57,9 @@ STREAM_CASES = [
     (streams.flight_hourly_disruptions_stream, "flight_hourly_disruptions"),
     (streams.flight_delay_report_stream, "flight_delay_report"),
     (streams.flight_weather_enrich_stream, "flight_weather_enrich"),
+    (streams.word_count_stream, "word_count"),
+    (streams.word_count_filtered_stream, "word_count_filtered"),
+    (streams.sum_length_by_prefix_stream, "sum_length_by_prefix"),
 ]
 
 

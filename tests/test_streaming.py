@@ -149,3 +149,17 @@ def test_foreach_routes_failures_to_the_error_handler(spark, scratch):
     with pytest.raises(Exception):
         run(query)
     assert os.listdir(errors_dir) == ["7.txt"]
+
+
+def test_word_count_restart_does_not_double_count(spark, scratch):
+    src = _inputs(scratch)
+    _write_records(spark, src, "f0", 0, 10)
+    _write_records(spark, src, "f1", 10, 10)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run(sk.running_word_counts(_stream(spark, src), out, ck, split_ascii))
+    _write_records(spark, src, "f2", 20, 10)
+    run(sk.running_word_counts(_stream(spark, src), out, ck, split_ascii))
+    final = {r.word: r["count"] for r in last_message_per_key(spark.read.parquet(out), "word", ["count"]).collect()}
+    records = spark.read.option("recursiveFileLookup", "true").parquet(src).dropDuplicates(
+        ["topic", "partition", "offset"])
+    assert final == {r.word: r["count"] for r in word_counts(records, split_ascii).collect()}
