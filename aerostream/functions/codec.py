@@ -40,11 +40,6 @@ def whole_number(text: Column, to: str = "bigint") -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(to))
 
 
-def typed_or_flag(text: Column, typed: Column) -> tuple[Column, Column]:
-    """Return the typed value and a flag that is false when present text failed."""
-    return typed, text.isNull() | typed.isNotNull()
-
-
 def encode_object(fields: dict[str, Column]) -> Column:
     """JSON text of one object with the fields in the given order; nulls written."""
     return F.to_json(F.struct(*[c.alias(n) for n, c in fields.items()]),

@@ -10,7 +10,7 @@ from aerostream.operators import flights as fl
 from aerostream.operators.joins import enrich_with_weather, latest_weather
 from aerostream.operators.ordering import shuffle_rows
 from aerostream.functions.codec import encode_object
-from aerostream.schemas import EPOCH_FLIGHT_FIELDS, ITINERARY_TYPES
+from aerostream.schemas import EPOCH_FLIGHT_FIELDS
 from aerostream.sources.boards import arrivals
 from aerostream.sources.files import raw_schedule_flights, schedule_flights
 from aerostream.sources.records import distinct_records, read_table
@@ -155,8 +155,6 @@ def publish_schedule_flights(spark: SparkSession, base: str, seed: int = 42) ->
     return shuffle_rows(messages, seed)
 
 
-ITINERARY_COLUMNS = list(ITINERARY_TYPES)
-
 
 # --- quarantined input -------------------------------------------------------
 
