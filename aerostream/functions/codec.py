@@ -41,9 +41,12 @@ def whole_number(text: Column, to: str = "bigint") -> Column:
 
 
 def encode_object(fields: dict[str, Column]) -> Column:
-    """JSON text of one object with the fields in the given order; nulls written."""
+    """JSON text of one object with the fields in the given order; nulls written.
+
+    Zone-less times print as ``yyyy-MM-dd HH:mm:ss``, the layout they are read in.
+    """
     return F.to_json(F.struct(*[c.alias(n) for n, c in fields.items()]),
-                     {"ignoreNullFields": "false"})
+                     {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
 
 
 def int32_big_endian(value: Column) -> Column:

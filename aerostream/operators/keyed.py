@@ -50,9 +50,18 @@ def count_per_key(records: DataFrame, key: Column | str, name: str = "key",
     return records.groupBy(k.alias(name)).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def tokens(records: DataFrame, splitter, text: Column, name: str = "word") -> DataFrame:
-    """One row per token of ``text`` (duplicates and empty tokens kept)."""
-    return records.select(F.explode(splitter(text)).alias(name))
+def tokens(records: DataFrame, splitter, text: Column, name: str = "word",
+           keep: list[str] | None = None) -> DataFrame:
+    """One row per token of ``text`` (duplicates and empty tokens kept).
+
+    Columns in ``keep`` (such as the record key) are repeated on every token.
+    """
+    return records.select(*(keep or []), F.explode(splitter(text)).alias(name))
+
+
+def rekey_upper(records: DataFrame, value: str = "value") -> DataFrame:
+    """Re-key every record by its value and upper-case the value: ``(v, upper(v))``."""
+    return records.select(F.col(value).alias("key"), F.upper(F.col(value)).alias("value"))
 
 
 def word_counts(records: DataFrame, splitter, fold=F.lower, value: str = "value") -> DataFrame:

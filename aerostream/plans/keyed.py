@@ -53,9 +53,11 @@ def word_count_filtered(spark: SparkSession, base: str, needle: str = "FILTER")
     The needle test runs before de-duplication, so only matching lines are
     shuffled.
     """
-    upper = F.upper(F.col("value"))
-    kept = _text(spark, base).where(upper.contains(needle)).select(*POSITION, "value")
-    return kd.word_counts(distinct_records(kept), split_ascii, fold=F.upper)
+    records = _text(spark, base).where(F.col("value").isNotNull())
+    kept = records.where(F.upper(F.col("value")).contains(needle)).select(*POSITION, "value")
+    rekeyed = kd.rekey_upper(distinct_records(kept))
+    words = kd.tokens(rekeyed, split_ascii, F.col("value"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def sum_length_by_prefix(spark: SparkSession, base: str) -> DataFrame:

@@ -161,6 +161,23 @@ def deliver(records: DataFrame, on_record, on_error=None, checkpoint: str | None
     return writer.start()
 
 
+def with_delivery_metrics(records: DataFrame, name: str = "delivery") -> DataFrame:
+    """Attach live delivery counts to a stream: records and offset range per batch.
+
+    The metrics appear in ``query.lastProgress["observedMetrics"][name]`` after
+    every micro-batch, without a second pass over the data.
+    """
+    return records.observe(name, F.count(F.lit(1)).alias("records"),
+                           F.min("offset").alias("first_offset"),
+                           F.max("offset").alias("last_offset"))
+
+
+def to_console(records: DataFrame, rows: int = 20, trigger: str | None = None) -> StreamingQuery:
+    """Print every micro-batch to the console (for watching a topic by eye)."""
+    return (records.writeStream.format("console").option("numRows", rows)
+            .option("truncate", "false").trigger(**trigger_args(trigger)).start())
+
+
 def windowed_outer_join(left: DataFrame, right: DataFrame, output: str, checkpoint: str,
                         within_seconds: int = 5, grace: str = "24 hours",
                         trigger: str | None = None) -> StreamingQuery:

@@ -138,3 +138,11 @@ def test_population_latest_ignores_bad_payloads(spark):
 def test_progress_tables_are_small(spark, small, name):
     df = getattr(plans, name)(spark, small)
     assert df.count() > 0
+
+
+def test_tokens_keep_the_key_and_rekey_upper(spark):
+    records = _rec(spark, [("k1", "a b a", 0, 1, T0), ("k2", "straße", 0, 2, T0)])
+    toks = sorted(tuple(r) for r in kd.tokens(records, split_ascii, F.col("value"), keep=["key"]).collect())
+    assert toks == [("k1", "a"), ("k1", "a"), ("k1", "b"), ("k2", "e"), ("k2", "stra")]
+    rekeyed = sorted(tuple(r) for r in kd.rekey_upper(records).collect())
+    assert rekeyed == [("a b a", "A B A"), ("straße", "STRASSE")]

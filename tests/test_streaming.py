@@ -163,3 +163,14 @@ def test_word_count_restart_does_not_double_count(spark, scratch):
     records = spark.read.option("recursiveFileLookup", "true").parquet(src).dropDuplicates(
         ["topic", "partition", "offset"])
     assert final == {r.word: r["count"] for r in word_counts(records, split_ascii).collect()}
+
+
+def test_delivery_metrics_are_observed_per_batch(spark, scratch):
+    src = _inputs(scratch)
+    _write_records(spark, src, "f0", 0, 10)
+    observed = sk.with_delivery_metrics(_stream(spark, src, None), "delivered")
+    query = (observed.writeStream.format("noop").option("checkpointLocation", os.path.join(scratch, "ck"))
+             .trigger(availableNow=True).start())
+    run(query)
+    metrics = query.lastProgress["observedMetrics"]["delivered"]
+    assert metrics["records"] == 11 and metrics["first_offset"] == 0 and metrics["last_offset"] == 9
