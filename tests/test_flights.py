@@ -113,3 +113,19 @@ def test_itinerary_flags_bad_ids(spark):
     assert [(r.flightNumber, r.weatherId, r.valid) for r in rows] == [
         ("A", 12, True), ("B", None, False), ("C", None, False), ("D", None, True), ("E", None, True)]
     assert rows[0].statusReason == "" and rows[4].aircraftCapacity == 180
+
+
+def test_landing_folder_files_are_read_in_parallel(spark, scratch):
+    import os
+    from aerostream.sources.files import read_landing_folder
+    os.makedirs(os.path.join(scratch, "day=01"))
+    docs = {"day=01/a.json": [{"flight": "A", "arrivalGMT": "CANCELED"}, {"flight": "B"}],
+            "b.json": [], "c.json": [{"flight": "C", "scheduledArrivalGMT": "2024-02-23T16:00:00"}]}
+    for name, content in docs.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(json.dumps(content, indent=2))
+    with open(os.path.join(scratch, "notes.txt"), "w") as fh:
+        fh.write("not a flight file")
+    files = read_landing_folder(spark, scratch).withColumn("file_id", F.xxhash64("path"))
+    rows = schedule_flights(files).collect()
+    assert sorted((r.flight, r.position) for r in rows) == [("A", 0), ("B", 1), ("C", 0)]
