@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostream.functions.text import format_pair
+from aerostream.operators.skew import salted_join
 
 ENRICH_ITINERARY = ["flightNumber", "airline", "departureCity", "departureAirport",
                     "arrivalCity", "arrivalAirport"]
@@ -24,24 +25,32 @@ MICROS = 1_000_000
 
 
 def enrich_with_weather(itineraries: DataFrame, weather: DataFrame,
-                        keep: list[str] | None = None) -> DataFrame:
+                        keep: list[str] | None = None, salted: bool = True,
+                        hot: DataFrame | None = None) -> DataFrame:
     """Pair every itinerary with every weather report of its weather id.
 
-    Null and unmatched ids give nothing.  The join is planned by Spark:
-    adaptive execution broadcasts the weather side only when its measured
-    size is under the broadcast threshold, and otherwise sort-merges with
-    skewed partitions (a popular weather id) split across tasks.
+    Null and unmatched ids give nothing.  With ``salted`` (the default for
+    tables) the most frequent weather ids (``hot``, or found from the
+    itineraries) are spread over several tasks (see
+    :mod:`aerostream.operators.skew`); streams use the plain join.  Adaptive
+    execution may still broadcast the weather side once it has measured it
+    below the broadcast threshold.
     """
-    i = itineraries.where(F.col("weatherId").isNotNull()).alias("i")
-    w = weather.where(F.col("id").isNotNull()).alias("w")
-    joined = i.join(w, F.col("i.weatherId") == F.col("w.id"), "inner")
+    i = itineraries.where(F.col("weatherId").isNotNull())
+    w = weather.where(F.col("id").isNotNull())
+    w = w.select(*[F.col(c).alias(f"w_{c}") for c in w.columns])
+    if salted:
+        joined = salted_join(i, w, "weatherId", "w_id", [F.col("partition"), F.col("offset")],
+                             hot=hot)
+    else:
+        joined = i.join(w, F.col("weatherId") == F.col("w_id"), "inner")
     return joined.select(
-        *[F.col(f"i.{c}") for c in (keep or [])],
-        *[F.col(f"i.{c}") for c in ENRICH_ITINERARY],
-        F.col("i.departureDateTime").alias("departureTime"),
-        F.col("i.statusNewArrivalTime"), F.col("i.statusDescription"),
-        F.col("w.main").alias("mainWeather"),
-        *[F.col(f"w.{c}") for c in ENRICH_WEATHER],
+        *[F.col(c) for c in (keep or [])],
+        *[F.col(c) for c in ENRICH_ITINERARY],
+        F.col("departureDateTime").alias("departureTime"),
+        F.col("statusNewArrivalTime"), F.col("statusDescription"),
+        F.col("w_main").alias("mainWeather"),
+        *[F.col(f"w_{c}").alias(c) for c in ENRICH_WEATHER],
     )
 
 

@@ -61,6 +61,6 @@ def weather_enrich_stream(itinerary_records: DataFrame, weather_records: DataFra
     Rows are inserted into the declared fifteen-column sink by position.
     """
     joined = enrich_with_weather(typed_itineraries(itinerary_records),
-                                 typed_weather(weather_records))
+                                 typed_weather(weather_records), salted=False)
     return _file_sink(conform_by_position(joined, ENRICHED_FLIGHT_DDL), output, checkpoint,
                       trigger=trigger)

@@ -146,3 +146,16 @@ def test_tokens_keep_the_key_and_rekey_upper(spark):
     assert toks == [("k1", "a"), ("k1", "a"), ("k1", "b"), ("k2", "e"), ("k2", "stra")]
     rekeyed = sorted(tuple(r) for r in kd.rekey_upper(records).collect())
     assert rekeyed == [("a b a", "A B A"), ("straße", "STRASSE")]
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from aerostream.operators.skew import frequent_keys, salted_join
+    big = spark.createDataFrame([(i % 3, i, 1 if i % 3 else 7) for i in range(600)] + [(0, 900, None)],
+                                "partition int, offset bigint, k int")
+    small = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (2, "d"), (None, "e")], "sk int, v string")
+    salted = salted_join(big, small, "k", "sk", [F.col("partition"), F.col("offset")],
+                         hot_keys=1, salt_buckets=4)
+    plain = big.join(small, big.k == small.sk, "inner")
+    cols = ["partition", "offset", "k", "sk", "v"]
+    assert sorted(map(tuple, salted.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
+    assert [r[0] for r in frequent_keys(big, "k", 1).collect()] == [1]
