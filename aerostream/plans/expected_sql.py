@@ -1,4 +1,4 @@
-"""Reference SQL that states the result of a job independently of Spark.
+"""SQL that states the expected result of a job independently of Spark.
 
 The ``sql`` folder holds one file per result, written for DuckDB over the
 same tables registered as views under their table names.  A file may include

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark job with its reference SQL in DuckDB."""
+"""Helpers to compare a Spark job with SQL that states its expected result, run in DuckDB."""
 
 import collections
 import datetime

@@ -3,11 +3,11 @@ import os
 import pytest
 
 from aerostream.plans import flights, keyed, streams
-from aerostream.plans.reference_sql import load
+from aerostream.plans.expected_sql import load
 
-from reference import compare, duckdb_over
+from sql_compare import compare, duckdb_over
 
-# Job -> reference statement that states its result.
+# Job -> statement that states its expected result.
 CASES = [
     (flights.flight_delay_report, "flight_delay_report"),
     (flights.flight_schedule_normalize, "flight_schedule_normalize"),
@@ -44,6 +44,7 @@ CASES = [
     (keyed.sum_length_by_prefix, "sum_length_by_prefix"),
     (keyed.population_quarantine, "population_quarantine"),
     (flights.flight_records_quarantine, "flight_records_quarantine"),
+    (flights.airport_boards_quarantine, "airport_boards_quarantine"),
 ]
 
 STREAM_CASES = [
@@ -77,12 +78,12 @@ def connections(data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] + "-" + c[0].__name__ for c in CASES])
-def test_batch_job_matches_reference(spark, connections, job, sql):
+def test_batch_job_matches_expected_sql(spark, connections, job, sql):
     for folder, con in connections.items():
         compare(job(spark, folder), con, load(sql))
 
 
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
-def test_stream_job_matches_reference(spark, connections, job, sql):
+def test_stream_job_matches_expected_sql(spark, connections, job, sql):
     folder = next(iter(connections))
     compare(job(spark, folder), connections[folder], load(sql))

@@ -29,7 +29,7 @@ def test_latest_per_key_applies_deletes_and_reinserts(spark):
 
 
 def _java_split_lower(text):
-    # Reference tokenizer in plain Python: Java's split with limit 0.
+    # The same tokenizer in plain Python: Java's split with limit 0.
     v = text.lower()
     if v == "":
         return [""]
