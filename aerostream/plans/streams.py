@@ -110,7 +110,9 @@ def stream_join_late_data(spark: SparkSession, base: str, grace: str = "24 hours
     left = records.where(F.col("topic") == "left")
     right = records.where(F.col("topic") == "right")
     run(sk.windowed_outer_join(left, right, f"{work}/out", f"{work}/checkpoint", grace=grace))
-    return spark.read.parquet(f"{work}/out")
+    schema = ("key STRING, left_partition INT, left_offset BIGINT, right_partition INT, "
+              "right_offset BIGINT, left_ts TIMESTAMP, right_ts TIMESTAMP, value STRING, batch_id BIGINT")
+    return spark.read.schema(schema).parquet(f"{work}/out").drop("batch_id")
 
 
 _FILE_SCHEMA = T.StructType([

@@ -180,30 +180,71 @@ def to_console(records: DataFrame, rows: int = 20, trigger: str | None = None) -
 
 def windowed_outer_join(left: DataFrame, right: DataFrame, output: str, checkpoint: str,
                         within_seconds: int = 5, grace: str = "24 hours",
-                        trigger: str | None = None) -> StreamingQuery:
+                        bucket_seconds: int = 60, trigger: str | None = None) -> StreamingQuery:
     """Time-bounded full outer join run incrementally.
 
     Out-of-order records still join while they are within ``grace`` of the
     newest time seen; older records are dropped (and counted by Spark as
     dropped by the watermark).  A record without a partner is emitted only
     once the watermark shows it can no longer match.
+
+    State is keyed by (key, time bucket) rather than by key alone, so a hot
+    key is spread over its buckets and a new record is only compared with
+    records close to it in time.  A left record is copied into the one or two
+    buckets its window touches.  Both copies carry the same time, so they
+    leave the join state in the same micro-batch; that batch's copies without
+    a partner are counted per record, and the record is published as
+    unmatched only when none of its copies found one.  Each micro-batch is
+    published under its batch id and replaced if it is replayed.
     """
-    l = (left.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    w = int(within_seconds)
+    b_us = max(int(bucket_seconds), 2 * w) * 1_000_000
+    w_us = w * 1_000_000
+    valid = F.col("key").isNotNull() & F.col("value").isNotNull()
+    l = (left.where(valid)
          .select(F.col("key").alias("lkey"), F.col("partition").alias("left_partition"),
                  F.col("offset").alias("left_offset"), F.col("value").alias("left_value"),
-                 F.col("timestamp").alias("left_ts"))
+                 F.col("timestamp").alias("left_ts")))
+    buckets = F.sequence(F.floor((F.unix_micros("left_ts") - w_us) / b_us),
+                         F.floor((F.unix_micros("left_ts") + w_us) / b_us))
+    l = (l.withColumn("_copies", F.size(buckets)).withColumn("_lb", F.explode(buckets))
          .withWatermark("left_ts", grace))
-    r = (right.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    r = (right.where(valid)
          .select(F.col("key").alias("rkey"), F.col("partition").alias("right_partition"),
                  F.col("offset").alias("right_offset"), F.col("value").alias("right_value"),
                  F.col("timestamp").alias("right_ts"))
+         .withColumn("_rb", F.floor(F.unix_micros("right_ts") / b_us))
          .withWatermark("right_ts", grace))
-    band = F.expr(f"right_ts BETWEEN left_ts - INTERVAL {int(within_seconds)} SECONDS "
-                  f"AND left_ts + INTERVAL {int(within_seconds)} SECONDS")
-    joined = l.join(r, (F.col("lkey") == F.col("rkey")) & band, "full_outer")
-    out = joined.select(F.coalesce("lkey", "rkey").alias("key"), "left_partition", "left_offset",
-                        "right_partition", "right_offset", "left_ts", "right_ts",
-                        format_pair(F.col("left_value"), F.col("right_value")).alias("value"))
-    return (out.writeStream.format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**trigger_args(trigger)).start())
+    band = F.expr(f"right_ts BETWEEN left_ts - INTERVAL {w} SECONDS AND left_ts + INTERVAL {w} SECONDS")
+    cond = (F.col("lkey") == F.col("rkey")) & (F.col("_lb") == F.col("_rb")) & band
+    joined = l.join(r, cond, "full_outer")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds three branches; materialise it once so the join
+        # (and its state update) runs a single time per micro-batch.
+        batch = batch.persist()
+        try:
+            _publish_join_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish_join_batch(batch: DataFrame, batch_id: int) -> None:
+        has_left, has_right = F.col("left_offset").isNotNull(), F.col("right_offset").isNotNull()
+        left_cols = ["left_partition", "left_offset", "left_value", "left_ts"]
+        right_cols = ["right_partition", "right_offset", "right_value", "right_ts"]
+        pairs = batch.where(has_left & has_right).select(
+            F.col("lkey").alias("key"), *left_cols, *right_cols)
+        lone_right = batch.where(~has_left).select(F.col("rkey").alias("key"), *right_cols)
+        lone_left = (batch.where(has_left & ~has_right)
+                     .groupBy(F.col("lkey").alias("key"), *left_cols, "_copies")
+                     .agg(F.count(F.lit(1)).alias("_unmatched"))
+                     .where(F.col("_unmatched") == F.col("_copies"))
+                     .select("key", *left_cols))
+        rows = (pairs.unionByName(lone_left, allowMissingColumns=True)
+                .unionByName(lone_right, allowMissingColumns=True))
+        out = rows.select("key", "left_partition", "left_offset", "right_partition", "right_offset",
+                          "left_ts", "right_ts",
+                          format_pair(F.col("left_value"), F.col("right_value")).alias("value"))
+        write_batch(out, batch_id, output)
+
+    return start_batches(joined, publish, checkpoint, mode="append", trigger=trigger)

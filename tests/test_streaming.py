@@ -174,3 +174,31 @@ def test_delivery_metrics_are_observed_per_batch(spark, scratch):
     run(query)
     metrics = query.lastProgress["observedMetrics"]["delivered"]
     assert metrics["records"] == 11 and metrics["first_offset"] == 0 and metrics["last_offset"] == 9
+
+
+def test_incremental_outer_join_equals_brute_force(spark, scratch):
+    s = datetime.timedelta(seconds=1)
+    us = datetime.timedelta(microseconds=1)
+    left = [("u0", "L:a", 0, 1, T0 + 58 * s), ("u0", "L:b", 0, 2, T0 + 30 * s), ("u1", "L:c", 1, 3, T0),
+            ("u2", "L:d", 1, 4, T0 + 2 * s), ("u0", "L:e", 0, 5, T0 + 119 * s), ("u0", "L:f", 0, 6, T0 + 64 * s)]
+    right = [("u0", "R:a", 0, 1, T0 + 62 * s), ("u0", "R:b", 0, 2, T0 + 53 * s),
+             ("u0", "R:c", 0, 3, T0 + 35 * s + us), ("u1", "R:d", 1, 4, T0 + 6 * s),
+             ("u0", "R:e", 0, 5, T0 + 124 * s), ("u3", "R:f", 1, 6, T0), ("u0", "R:g", 0, 7, T0 + 69 * s)]
+    left += [(f"h{i % 2}", f"L:h{i}", 2, 100 + i, T0 + i * s) for i in range(40)]
+    right += [(f"h{i % 2}", f"R:h{i}", 2, 200 + i, T0 + (i * 3 // 2) * s) for i in range(40)]
+    # Far-future records under keys of their own advance the watermark so
+    # every test record is flushed; they never join and stay in the state.
+    flush_left = [("zl", "L:z", 9, 999, T0 + datetime.timedelta(days=1))]
+    flush_right = [("zr", "R:z", 9, 999, T0 + datetime.timedelta(days=1))]
+    src = _inputs(scratch)
+    rows = [(k, v, "left", p, o, t) for k, v, p, o, t in left + flush_left]
+    rows += [(k, v, "right", p, o, t) for k, v, p, o, t in right + flush_right]
+    spark.createDataFrame(rows, RECORD).coalesce(1).write.parquet(os.path.join(src, "f0"))
+    stream = _stream(spark, src, None)
+    out = os.path.join(scratch, "out")
+    run(sk.windowed_outer_join(stream.where(F.col("topic") == "left"), stream.where(F.col("topic") == "right"),
+                               out, os.path.join(scratch, "ck"), within_seconds=5, grace="10 seconds"))
+    got = sorted((tuple(r) for r in spark.read.parquet(out).select(
+        "key", "left_partition", "left_offset", "right_partition", "right_offset", "value").collect()), key=str)
+    from test_keyed import _pairs_brute_force
+    assert got == _pairs_brute_force(left, right, 5_000_000)
