@@ -24,6 +24,7 @@ def _flight(sched, arr, **extra):
 
 def test_report_keeps_late_and_canceled_only(spark):
     base = 1_707_000_000
+    # Made-up flight records for the test, including deliberately broken JSON.
     values = [_flight(base, base - 60), _flight(base, base), _flight(base, base + 600),
               _flight(base, base + 601), _flight(base, base + 90_000), _flight(base, -1),
               _flight(base, None), '{"flight": "X", "arrivalGMT": 12.5}', "{truncated", None,
@@ -58,7 +59,7 @@ def test_normalize_chooses_arrival_by_state(spark):
         _board(1, [("landed", 2000, 3000), ("estimated", 2000, 3000), (None, 2000, 3000),
                    ("canceled", 2000, 3000), ("landed", 0, 3000), ("estimated", 2000, None)], offset=-1800),
         _board(2, []),
-        (3, "AAA", None, '{"airport": {"pluginData": '),
+        (3, "AAA", None, '{"airport": {"pluginData": '),  # made-up truncated document
     ], "board_id bigint, airport_code string, fetched_at timestamp, payload string")
     rows = fl.normalize_arrivals(arrivals(boards)).orderBy("board_id", "position").collect()
     assert [(r.position, r.arrivalGMT) for r in rows] == [(0, 200), (1, 1200), (2, 1200), (3, -1), (4, -1), (5, -1)]
@@ -103,6 +104,7 @@ def test_schedule_files_parse_times_and_keep_text(spark):
 
 
 def test_itinerary_flags_bad_ids(spark):
+    # Made-up itinerary records for the test; the last one is deliberately broken.
     values = [json.dumps({"flightNumber": "A", "weatherId": "12", "aircraftCapacity": 100, "statusReason": ""}),
               json.dumps({"flightNumber": "B", "weatherId": "n/a"}),
               json.dumps({"flightNumber": "C", "weatherId": ""}),

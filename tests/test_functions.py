@@ -80,6 +80,7 @@ def test_whole_number_accepts_bare_or_quoted(spark):
 
 
 def test_decode_object_rejects_non_objects(spark):
+    # Made-up values for the test, including a deliberately truncated object.
     values = ['{"a": 1}', '{"a": 1', '[1, 2]', '"s"', '', None, '{}']
     got = _one(spark, values, decode_object(F.col("v"), ["a"]).isNotNull())
     assert got == [True, False, False, False, False, False, True]
@@ -94,6 +95,7 @@ def test_int32_big_endian(spark):
 
 
 def test_decode_strict_statuses(spark):
+    # Made-up message payloads for the test, some deliberately malformed.
     payloads = [
         b'{"message": "hi", "version": "1.0"}',
         b'{"version": 1.0, "message": "caf\\u00e9"}',
