@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from aerostream.functions.text import split_ascii
 from aerostream.functions.time import parse_text_time
 from aerostream.operators.flights import DEFAULT_THRESHOLD, delay_minutes
-from aerostream.schemas import RECORD_FIELDS
+from aerostream.schemas import RECORD_FIELDS, record_schema
 from aerostream.session import new_work_dir
 from aerostream.sinks.writers import last_message_per_key
 from aerostream.sources.files import ELEMENT_SCHEMA
@@ -37,7 +37,7 @@ def source_resume(spark: SparkSession, base: str, topic: str = "lines") -> DataF
     records = records.where(F.col("topic") == topic)
     for _ in range(2):  # the second run resumes after the first run's last commit
         run(sk.copy_records(records, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select(*RECORD_FIELDS)
+    return spark.read.schema(record_schema()).parquet(f"{work}/out").select(*RECORD_FIELDS)
 
 
 def word_count_exactly_once(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +45,8 @@ def word_count_exactly_once(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "batch-words")
     run(sk.word_count_per_batch(_records(spark, base, "text_records"),
                                 f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select("batch_id", "word", "count")
+    out = spark.read.schema("word STRING, count STRING, batch_id BIGINT").parquet(f"{work}/out")
+    return out.select("batch_id", "word", "count")
 
 
 def stream_update_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +54,7 @@ def stream_update_counts(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "key-counts")
     run(sk.running_key_counts(_records(spark, base, "text_records"),
                               f"{work}/out", f"{work}/checkpoint", trigger=None))
-    changelog = spark.read.parquet(f"{work}/out")
+    changelog = spark.read.schema("key STRING, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
     return last_message_per_key(changelog, "key", ["count"])
 
 
@@ -70,7 +71,8 @@ def sink_changelog(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "changelog")
     run(sk.latest_value_changelog(_records(spark, base, "text_records"),
                                   f"{work}/out", f"{work}/checkpoint"))
-    return last_message_per_key(spark.read.parquet(f"{work}/out"), "key", ["value"])
+    changelog = spark.read.schema("key STRING, value STRING, batch_id BIGINT").parquet(f"{work}/out")
+    return last_message_per_key(changelog, "key", ["value"])
 
 
 def sink_atomic_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +83,7 @@ def sink_atomic_batch(spark: SparkSession, base: str) -> DataFrame:
     run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint"))
     # Publishing the same unit again, even from a new checkpoint, adds nothing.
     run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint-again"))
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.schema("partition INT, offset BIGINT, key STRING, value BINARY").parquet(f"{work}/out")
 
 
 def sink_foreach(spark: SparkSession, base: str) -> DataFrame:
