@@ -17,7 +17,7 @@ from aerostream.functions.time import parse_text_time
 from aerostream.operators.flights import DEFAULT_THRESHOLD, delay_minutes
 from aerostream.schemas import RECORD_FIELDS, record_schema
 from aerostream.session import new_work_dir
-from aerostream.sinks.writers import last_message_per_key
+from aerostream.sinks.writers import last_message_per_key, read_published
 from aerostream.sources.files import ELEMENT_SCHEMA
 from aerostream.sources.records import read_record_stream
 from aerostream.streaming import keyed as sk
@@ -37,7 +37,7 @@ def source_resume(spark: SparkSession, base: str, topic: str = "lines") -> DataF
     records = records.where(F.col("topic") == topic)
     for _ in range(2):  # the second run resumes after the first run's last commit
         run(sk.copy_records(records, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.schema(record_schema()).parquet(f"{work}/out").select(*RECORD_FIELDS)
+    return read_published(spark, f"{work}/out", record_schema()).select(*RECORD_FIELDS)
 
 
 def word_count_exactly_once(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +45,7 @@ def word_count_exactly_once(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "batch-words")
     run(sk.word_count_per_batch(_records(spark, base, "text_records"),
                                 f"{work}/out", f"{work}/checkpoint"))
-    out = spark.read.schema("word STRING, count STRING, batch_id BIGINT").parquet(f"{work}/out")
+    out = read_published(spark, f"{work}/out", "word STRING, count STRING, batch_id BIGINT")
     return out.select("batch_id", "word", "count")
 
 
@@ -54,7 +54,7 @@ def stream_update_counts(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "key-counts")
     run(sk.running_key_counts(_records(spark, base, "text_records"),
                               f"{work}/out", f"{work}/checkpoint", trigger=None))
-    changelog = spark.read.schema("key STRING, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    changelog = read_published(spark, f"{work}/out", "key STRING, count BIGINT, batch_id BIGINT")
     return last_message_per_key(changelog, "key", ["count"])
 
 
@@ -71,7 +71,7 @@ def sink_changelog(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "changelog")
     run(sk.latest_value_changelog(_records(spark, base, "text_records"),
                                   f"{work}/out", f"{work}/checkpoint"))
-    changelog = spark.read.schema("key STRING, value STRING, batch_id BIGINT").parquet(f"{work}/out")
+    changelog = read_published(spark, f"{work}/out", "key STRING, value STRING, batch_id BIGINT")
     return last_message_per_key(changelog, "key", ["value"])
 
 
@@ -83,7 +83,7 @@ def sink_atomic_batch(spark: SparkSession, base: str) -> DataFrame:
     run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint"))
     # Publishing the same unit again, even from a new checkpoint, adds nothing.
     run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint-again"))
-    return spark.read.schema("partition INT, offset BIGINT, key STRING, value BINARY").parquet(f"{work}/out")
+    return read_published(spark, f"{work}/out", "partition INT, offset BIGINT, key STRING, value BINARY")
 
 
 def sink_foreach(spark: SparkSession, base: str) -> DataFrame:
@@ -114,7 +114,7 @@ def stream_join_late_data(spark: SparkSession, base: str, grace: str = "24 hours
     run(sk.windowed_outer_join(left, right, f"{work}/out", f"{work}/checkpoint", grace=grace))
     schema = ("key STRING, left_partition INT, left_offset BIGINT, right_partition INT, "
               "right_offset BIGINT, left_ts TIMESTAMP, right_ts TIMESTAMP, value STRING, batch_id BIGINT")
-    return spark.read.schema(schema).parquet(f"{work}/out").drop("batch_id")
+    return read_published(spark, f"{work}/out", schema).drop("batch_id")
 
 
 _FILE_SCHEMA = T.StructType([
@@ -151,8 +151,8 @@ def _alerts(spark: SparkSession, base: str, threshold: int, only_delayed: bool)
     hours = _arrival_hours(spark, base, only_delayed)
     run(running_hour_alerts(hours, f"{work}/alerts", f"{work}/counters",
                             f"{work}/checkpoint", threshold))
-    alerts = spark.read.schema("hour INT, count BIGINT, message STRING, batch_id BIGINT")
-    return alerts.parquet(f"{work}/alerts").select("hour", "count", "message")
+    alerts = read_published(spark, f"{work}/alerts", "hour INT, count BIGINT, message STRING, batch_id BIGINT")
+    return alerts.select("hour", "count", "message")
 
 
 def flight_hourly_disruptions_stream(spark: SparkSession, base: str,
@@ -176,7 +176,7 @@ def flight_hourly_disruptions_stream(spark: SparkSession, base: str,
     over = counts.where(F.col("count") > threshold)
     run(start_batches(over, lambda b, i: write_batch(b, i, f"{work}/out"),
                       f"{work}/checkpoint", mode="update"))
-    changelog = spark.read.schema("hour INT, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    changelog = read_published(spark, f"{work}/out", "hour INT, count BIGINT, batch_id BIGINT")
     return last_message_per_key(changelog, "hour", ["count"])
 
 
@@ -186,7 +186,7 @@ def flight_delay_report_stream(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "delays")
     run(delay_report_stream(_records(spark, base, "flight_records"), f"{work}/out",
                             f"{work}/checkpoint"))
-    messages = spark.read.text(f"{work}/out")
+    messages = read_published(spark, f"{work}/out", "value STRING", fmt="text")
     schema = ", ".join(f"{c} STRING" for c in
                        ["flight", "aircraft", "airline", "origin", "status", "scheduledDepartureGMT",
                         "scheduledArrivalGMT", "arrivalGMT", "Delay"])
@@ -201,7 +201,7 @@ def flight_weather_enrich_stream(spark: SparkSession, base: str) -> DataFrame:
                               _records(spark, base, "weather_records"),
                               f"{work}/out", f"{work}/checkpoint"))
     from aerostream.schemas import ENRICHED_FLIGHT_DDL
-    return spark.read.schema(ENRICHED_FLIGHT_DDL).parquet(f"{work}/out")
+    return read_published(spark, f"{work}/out", ENRICHED_FLIGHT_DDL)
 
 
 def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -209,7 +209,7 @@ def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "words")
     run(sk.running_word_counts(_records(spark, base, "text_records"),
                                f"{work}/out", f"{work}/checkpoint", split_ascii))
-    changelog = spark.read.schema("word STRING, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    changelog = read_published(spark, f"{work}/out", "word STRING, count BIGINT, batch_id BIGINT")
     return last_message_per_key(changelog, "word", ["count"])
 
 
@@ -218,7 +218,7 @@ def word_count_filtered_stream(spark: SparkSession, base: str, needle: str = "FI
     work = new_work_dir(spark, "filtered-words")
     run(sk.running_word_counts(_records(spark, base, "text_records"), f"{work}/out",
                                f"{work}/checkpoint", split_ascii, fold=F.upper, needle=needle))
-    changelog = spark.read.schema("word STRING, count BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    changelog = read_published(spark, f"{work}/out", "word STRING, count BIGINT, batch_id BIGINT")
     return last_message_per_key(changelog, "word", ["count"])
 
 
@@ -227,5 +227,5 @@ def sum_length_by_prefix_stream(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "prefix-totals")
     run(sk.running_prefix_totals(_records(spark, base, "text_records"),
                                  f"{work}/out", f"{work}/checkpoint"))
-    changelog = spark.read.schema("prefix STRING, total BIGINT, batch_id BIGINT").parquet(f"{work}/out")
+    changelog = read_published(spark, f"{work}/out", "prefix STRING, total BIGINT, batch_id BIGINT")
     return last_message_per_key(changelog, "prefix", ["total"])

@@ -49,6 +49,18 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def read_published(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read what a job published under ``path``; nothing published reads as empty.
+
+    ``schema`` is a DDL string or a ``StructType``; it is declared, never inferred.
+    """
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def last_message_per_key(changelog: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The last published message per key of a changelog written by :func:`write_batch`."""
     last = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))

@@ -202,3 +202,12 @@ def test_incremental_outer_join_equals_brute_force(spark, scratch):
         "key", "left_partition", "left_offset", "right_partition", "right_offset", "value").collect()), key=str)
     from test_keyed import _pairs_brute_force
     assert got == _pairs_brute_force(left, right, 5_000_000)
+
+
+def test_streaming_jobs_over_an_empty_topic_return_empty_tables(spark, scratch):
+    from aerostream.plans import streams
+    empty = os.path.join(scratch, "tables")
+    spark.createDataFrame([], RECORD).write.parquet(os.path.join(empty, "text_records.parquet"))
+    assert streams.stream_update_counts(spark, empty).count() == 0
+    assert streams.word_count_exactly_once(spark, empty).count() == 0
+    assert streams.source_resume(spark, empty).count() == 0
