@@ -87,3 +87,21 @@ def test_batch_job_matches_expected_sql(spark, connections, job, sql):
 def test_stream_job_matches_expected_sql(spark, connections, job, sql):
     folder = next(iter(connections))
     compare(job(spark, folder), connections[folder], load(sql))
+
+
+ZONE_SENSITIVE = [(flights.flight_delay_report, "flight_delay_report"),
+                  (flights.late_flights_by_hour, "late_flights_by_hour"),
+                  (flights.flight_hourly_disruptions, "flight_hourly_disruptions"),
+                  (flights.flight_delay_minutes, "flight_delay_minutes"),
+                  (keyed.join_window_outer, "join_window_outer")]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[c[1] for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_zone(spark, connections, job, sql):
+    folder = next(iter(connections))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        compare(job(spark, folder), connections[folder], load(sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
