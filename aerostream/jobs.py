@@ -65,6 +65,15 @@ JOBS = {
     "atomic_publish": streams.sink_atomic_batch,
     "foreach_delivery": streams.sink_foreach,
     "late_data_join": streams.stream_join_late_data,
+    "hourly_disruptions_stream": streams.flight_hourly_disruptions_stream,
+    "delay_report_stream": streams.flight_delay_report_stream,
+    "weather_enrich_stream": streams.flight_weather_enrich_stream,
+    "word_count_stream": streams.word_count_stream,
+    "word_count_filtered_stream": streams.word_count_filtered_stream,
+    "prefix_totals_stream": streams.sum_length_by_prefix_stream,
+    "flight_quarantine": flights.flight_records_quarantine,
+    "board_quarantine": flights.airport_boards_quarantine,
+    "population_quarantine": keyed.population_quarantine,
 }
 
 # Jobs whose rows go out as one JSON message each.
