@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostream.session import checkpoint_root
+
 
 def seeded_order_key(df: DataFrame, seed: int, columns: list[str] | None = None):
     cols = columns or df.columns
@@ -26,6 +28,7 @@ def seeded_order_key(df: DataFrame, seed: int, columns: list[str] | None = None)
 
 def assign_positions(df: DataFrame, order: list, position: str = "position") -> DataFrame:
     """Add 0-based gap-free ``position`` following the sort order ``order``."""
+    checkpoint_root(df.sparkSession)  # the sorted rows are materialised below it
     sorted_rows = df.orderBy(*order)
     tagged = (sorted_rows.withColumn("_pid", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
