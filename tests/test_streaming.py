@@ -211,3 +211,40 @@ def test_streaming_jobs_over_an_empty_topic_return_empty_tables(spark, scratch):
     assert streams.stream_update_counts(spark, empty).count() == 0
     assert streams.word_count_exactly_once(spark, empty).count() == 0
     assert streams.source_resume(spark, empty).count() == 0
+
+
+def test_running_counts_under_a_one_second_trigger_stop_cleanly(spark, scratch):
+    src = _inputs(scratch)
+    for n in range(3):
+        _write_records(spark, src, f"f{n}", n * 10, 10)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    query = sk.running_key_counts(_stream(spark, src), out, ck, trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not query.isActive and query.exception() is None
+    final = {r.key: r["count"] for r in last_message_per_key(spark.read.parquet(out), "key", ["count"]).collect()}
+    records = spark.read.option("recursiveFileLookup", "true").parquet(src).dropDuplicates(
+        ["topic", "partition", "offset"])
+    assert final == {r.key: r["count"] for r in records.groupBy("key").count().collect()}
+
+
+def test_foreach_delivery_stops_cleanly(spark, scratch):
+    src = _inputs(scratch)
+    _write_records(spark, src, "f0", 0, 10)
+    seen_dir = os.path.join(scratch, "seen")
+    os.makedirs(seen_dir)
+
+    def on_record(row):
+        # Local test run: one marker file per delivered record.
+        open(os.path.join(seen_dir, f"{row.partition}-{row.offset}"), "w").close()
+
+    query = sk.deliver(_stream(spark, src, None), on_record, checkpoint=os.path.join(scratch, "ck"),
+                       trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not query.isActive and query.exception() is None
+    assert len(os.listdir(seen_dir)) == 10
