@@ -35,6 +35,20 @@ def decode_object(value: Column, names: list[str]) -> Column:
     return F.when(ok, parsed)
 
 
+def object_fields(value: Column, names: list[str]) -> Column:
+    """Generator: the text leaves of a JSON object as columns, no row otherwise.
+
+    Used in ``select`` it yields one row per value that is a JSON object and
+    none for malformed, truncated or non-object values.  The value is parsed
+    once: the parsed struct is wrapped in a one-element array whose invalid
+    element is filtered out before ``inline`` expands it, so predicates on the
+    fields are not pushed below the parse and never repeat it.
+    """
+    parsed = F.from_json(value, text_schema(names), {"mode": "PERMISSIVE"})
+    kept = F.filter(F.array(parsed), lambda s: s.isNotNull() & s[CORRUPT].isNull())
+    return F.inline(kept)
+
+
 def whole_number(text: Column, to: str = "bigint") -> Column:
     """A whole number written bare or quoted; other text gives null."""
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(to))

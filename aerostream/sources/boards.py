@@ -67,8 +67,11 @@ def arrivals(boards: DataFrame) -> DataFrame:
     carries a few columns, not whole documents, and equal rows are found by a
     hash aggregate.
     """
-    doc = _parsed(boards).where(F.col("doc._corrupt_record").isNull())
-    exploded = doc.select("board_id", F.posexplode("doc.airport.pluginData.schedule.arrivals.data"))
+    parsed = F.from_json("payload", BOARD_SCHEMA, {"mode": "PERMISSIVE"})
+    # Parse once: invalid documents are dropped inside a one-element array.
+    docs = boards.select("board_id", F.inline(F.filter(
+        F.array(parsed), lambda d: d.isNotNull() & d["_corrupt_record"].isNull())))
+    exploded = docs.select("board_id", F.posexplode("airport.pluginData.schedule.arrivals.data"))
     flight = F.col("col.flight")
     cols = []
     for name, path in ARRIVAL_LEAVES.items():

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostream.functions.codec import decode_object, whole_number
+from aerostream.functions.codec import decode_object, object_fields, whole_number
 from aerostream.schemas import (EPOCH_FLIGHT_FIELDS, EPOCH_FLIGHT_TEXT, EPOCH_FLIGHT_TIMES,
                                 ITINERARY_TYPES, WEATHER_TYPES)
 
@@ -43,11 +43,10 @@ def decode_declared(records: DataFrame, types: dict[str, str],
     and non-null but fails its type becomes null and sets ``valid`` false.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    decoded = records.select(*keep, decode_object(F.col("value"), list(types)).alias(DECODED))
-    decoded = decoded.where(F.col(DECODED).isNotNull())
+    decoded = _fields(records, keep, list(types))
     typed, flags = [], []
     for name, sql_type in types.items():
-        text = F.col(f"{DECODED}.{name}")
+        text = F.col(_text(name))
         value = typed_value(text, sql_type)
         typed.append(value.alias(name))
         flags.append(text.isNull() | value.isNotNull())
@@ -57,6 +56,16 @@ def decode_declared(records: DataFrame, types: dict[str, str],
     return decoded.select(*keep, *typed, valid.alias("valid"))
 
 
+def _text(name: str) -> str:
+    return f"{DECODED}_{name}"
+
+
+def _fields(records: DataFrame, keep: list[str], names: list[str]) -> DataFrame:
+    """Records that are JSON objects, with their leaves as text columns (one parse)."""
+    fields = records.select(*keep, object_fields(F.col("value"), names))
+    return fields.select(*keep, *[F.col(n).alias(_text(n)) for n in names])
+
+
 def quarantine(records: DataFrame, names: list[str]) -> DataFrame:
     """Records whose value is null or not a JSON object, with their position."""
     decoded = decode_object(F.col("value"), names)
@@ -64,35 +73,45 @@ def quarantine(records: DataFrame, names: list[str]) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "value"))
 
 
-def _decode_flights(records: DataFrame, keep: list[str]) -> DataFrame:
-    decoded = records.select(*keep, "value",
-                             decode_object(F.col("value"), EPOCH_FLIGHT_FIELDS).alias(DECODED))
-    ok = F.col(DECODED).isNotNull()
-    cols = [F.col(f"{DECODED}.{n}").alias(n) for n in EPOCH_FLIGHT_TEXT]
+def _flight_columns(text_of) -> tuple[list[Column], Column]:
+    """Typed flight columns and the validity test, from a function giving each leaf's text."""
+    ok = F.lit(True)
+    cols = [text_of(n).alias(n) for n in EPOCH_FLIGHT_TEXT]
     for name in EPOCH_FLIGHT_TIMES:
-        text = F.col(f"{DECODED}.{name}")
+        text = text_of(name)
         value = whole_number(text)
         ok = ok & (text.isNull() | value.isNotNull())
         cols.append(value.alias(name))
-    return decoded.select(*keep, "value", *cols, ok.alias("_valid"))
+    return cols, ok
 
 
 def typed_flights(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Epoch-second flights with the declared schema.
 
     Times are whole epoch seconds, bare or quoted; a record whose value is not
-    a JSON object, or whose times are not whole numbers, gives no row.
+    a JSON object, or whose times are not whole numbers, gives no row.  Each
+    value is parsed once.
     """
     keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
-    decoded = _decode_flights(records, keep)
-    return decoded.where(F.col("_valid")).select(*keep, *EPOCH_FLIGHT_FIELDS)
+    fields = _fields(records, keep, EPOCH_FLIGHT_FIELDS)
+    cols, ok = _flight_columns(lambda n: F.col(_text(n)))
+    typed = fields.select(*keep, *cols, ok.alias("_valid"))
+    return typed.where(F.col("_valid")).select(*keep, *EPOCH_FLIGHT_FIELDS)
+
+
+def _decode_flights(records: DataFrame, keep: list[str]) -> DataFrame:
+    decoded = records.select(*keep, "value",
+                             decode_object(F.col("value"), EPOCH_FLIGHT_FIELDS).alias(DECODED))
+    cols, ok = _flight_columns(lambda n: F.col(f"{DECODED}.{n}"))
+    ok = F.col(DECODED).isNotNull() & ok
+    return decoded.select(*keep, "value", *cols, ok.alias("_valid"))
 
 
 def flight_quarantine(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flight records that cannot be typed: null, not an object, or a bad time.
 
-    Decided by the same per-record test as :func:`typed_flights`, so valid and
-    quarantined records partition the input without a join.
+    Decided by the same per-record tests as :func:`typed_flights`, so valid
+    and quarantined records partition the input without a join.
     """
     keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
     decoded = _decode_flights(records, keep)
