@@ -85,7 +85,7 @@ def decode_strict(payload: Column, names: list[str]) -> Column:
     text = payload.cast("string")
     variant = F.try_parse_json(text)
     is_object = F.schema_of_variant(variant).startswith("OBJECT<")
-    keys = F.json_object_keys(text)
+    keys = F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>"))
     only_known = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in names]))) == 0
     field_types = [F.schema_of_variant(F.variant_get(variant, f"$.{n}", "variant")) for n in names]
     scalars = F.lit(True)
