@@ -39,6 +39,8 @@ JOBS = {
     "subscribe": keyed.source_subscribe,
     "assign_partition": keyed.source_assign_partition,
     "decode_messages": keyed.json_decode_strict,
+    "decode_messages_strict": keyed.json_decode_strict_or_fail,
+    "typed_flights_stream": streams.typed_flight_table_stream,
     "encode_messages": keyed.message_encode,
     "word_count": keyed.word_count,
     "word_count_unicode": keyed.word_count_unicode,

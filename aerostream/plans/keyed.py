@@ -163,6 +163,15 @@ def json_decode_strict(spark: SparkSession, base: str) -> DataFrame:
     return decoded.select("partition", "offset", "m.message", "m.version", "m.status")
 
 
+def json_decode_strict_or_fail(spark: SparkSession, base: str) -> DataFrame:
+    """Strictly decoded messages; the job fails on the first record that does not decode."""
+    decoded = json_decode_strict(spark, base)
+    failure = F.raise_error(F.format_string(
+        "message at partition %s offset %s is not a valid message", F.col("partition"), F.col("offset")))
+    checked = F.when(F.col("status") == "error", failure).otherwise(F.col("status"))
+    return decoded.select("partition", "offset", "message", "version", checked.alias("status"))
+
+
 def message_encode(spark: SparkSession, base: str) -> DataFrame:
     """Messages that decoded strictly, encoded back to UTF-8 JSON."""
     decoded = json_decode_strict(spark, base).where(F.col("status") == "ok")

@@ -229,3 +229,14 @@ def sum_length_by_prefix_stream(spark: SparkSession, base: str) -> DataFrame:
                                  f"{work}/out", f"{work}/checkpoint"))
     changelog = read_published(spark, f"{work}/out", "prefix STRING, total BIGINT, batch_id BIGINT")
     return last_message_per_key(changelog, "prefix", ["total"])
+
+
+def typed_flight_table_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The flight topic landed as a typed table by a restartable stream."""
+    from aerostream.streaming.flights import typed_flights_stream
+    work = new_work_dir(spark, "typed-flights")
+    run(typed_flights_stream(_records(spark, base, "flight_records"), f"{work}/out", f"{work}/checkpoint"))
+    schema = ("partition INT, offset BIGINT, timestamp TIMESTAMP, flight STRING, aircraft STRING, "
+              "airline STRING, origin STRING, status STRING, scheduledDepartureGMT BIGINT, "
+              "scheduledArrivalGMT BIGINT, arrivalGMT BIGINT")
+    return read_published(spark, f"{work}/out", schema)

@@ -61,6 +61,7 @@ STREAM_CASES = [
     (streams.word_count_stream, "word_count"),
     (streams.word_count_filtered_stream, "word_count_filtered"),
     (streams.sum_length_by_prefix_stream, "sum_length_by_prefix"),
+    (streams.typed_flight_table_stream, "typed_flight_records"),
 ]
 
 

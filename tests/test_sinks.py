@@ -63,3 +63,18 @@ def test_published_flights_are_the_array_elements(spark, small):
     want = sorted(json.dumps([e.get(f) for f in fields]) for r in raw for e in json.loads(r.content))
     got = sorted(json.dumps([json.loads(r.value).get(f) for f in fields]) for r in published)
     assert got == want
+
+
+def test_strict_job_fails_on_an_undecodable_message(spark, medium, scratch):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        keyed.json_decode_strict_or_fail(spark, medium).collect()
+    clean = os.path.join(scratch, "tables")
+    # Made-up message records for the test: both decode.
+    rows = [(None, bytearray(b'{"message": "a", "version": "1"}'), "messages", 0, 1, None),
+            (None, bytearray(b'{"version": 2.0}'), "messages", 0, 2, None)]
+    spark.createDataFrame(rows, "key string, value binary, topic string, partition int, offset bigint, "
+                                "timestamp timestamp").write.parquet(os.path.join(clean, "message_records.parquet"))
+    got = sorted(tuple(r) for r in keyed.json_decode_strict_or_fail(spark, clean).collect())
+    assert got == [(0, 1, "a", "1", "ok"), (0, 2, None, "2.0", "ok")]
