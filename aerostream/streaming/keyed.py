@@ -104,10 +104,12 @@ def latest_value_changelog(records: DataFrame, output: str, checkpoint: str,
     """Publish ``(key, newest value)`` whenever a key's newest record changes.
 
     A delete (null value) is published as a null value, so the last message
-    per key is always the current answer.
+    per key is always the current answer.  Copies of a record carry the same
+    offset and value, so they cannot change the newest value: no
+    de-duplication state is needed.
     """
     newest = F.max_by(F.col("value"), F.struct("offset", "partition"))
-    table = (stream_distinct_records(records).where(F.col("key").isNotNull())
+    table = (records.where(F.col("key").isNotNull())
              .groupBy("key").agg(newest.alias("value")))
     return publish_changelog(table, output, checkpoint, trigger)
 
