@@ -106,3 +106,15 @@ def test_results_do_not_depend_on_the_session_zone(spark, connections, job, sql)
         compare(job(spark, folder), connections[folder], load(sql))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+ODD_STREAMS = [(streams.source_resume, "source_subscribe"), (streams.sink_changelog, "changelog_latest"),
+               (streams.word_count_stream, "word_count")]
+
+
+@pytest.mark.parametrize("job,sql", ODD_STREAMS, ids=[c[0].__name__ for c in ODD_STREAMS])
+def test_stream_jobs_on_odd_tables(spark, connections, job, sql):
+    odd = [f for f in connections if f.endswith("odd")]
+    if not odd:
+        pytest.skip("no odd tables")
+    compare(job(spark, odd[0]), connections[odd[0]], load(sql))
