@@ -240,3 +240,17 @@ def typed_flight_table_stream(spark: SparkSession, base: str) -> DataFrame:
               "airline STRING, origin STRING, status STRING, scheduledDepartureGMT BIGINT, "
               "scheduledArrivalGMT BIGINT, arrivalGMT BIGINT")
     return read_published(spark, f"{work}/out", schema)
+
+
+def join_latest_per_key_staged(spark: SparkSession, base: str, grace: str = "24 hours") -> DataFrame:
+    """Newest joined text per key, from pairs the incremental join staged to a table.
+
+    The stream-stream join cannot feed an update-mode aggregate directly, so
+    it appends its rows (pairs, and unmatched records once they can no longer
+    match) to a staged table, and the newest pair per key is reduced from
+    that table.  Unmatched records newer than the watermark are not staged
+    yet, so the answer covers what the join has settled.
+    """
+    from aerostream.operators.joins import latest_pair_per_key
+    staged = stream_join_late_data(spark, base, grace)
+    return latest_pair_per_key(staged)

@@ -248,3 +248,25 @@ def test_foreach_delivery_stops_cleanly(spark, scratch):
         query.stop()
     assert not query.isActive and query.exception() is None
     assert len(os.listdir(seen_dir)) == 10
+
+
+def test_staged_pairs_reduce_to_the_batch_answer_once_flushed(spark, scratch):
+    from aerostream.operators.joins import latest_pair_per_key, window_outer_join
+    s = datetime.timedelta(seconds=1)
+    left = [(f"k{i % 3}", f"L:{i}", 0, i, T0 + 7 * i * s) for i in range(30)]
+    right = [(f"k{i % 4}", f"R:{i}", 1, 100 + i, T0 + (7 * i + 3) * s) for i in range(30)]
+    # Made-up far-future records under their own keys flush the watermark.
+    flush = [("zl", "L:z", "left", 9, 999, T0 + datetime.timedelta(days=1)),
+             ("zr", "R:z", "right", 9, 999, T0 + datetime.timedelta(days=1))]
+    rows = [(k, v, "left", p, o, t) for k, v, p, o, t in left] + [(k, v, "right", p, o, t) for k, v, p, o, t in right]
+    src = _inputs(scratch)
+    spark.createDataFrame(rows + flush, RECORD).coalesce(1).write.parquet(os.path.join(src, "f0"))
+    stream = _stream(spark, src, None)
+    out = os.path.join(scratch, "staged")
+    run(sk.windowed_outer_join(stream.where(F.col("topic") == "left"), stream.where(F.col("topic") == "right"),
+                               out, os.path.join(scratch, "ck"), grace="10 seconds"))
+    staged = latest_pair_per_key(spark.read.parquet(out))
+    batch_rows = spark.createDataFrame(rows, RECORD)
+    batch = latest_pair_per_key(window_outer_join(batch_rows.where(F.col("topic") == "left"),
+                                                  batch_rows.where(F.col("topic") == "right")))
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, batch.collect()))
