@@ -131,3 +131,18 @@ def test_landing_folder_files_are_read_in_parallel(spark, scratch):
     files = read_landing_folder(spark, scratch).withColumn("file_id", F.xxhash64("path"))
     rows = schedule_flights(files).collect()
     assert sorted((r.flight, r.position) for r in rows) == [("A", 0), ("B", 1), ("C", 0)]
+
+
+def test_normalized_boards_feed_the_delay_report(spark, small):
+    from aerostream.plans import flights as plans
+    from aerostream.sinks.writers import json_messages
+    from aerostream.schemas import EPOCH_FLIGHT_FIELDS
+    normalized = plans.flight_schedule_normalize(spark, small)
+    published = json_messages(normalized, EPOCH_FLIGHT_FIELDS, keep=["board_id", "position"])
+    records = published.select(
+        F.lit(None).cast("string").alias("key"), "value", F.lit("flights").alias("topic"),
+        F.lit(0).alias("partition"), (F.col("board_id") * 1000 + F.col("position")).alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"))
+    via_feed = fl.delay_report(fl.filter_late_or_canceled(typed_flights(records)))
+    direct = plans.airport_board_delay_report(spark, small).drop("board_id", "position")
+    assert sorted(map(tuple, via_feed.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
