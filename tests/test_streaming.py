@@ -270,3 +270,30 @@ def test_staged_pairs_reduce_to_the_batch_answer_once_flushed(spark, scratch):
     batch = latest_pair_per_key(window_outer_join(batch_rows.where(F.col("topic") == "left"),
                                                   batch_rows.where(F.col("topic") == "right")))
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_a_replayed_batch_neither_loses_nor_repeats_output(spark, scratch):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("hour", T.IntegerType())])
+    src = os.path.join(scratch, "hours")
+    for i, hours in enumerate([[3] * 7, [3] * 4 + [4] * 6]):
+        spark.createDataFrame([(h,) for h in hours], schema).coalesce(1).write.parquet(f"{src}/b{i}")
+    alerts, counters, ck = (os.path.join(scratch, n) for n in ("alerts", "counters", "ck"))
+
+    def start():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(src))
+        run(running_hour_alerts(stream, alerts, counters, ck, threshold=5))
+
+    start()
+    before = sorted((r.hour, r["count"], r.batch_id) for r in spark.read.parquet(alerts).collect())
+    # Simulate a crash after batch 1 published but before it committed: its
+    # commit marker (made by this test's own run) goes, so the batch replays.
+    for name in ("1", ".1.crc"):
+        path = os.path.join(ck, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    start()
+    after = sorted((r.hour, r["count"], r.batch_id) for r in spark.read.parquet(alerts).collect())
+    assert after == before
+    assert sorted((h, c) for h, c, _ in after) == [(3, 6), (3, 7), (3, 8), (3, 9), (3, 10), (3, 11), (4, 6)]
