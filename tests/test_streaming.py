@@ -297,3 +297,19 @@ def test_a_replayed_batch_neither_loses_nor_repeats_output(spark, scratch):
     after = sorted((r.hour, r["count"], r.batch_id) for r in spark.read.parquet(alerts).collect())
     assert after == before
     assert sorted((h, c) for h, c, _ in after) == [(3, 6), (3, 7), (3, 8), (3, 9), (3, 10), (3, 11), (4, 6)]
+
+
+def test_per_batch_counts_survive_a_lost_commit(spark, scratch):
+    src = _inputs(scratch)
+    for n in range(2):
+        _write_records(spark, src, f"f{n}", n * 10, 10)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run(sk.word_count_per_batch(_stream(spark, src), out, ck))
+    before = sorted(map(tuple, spark.read.parquet(out).collect()))
+    # Simulate a crash between publishing batch 1 and committing it (files of this test's own run).
+    for name in ("1", ".1.crc"):
+        path = os.path.join(ck, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    run(sk.word_count_per_batch(_stream(spark, src), out, ck))
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == before
