@@ -5,7 +5,9 @@ Each side is cut into time buckets of ``bucket`` length (at least the join
 window), the left side is copied into every bucket its window touches (one or
 two), and the equi-join runs on (key, bucket).  A hot key is thus spread over
 its buckets, and the band condition only checks records that are close in
-time.  Unmatched records come from anti-joins on record identity, which are
+time.  The same full outer join yields every pair once and every right
+record without a partner; a left record without a partner is found by a
+small aggregate over its bucket copies, keyed by record identity and so
 evenly spread.
 """
 
