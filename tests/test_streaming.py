@@ -313,3 +313,21 @@ def test_per_batch_counts_survive_a_lost_commit(spark, scratch):
             os.remove(path)
     run(sk.word_count_per_batch(_stream(spark, src), out, ck))
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == before
+
+
+def test_state_of_a_running_query_can_be_read_without_stopping_it(spark, scratch):
+    src = _inputs(scratch)
+    for n in range(2):
+        _write_records(spark, src, f"f{n}", n * 10, 10)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    query = sk.running_word_counts(_stream(spark, src), out, ck, split_ascii, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        first = {r.word: r["count"] for r in sk.read_word_count_state(spark, ck).collect()}
+        second = {r.word: r["count"] for r in sk.read_word_count_state(spark, ck).collect()}
+        assert query.isActive
+    finally:
+        query.stop()
+    records = spark.read.option("recursiveFileLookup", "true").parquet(src).dropDuplicates(
+        ["topic", "partition", "offset"])
+    assert first == second == {r.word: r["count"] for r in word_counts(records, split_ascii).collect()}
