@@ -52,15 +52,40 @@ def typed_flights_stream(records: DataFrame, output: str, checkpoint: str,
 
 
 def weather_enrich_stream(itinerary_records: DataFrame, weather_records: DataFrame,
-                          output: str, checkpoint: str,
-                          trigger: str | None = None) -> StreamingQuery:
+                          output: str, checkpoint: str, trigger: str | None = None,
+                          salt_buckets: int = 1) -> StreamingQuery:
     """Join itinerary and weather streams on the weather id without a time bound.
 
     Either side may arrive first: both sides are kept in state (as the
     unbounded join requires), so the state grows with the distinct records.
     Rows are inserted into the declared fifteen-column sink by position.
+
+    With ``salt_buckets`` above 1, every itinerary takes a salt from a hash
+    of its record position and every weather report is copied into each
+    salt, so a weather id that most itineraries share is spread over that
+    many state partitions and tasks (a stream cannot know its hot ids in
+    advance); the weather state grows by the same factor.
     """
-    joined = enrich_with_weather(typed_itineraries(itinerary_records),
-                                 typed_weather(weather_records), salted=False)
+    itineraries = typed_itineraries(itinerary_records)
+    weather = typed_weather(weather_records)
+    if salt_buckets > 1:
+        itineraries = itineraries.withColumn(
+            "_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salt_buckets)).cast("int"))
+        weather = weather.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        joined = _salted_stream_join(itineraries, weather)
+    else:
+        joined = enrich_with_weather(itineraries, weather, salted=False)
     return _file_sink(conform_by_position(joined, ENRICHED_FLIGHT_DDL), output, checkpoint,
                       trigger=trigger)
+
+
+def _salted_stream_join(itineraries: DataFrame, weather: DataFrame) -> DataFrame:
+    i = itineraries.where(F.col("weatherId").isNotNull())
+    w = weather.where(F.col("id").isNotNull())
+    w = w.select(*[F.col(c).alias(f"w_{c}") for c in w.columns])
+    joined = i.join(w, (F.col("weatherId") == F.col("w_id")) & (F.col("_salt") == F.col("w__salt")), "inner")
+    return joined.select(
+        "flightNumber", "airline", "departureCity", "departureAirport", "arrivalCity", "arrivalAirport",
+        F.col("departureDateTime").alias("departureTime"), "statusNewArrivalTime", "statusDescription",
+        F.col("w_main").alias("mainWeather"),
+        *[F.col(f"w_{c}").alias(c) for c in ["temperature", "humidity", "visibility", "windSpeed", "windDegree"]])

@@ -331,3 +331,15 @@ def test_state_of_a_running_query_can_be_read_without_stopping_it(spark, scratch
     records = spark.read.option("recursiveFileLookup", "true").parquet(src).dropDuplicates(
         ["topic", "partition", "offset"])
     assert first == second == {r.word: r["count"] for r in word_counts(records, split_ascii).collect()}
+
+
+def test_salted_weather_stream_equals_the_batch_join(spark, medium, scratch):
+    from aerostream.plans import flights as plans
+    from aerostream.streaming.flights import weather_enrich_stream
+    itin = read_record_stream(spark, medium, "itinerary_records.parquet")
+    weather = read_record_stream(spark, medium, "weather_records.parquet")
+    out = os.path.join(scratch, "out")
+    run(weather_enrich_stream(itin, weather, out, os.path.join(scratch, "ck"), salt_buckets=4))
+    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    want = sorted(map(tuple, plans.flight_weather_enrich(spark, medium).collect()), key=str)
+    assert got == want
