@@ -76,6 +76,7 @@ JOBS = {
     "flight_quarantine": flights.flight_records_quarantine,
     "board_quarantine": flights.airport_boards_quarantine,
     "population_quarantine": keyed.population_quarantine,
+    "itinerary_weather_quarantine": flights.itinerary_weather_quarantine,
 }
 
 # Jobs whose rows go out as one JSON message each.
@@ -89,6 +90,8 @@ def _quarantine(spark: SparkSession, tables: str, name: str) -> DataFrame | None
         return board_quarantine(read_table(spark, tables, "airport_boards"))
     if name == "population_rows":
         return keyed.population_quarantine(spark, tables)
+    if name in ("flight_weather_enrich", "flight_weather_enrich_latest"):
+        return flights.itinerary_weather_quarantine(spark, tables)
     if name == "decode_messages":
         return keyed.json_decode_strict(spark, tables).where(F.col("status") == "error")
     return None

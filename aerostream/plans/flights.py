@@ -184,3 +184,27 @@ def airport_boards_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Boards whose stored document does not parse."""
     from aerostream.sources.boards import board_quarantine
     return board_quarantine(read_table(spark, base, "airport_boards"))
+
+
+def itinerary_weather_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Itinerary and weather records the enrichment sets aside, with the reason.
+
+    ``not an object`` for values that are not JSON objects (null, malformed,
+    truncated); ``invalid field`` for objects with a field that fails its
+    declared type (such as a weather id of ``''`` or ``'n/a'``).
+    """
+    from aerostream.functions.codec import decode_object
+    from aerostream.schemas import ITINERARY_TYPES, WEATHER_TYPES
+    parts = []
+    for table, decode, names in (("itinerary_records", typed_itineraries, list(ITINERARY_TYPES)),
+                                 ("weather_records", typed_weather, list(WEATHER_TYPES))):
+        records = read_table(spark, base, table)
+        not_object = records.where(decode_object(F.col("value"), names).isNull()).select(
+            "topic", "partition", "offset", F.lit("not an object").alias("reason"))
+        invalid = decode(records, ["topic", "partition", "offset"]).where(~F.col("valid")).select(
+            "topic", "partition", "offset", F.lit("invalid field").alias("reason"))
+        parts += [not_object, invalid]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

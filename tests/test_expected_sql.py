@@ -45,6 +45,7 @@ CASES = [
     (keyed.population_quarantine, "population_quarantine"),
     (flights.flight_records_quarantine, "flight_records_quarantine"),
     (flights.airport_boards_quarantine, "airport_boards_quarantine"),
+    (flights.itinerary_weather_quarantine, "itinerary_weather_quarantine"),
 ]
 
 STREAM_CASES = [
