@@ -67,6 +67,7 @@ JOBS = {
     "atomic_publish": streams.sink_atomic_batch,
     "foreach_delivery": streams.sink_foreach,
     "late_data_join": streams.stream_join_late_data,
+    "join_latest_staged": streams.join_latest_per_key_staged,
     "hourly_disruptions_stream": streams.flight_hourly_disruptions_stream,
     "delay_report_stream": streams.flight_delay_report_stream,
     "weather_enrich_stream": streams.flight_weather_enrich_stream,
