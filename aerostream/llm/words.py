@@ -81,6 +81,9 @@ class Words(NamedTuple):
     first_row: int
     limits: np.ndarray  # row i of the chunk has the words limits[i] to limits[i + 1]
     hashes: np.ndarray
+    text: np.ndarray  # the bytes of the chunk
+    starts: np.ndarray  # of each word in these bytes
+    ends: np.ndarray
 
 
 def prefix_hashes(data: np.ndarray, fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -107,10 +110,18 @@ def words(texts: pa.Array, inside: np.ndarray) -> Iterator[Words]:
         borders = edges[(edges > 0) & (edges < len(part))]
         opens[borders] = word[borders]
         closes[borders - 1] = word[borders - 1]
-        starts = np.flatnonzero(opens)
+        starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         sums, scale = prefix_hashes(part, fold=True)
-        hashes = mix((sums[np.flatnonzero(closes) + 1] - sums[starts]) * scale[starts])
-        yield Words(row, np.searchsorted(starts, edges), hashes)
+        hashes = mix((sums[ends] - sums[starts]) * scale[starts])
+        yield Words(row, np.searchsorted(starts, edges), hashes, part, starts, ends)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words in each range of positions."""
+    powers = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[0, :len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers[1, starts])
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
