@@ -7,12 +7,12 @@ Sets are joined through a matrix of tokens and groups.
 2. Two sets can only be similar if they share one of the first
    ``size - ceil(threshold * size) + 1`` shingles of each, in an order that puts
    frequent ones last.  These are the tokens; those of a single set drop out.
-3. Every set is compared with one other that shares most of its tokens.  Those
+3. Every set is compared with a few others that share most of its tokens.  Those
    that are similar form the first groups.
 4. The matrix holds each token once per group, so a group of thousands of near
    copies is one entry.  A set asks the other groups that hold one of its tokens.
-   The group's token union (a bitmap) bounds the overlap with any member; only
-   groups that could reach the threshold are opened, and their members compared.
+   The number of its tokens in the group's union bounds the overlap with any
+   member; only groups that could reach the threshold are opened and compared.
 
 A comparison counts the common shingles of two whole sets.
 """
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostream.llm.components import components
@@ -33,7 +33,7 @@ from aerostream.llm.words import SPACED, run_hashes, shingles, words
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 18
-UNION_BITS = 1 << 15
+LEADERS = 4
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -112,16 +112,14 @@ def _whole_sets(wanted):
     return whole
 
 
-def _in_union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep queries of which enough shingles are in the group's token union."""
-    for batch in batches:
-        kept = []
-        for tokens, union in zip(batch["tokens"], batch["union"], strict=True):
-            tokens = tokens.values.to_numpy() & (UNION_BITS - 1)
-            bits = np.frombuffer(union.as_py(), np.uint8)
-            inside = int((bits[tokens >> 3] >> (tokens & 7).astype(np.uint8) & 1).sum())
-            kept.append(100 * inside >= PERCENT * len(tokens))
-        yield batch.select(["set_id", "grp"]).filter(pa.array(kept, pa.bool_()))
+def _reachable(shared: Column, n: Column, m: Column) -> Column:
+    """Whether sets of sizes n and m that share so many first tokens can reach the threshold.
+
+    A common shingle that is not among the first tokens of both comes after the
+    last of them in one set, where at most ``ceil(threshold * size) - 1`` are left.
+    """
+    left = F.ceil(F.greatest(n, m) * PERCENT / 100) - 1
+    return (shared + left) * (100 + PERCENT) >= (n + m) * PERCENT
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -132,6 +130,14 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(common * 100 >= (F.size("left") + F.size("right") - common) * PERCENT).select("a", "b")
 
 
+def _promising(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sizes and shared first tokens allow the threshold."""
+    tokens = pairs.join(held.select(F.col("set_id").alias("a"), "token", F.col("n").alias("m")), "a")
+    shared = tokens.join(held.withColumnRenamed("set_id", "b"), ["b", "token"]).groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("shared"))
+    return shared.where(_reachable(F.col("shared"), F.col("n"), F.col("m")) & (
+        F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT)).select("a", "b")
+
+
 def _links(texts: DataFrame) -> DataFrame:
     """Links ``a, b`` between different sets that connect all sets which similar pairs connect."""
     context = texts.sparkSession.sparkContext
@@ -141,37 +147,38 @@ def _links(texts: DataFrame) -> DataFrame:
     holders = Window.partitionBy("token")
     places = stored(distinct.select(F.explode("prefix").alias("token"), "set_id")
                     .withColumns({"low": F.min("set_id").over(holders), "high": F.max("set_id").over(holders)})
-                    .where("low < high").drop("high"))
+                    .where("low < high").drop("low", "high"))
 
     wanted = context.broadcast(hash_filter(places.select("set_id"), bits=24))
     sets = stored(texts.select("text").mapInArrow(_whole_sets(wanted), "set_id long, tokens array<long>")
                   .groupBy("set_id").agg(F.first("tokens").alias("tokens")))
+    held = stored(places.join(sets.select("set_id", F.size("tokens").alias("n")), "set_id"))
 
-    nearest = (places.where("low < set_id").groupBy("set_id", "low").count()
-               .groupBy(F.col("set_id").alias("a")).agg(F.max_by("low", F.struct("count", "low")).alias("b")))
-    links = stored(_similar(nearest, sets))
+    # In each of several random orders, a set meets the first holder of most of its tokens.
+    leaders = F.array(*[F.min(F.struct(F.xxhash64("set_id", F.lit(i)).alias("rank"), F.lit(i).alias("order"), "set_id")).over(holders)
+                        for i in range(LEADERS)])
+    met = (held.withColumn("leaders", leaders).select("set_id", F.explode("leaders").alias("lead"))
+           .where("set_id <> lead.set_id"))
+    met = (met.groupBy("set_id", "lead").count().groupBy(F.col("set_id").alias("a"), F.col("lead.order").alias("order"))
+           .agg(F.max_by("lead", F.struct("count", "lead"))["set_id"].alias("b")).select("a", "b").distinct())
+    links = stored(_similar(stored(_promising(met, held)), sets))
 
     group = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
-    sizes = sets.select("set_id", F.size("tokens").alias("n"))
-    members = stored(sizes.join(group, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id")))
+    members = held.select("set_id", "n").distinct().join(group, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
+    members = stored(members)
     groups = members.groupBy("grp").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
-    matrix = stored(places.select("token", "set_id").join(members, "set_id").join(groups, "grp"))
-    entries = matrix.select("token", *[F.col(c).alias(f"g_{c}") for c in ("grp", "members", "least", "most")]).distinct()
+    matrix = stored(held.drop("n").join(members.join(groups, "grp"), "set_id"))
+    other = ["g_grp", "g_members", "g_least", "g_most"]
+    entries = matrix.select("token", *[F.col(c[2:]).alias(c) for c in other]).distinct()
     # Of two groups, the one with fewer members asks.
     asks = (F.struct("members", "grp") < F.struct("g_members", "g_grp")) & (
         F.col("n") * 100 >= F.col("g_least") * PERCENT) & (F.col("g_most") * 100 >= F.col("n") * PERCENT)
-    queries = stored(matrix.join(entries, "token").where(asks).select("set_id", F.col("g_grp").alias("grp"), "g_members").distinct())
-
-    single = queries.where("g_members = 1").select(F.col("set_id").alias("a"), F.col("grp").alias("b"))
-    unions = (members.join(queries.where("g_members > 1").select("grp").distinct(), "grp", "left_semi")
-              .join(sets, "set_id").select("grp", F.explode("tokens").alias("token"))
-              .groupBy("grp").agg(F.expr(f"bitmap_construct_agg(token & {UNION_BITS - 1})").alias("union")))
-    opened = (queries.where("g_members > 1").join(sets, "set_id").join(unions, "grp")
-              .select("set_id", "grp", "tokens", "union").mapInArrow(_in_union, "set_id long, grp long"))
-    asked = opened.join(matrix.select("set_id", "token", "n"), "set_id").select(F.col("set_id").alias("a"), "grp", "token", F.col("n").alias("m"))
-    inside = asked.join(matrix, ["grp", "token"]).where(F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT)
-    pairs = stored(single.union(inside.select("a", F.col("set_id").alias("b")).distinct()))
-    return links.union(_similar(pairs, sets))
+    counted = matrix.join(entries, "token").where(asks).groupBy("set_id", "n", *other).agg(F.count(F.lit(1)).alias("shared"))
+    # The bound is weakest for the smallest or the largest member.
+    may_link = _reachable(F.col("shared"), F.col("n"), F.col("g_least")) | _reachable(F.col("shared"), F.col("n"), F.col("g_most"))
+    opened = counted.where(may_link).select(F.col("set_id").alias("a"), F.col("g_grp").alias("grp"))
+    pairs = opened.join(members.select("grp", F.col("set_id").alias("b")), "grp").select("a", "b")
+    return links.union(_similar(stored(_promising(pairs, held)), sets))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
