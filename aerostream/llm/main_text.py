@@ -7,7 +7,8 @@ frequent tree is the reference, and simple tree matching aligns all others to
 it.  Over all pages of the host, an aligned node whose text never changes is
 template, and so is one that consists of links; nodes with varying text are
 slots for content.  Elements that HTML or common class names mark as menus,
-adverts, forms, comments and the like are template on every page.
+adverts, forms, comments and the like are template on every page, and a page
+that marks its article has its content there.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,24 +187,108 @@ def align(a: Node, b: Node) -> dict[int, int]:
 HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
+#: Sums over pages for every node: texts and whole pages are told apart by the least and greatest hash.
+SLOTS = pa.schema([("host", pa.string()), ("shape", pa.string()), ("node", pa.int32()), *[(c, pa.int64()) for c in (
+    "pages", "low", "high", "page_low", "page_high", "linked", "chars")]])
+
+
+def _mark(found: list[Block]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(b.text for b in found)) >> 1
+
+
+def content(found: list[Block]) -> tuple[bool, list[Block]]:
+    """Whether the page marks its article, and the blocks there or else all."""
+    inside = [b for b in found if "article" in b.path or "main" in b.path]
+    return (True, inside) if inside else (False, found)
+
+
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every node of every page, its text's hash and how much of it is linked; equal rows of a batch are added up."""
+    """The sums of each batch over the pages that do not mark their article."""
     for batch in batches:
-        sums: dict[tuple, list] = {}
+        sums: dict[tuple, tuple] = {}
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            found = blocks(page or "")
+            marked, found = content(blocks(page or ""))
+            if marked or not found:
+                continue
             root = tree(found)
-            shape = outline(root)
-            whole = hash(tuple(b.text for b in found))
+            shape, whole = outline(root), _mark(found)
             for i, node in enumerate(preorder(root)):
                 said = [found[k] for k in node.blocks]
-                mark = hash(tuple(b.text for b in said))
-                row = sums.setdefault((host, shape, i), [0, mark, mark, whole, whole, 0, 0])
-                row[:] = (row[0] + 1, min(row[1], mark), max(row[2], mark), min(row[3], whole), max(row[4], whole),
-                          row[5] + sum(b.linked for b in said), row[6] + sum(len(b.text) for b in said))
-        yield pa.RecordBatch.from_pylist(
-            [dict(zip(_SLOT.names, (*k, *v), strict=True)) for k, v in sums.items()], schema=_SLOT)
+                mark = _mark(said)
+                linked, chars = sum(b.linked for b in said), sum(len(b.text) for b in said)
+                old = sums.get((host, shape, i), (0, mark, mark, whole, whole, 0, 0))
+                sums[host, shape, i] = (old[0] + 1, min(old[1], mark), max(old[2], mark), min(old[3], whole), max(old[4], whole),
+                                        old[5] + linked, old[6] + chars)
+        yield pa.RecordBatch.from_pylist([dict(zip(SLOTS.names, (*k, *v), strict=True)) for k, v in sums.items()], schema=SLOTS)
 
 
-_SLOT = pa.schema([("host", pa.string()), ("shape", pa.string()), ("node", pa.int32()), *[(c, pa.int64()) for c in (
-    "pages", "low", "high", "page_low", "page_high", "linked", "chars")]])
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [{"host": r["host"], "shape": r["shape"], "node": i, "slot": j} for r in batch.to_pylist()
+                for i, j in align(parse_outline(r["shape"]), parse_outline(r["reference"])).items()]
+        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+            ("host", pa.string()), ("shape", pa.string()), ("node", pa.int32()), ("slot", pa.int32())]))
+
+
+def _sums() -> list:
+    return [F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("page_low").alias("page_low"),
+            F.max("page_high").alias("page_high"), F.sum("linked").alias("linked"), F.sum("chars").alias("chars")]
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """Per host, the template's nodes for every shape of page: ``host, shapes`` with ``shape`` and ``nodes``."""
+    kinds = ", ".join(f"{f.name} {'string' if f.type == pa.string() else 'int' if f.type == pa.int32() else 'long'}" for f in SLOTS)
+    slots = stored(pages.select("host", "html").where("host IS NOT NULL").mapInArrow(_slots, kinds)
+                   .groupBy("host", "shape", "node").agg(*_sums()))
+    shapes = slots.where("node = 0").select("host", "shape", "pages")
+    references = shapes.groupBy("host").agg(F.max_by("shape", F.struct("pages", "shape")).alias("reference"))
+    matched = stored(shapes.drop("pages").join(references, "host").mapInArrow(_aligned, "host string, shape string, node int, slot int"))
+    learnt = matched.join(slots, ["host", "shape", "node"]).groupBy("host", "slot").agg(*_sums())
+    constant = (F.col("low") == F.col("high")) & (F.col("page_low") < F.col("page_high")) & (F.col("pages") >= EVIDENCE)
+    template = learnt.where((F.col("chars") > 0) & (constant | (F.col("linked") * 2 > F.col("chars")))).select("host", "slot")
+    by_shape = matched.join(template, ["host", "slot"]).groupBy("host", "shape").agg(F.collect_list("node").alias("nodes"))
+    return by_shape.groupBy("host").agg(F.collect_list(F.struct("shape", "nodes")).alias("shapes"))
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @lru_cache(maxsize=64)
+    def nodes(host: str, batch_row: int) -> dict[str, list[int]]:
+        return {s["shape"]: s["nodes"] for s in shapes[batch_row].as_py() or ()}
+
+    for batch in batches:
+        shapes, texts, seen = batch["shapes"], [], {}
+        nodes.cache_clear()
+        for i, (host, page) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)):
+            marked, found = content(blocks(page or ""))
+            if not marked and found and shapes[i].is_valid:
+                root = tree(found)
+                gone = set(nodes(host, seen.setdefault(host, i)).get(outline(root), ()))
+                left_out = {k for n, node in enumerate(preorder(root)) if n in gone for k in node.blocks}
+                found = [b for k, b in enumerate(found) if k not in left_out]
+            texts.append(" ".join(b.text for b in found))
+        yield batch.drop_columns(["html", "host", "shapes"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def main_text(pages: DataFrame) -> DataFrame:
+    """All pages with their columns, ``text`` in place of ``html``.
+
+    ``pages`` has ``url`` and ``html``.  White space inside a block becomes one
+    space, and blocks follow each other in page order with a space between.
+    Null and empty pages have an empty text.  Pages without a host in their
+    address are read by their own marks alone.  Repeated rows all stay.
+    """
+    rows = pages.drop("text", "host", "shapes").withColumn("host", F.lower(F.regexp_extract("url", HOST, 1)))
+    templates = stored(host_templates(rows))
+    size = templates.agg(F.sum(F.length(F.to_json("shapes")))).first()[0] or 0
+    known = templates.withColumnRenamed("host", "_host")
+    if size <= SMALL:
+        known = F.broadcast(known)
+    joined = rows.join(known, F.col("host") == F.col("_host"), "left").drop("_host")
+    schema = pages.drop("text", "host", "shapes", "html").schema.add("text", "string")
+    return joined.mapInArrow(_extract, schema)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page and its length in characters."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))

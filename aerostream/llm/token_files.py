@@ -219,21 +219,21 @@ def _shards(tokenizer: str):
         def shard() -> pa.RecordBatch:
             n = int(sum(map(len, held)))
             matrix = WaveletMatrix.build(np.concatenate(held))
-            row = {"part": part, "part_start": start, "doc_ids": np.concatenate(doc_ids),
-                   "lengths": np.concatenate(lengths), "n_tokens": n, "planes": matrix.planes}
-            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.binary())]
-            return pa.record_batch([pa.array([v], k) for v, k in zip(row.values(), kinds, strict=True)], names=list(row))
+            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            return pa.record_batch({
+                "part": pa.array([part], pa.int32()), "part_start": pa.array([start]), "doc_ids": one(pa.concat_arrays(doc_ids)),
+                "lengths": one(pa.array(np.concatenate(lengths))), "n_tokens": pa.array([n]),
+                "planes": one(pa.array([p.tobytes() for p in matrix.planes], pa.binary()))})
 
         for batch in batches:
             if batch.num_rows:
                 part = batch["part"][0].as_py()
-            ids_of = batch["doc_id"].to_numpy(zero_copy_only=False)
             for row, counts, ids in encoder.encode(batch["text"]):
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, END_ID)
                 held.append(ids.astype(np.uint16) if small else ids)
                 lengths.append(counts + 1)
-                doc_ids.append(ids_of[row:row + len(counts)])
+                doc_ids.append(batch["doc_id"].slice(row, len(counts)))
                 size += len(ids)
                 if size >= SHARD_TOKENS:
                     yield shard()
