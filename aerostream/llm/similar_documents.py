@@ -122,8 +122,11 @@ def _reachable(shared: Column, n: Column, m: Column) -> Column:
     return (shared + left) * (100 + PERCENT) >= (n + m) * PERCENT
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose whole sets reach the threshold."""
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` whose whole sets reach the threshold; only their texts are turned into sets again."""
+    wanted = texts.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("a").union(pairs.select("b")), bits=24))
+    sets = stored(texts.select("text").mapInArrow(_whole_sets(wanted), "set_id long, tokens array<long>")
+                  .groupBy("set_id").agg(F.first("tokens").alias("tokens")))
     both = (pairs.join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("right")), "b")
             .join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("left")), "a"))
     common = F.size(F.array_intersect("left", "right"))
@@ -138,21 +141,18 @@ def _promising(pairs: DataFrame, held: DataFrame) -> DataFrame:
         F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT)).select("a", "b")
 
 
-def _links(texts: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, sizes: DataFrame) -> DataFrame:
     """Links ``a, b`` between different sets that connect all sets which similar pairs connect."""
     context = texts.sparkSession.sparkContext
     classes = context.broadcast(_frequency_classes(texts))
     described = texts.select("text").mapInArrow(_first_tokens(classes), "set_id long, prefix array<long>")
     distinct = described.groupBy("set_id").agg(F.first("prefix").alias("prefix"))
     holders = Window.partitionBy("token")
-    places = stored(distinct.select(F.explode("prefix").alias("token"), "set_id")
-                    .withColumns({"low": F.min("set_id").over(holders), "high": F.max("set_id").over(holders)})
-                    .where("low < high").drop("low", "high"))
+    places = (distinct.select(F.explode("prefix").alias("token"), "set_id")
+              .withColumns({"low": F.min("set_id").over(holders), "high": F.max("set_id").over(holders)})
+              .where("low < high").drop("low", "high"))
 
-    wanted = context.broadcast(hash_filter(places.select("set_id"), bits=24))
-    sets = stored(texts.select("text").mapInArrow(_whole_sets(wanted), "set_id long, tokens array<long>")
-                  .groupBy("set_id").agg(F.first("tokens").alias("tokens")))
-    held = stored(places.join(sets.select("set_id", F.size("tokens").alias("n")), "set_id"))
+    held = stored(places.join(sizes, "set_id"))
 
     # In each of several random orders, a set meets the first holder of most of its tokens.
     leaders = F.array(*[F.min(F.struct(F.xxhash64("set_id", F.lit(i)).alias("rank"), F.lit(i).alias("order"), "set_id")).over(holders)
@@ -161,7 +161,7 @@ def _links(texts: DataFrame) -> DataFrame:
            .where("set_id <> lead.set_id"))
     met = (met.groupBy("set_id", "lead").count().groupBy(F.col("set_id").alias("a"), F.col("lead.order").alias("order"))
            .agg(F.max_by("lead", F.struct("count", "lead"))["set_id"].alias("b")).select("a", "b").distinct())
-    links = stored(_similar(stored(_promising(met, held)), sets))
+    links = stored(_similar(stored(_promising(met, held)), texts))
 
     group = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
     members = held.select("set_id", "n").distinct().join(group, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
@@ -178,7 +178,7 @@ def _links(texts: DataFrame) -> DataFrame:
     may_link = _reachable(F.col("shared"), F.col("n"), F.col("g_least")) | _reachable(F.col("shared"), F.col("n"), F.col("g_most"))
     opened = counted.where(may_link).select(F.col("set_id").alias("a"), F.col("g_grp").alias("grp"))
     pairs = opened.join(members.select("grp", F.col("set_id").alias("b")), "grp").select("a", "b")
-    return links.union(_similar(stored(_promising(pairs, held)), sets))
+    return links.union(_similar(stored(_promising(pairs, held)), texts))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -193,7 +193,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     described = stored(texts.mapInArrow(_describe, f"doc_id {id_type}, n_shingles long, set_id long"))
-    linked = components(_links(texts)).withColumnRenamed("node", "set_id")
+    sizes = described.where("n_shingles > 0").select("set_id", F.col("n_shingles").alias("n")).distinct()
+    linked = components(_links(texts, sizes)).withColumnRenamed("node", "set_id")
     placed = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     placed = placed.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = placed.groupBy("component").agg(F.min("first").alias("component_id"))
