@@ -253,7 +253,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str) -> None:
     spark = documents.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ordered = (documents.select(F.col("doc_id").cast("long"), "text")
-               .repartitionByRange(parts, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+               .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
                .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
     ordered.mapInArrow(_shards(tokenizer), SHARDS).write.option("compression", "zstd").parquet(path)
 
