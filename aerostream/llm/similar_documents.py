@@ -154,10 +154,11 @@ def _links(texts: DataFrame, sizes: DataFrame) -> DataFrame:
 
     held = stored(places.join(sizes, "set_id"))
 
-    # In each of several random orders, a set meets the first holder of most of its tokens.
+    # In each of several random orders, a set meets the first holder of most of its tokens.  This only
+    # finds the first groups, so a part of the tokens will do.
     leaders = F.array(*[F.min(F.struct(F.xxhash64("set_id", F.lit(i)).alias("rank"), F.lit(i).alias("order"), "set_id")).over(holders)
                         for i in range(LEADERS)])
-    met = (held.withColumn("leaders", leaders).select("set_id", F.explode("leaders").alias("lead"))
+    met = (held.where("token & 7 = 0").withColumn("leaders", leaders).select("set_id", F.explode("leaders").alias("lead"))
            .where("set_id <> lead.set_id"))
     met = (met.groupBy("set_id", "lead").count().groupBy(F.col("set_id").alias("a"), F.col("lead.order").alias("order"))
            .agg(F.max_by("lead", F.struct("count", "lead"))["set_id"].alias("b")).select("a", "b").distinct())
