@@ -33,7 +33,7 @@ from aerostream.llm.words import SPACED, run_hashes, shingles, words
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 18
-LEADERS = 4
+LEADERS = 8
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
