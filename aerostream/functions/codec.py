@@ -23,16 +23,34 @@ def text_schema(names: list[str]) -> T.StructType:
                         + [T.StructField(CORRUPT, T.StringType())])
 
 
+def _wrapped(value: Column) -> Column:
+    """The value as a JSON array.
+
+    JSON readers stop at the end of the first value and ignore what follows.
+    Inside brackets, text after an object or a second object is an error.
+    """
+    return F.concat(F.lit("["), value, F.lit("]"))
+
+
+def _closed(value: Column) -> Column:
+    """The value ends with an object's brace, so it cannot close the added bracket itself."""
+    return value.rlike(r"\}\s*\z")
+
+
+def _as_elements(value: Column, names: list[str]) -> Column:
+    return F.from_json(_wrapped(value), T.ArrayType(text_schema(names)),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
 def decode_object(value: Column, names: list[str]) -> Column:
     """Decode a JSON object into a struct of text leaves.
 
-    The result is null when the value is not a JSON object (malformed,
-    truncated, an array or a scalar); otherwise missing fields are null and
+    The result is null when the value is not one JSON object (malformed,
+    truncated, an array, a scalar, or followed by more text); otherwise missing fields are null and
     unknown fields are ignored.  Non-text leaves come back as their JSON text.
     """
-    parsed = F.from_json(value, text_schema(names), {"mode": "PERMISSIVE"})
-    ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return F.when(ok, parsed)
+    parsed = _as_elements(value, names)
+    return F.when((F.size(parsed) == 1) & _closed(value), parsed[0])
 
 
 def object_fields(value: Column, names: list[str]) -> Column:
@@ -40,13 +58,13 @@ def object_fields(value: Column, names: list[str]) -> Column:
 
     Used in ``select`` it yields one row per value that is a JSON object and
     none for malformed, truncated or non-object values.  The value is parsed
-    once: the parsed struct is wrapped in a one-element array whose invalid
-    element is filtered out before ``inline`` expands it, so predicates on the
-    fields are not pushed below the parse and never repeat it.
+    once: the parsed elements are wrapped in a one-element array that is
+    emptied unless they are a single object before ``inline`` expands it, so
+    predicates on the fields are not pushed below the parse and never repeat it.
     """
-    parsed = F.from_json(value, text_schema(names), {"mode": "PERMISSIVE"})
-    kept = F.filter(F.array(parsed), lambda s: s.isNotNull() & s[CORRUPT].isNull())
-    return F.inline(kept)
+    parsed = _as_elements(value, names)
+    kept = F.filter(F.array(parsed), lambda e: (F.size(e) == 1) & e[0].isNotNull() & _closed(value))
+    return F.inline(F.flatten(kept))
 
 
 def whole_number(text: Column, to: str = "bigint") -> Column:
@@ -83,7 +101,9 @@ def decode_strict(payload: Column, names: list[str]) -> Column:
     they were written with.  An ``error`` row carries null fields.
     """
     text = payload.cast("string")
-    variant = F.try_parse_json(text)
+    elements = F.try_parse_json(_wrapped(text))
+    alone = F.try_variant_get(elements, "$[1]", "variant").isNull() & _closed(text)
+    variant = F.when(alone, F.try_variant_get(elements, "$[0]", "variant"))
     is_object = F.schema_of_variant(variant).startswith("OBJECT<")
     keys = F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>"))
     only_known = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in names]))) == 0

@@ -21,6 +21,12 @@ UNICODE_NON_WORD = r"[^\p{L}\p{M}\p{Nd}\p{Pc}]+"
 SINGLE_SPACE = " "               # exactly one space; tabs stay inside tokens
 
 
+def _at_end(delimiters: str) -> str:
+    """A run of delimiters at the end, tried only where a run begins, so that long runs take linear time."""
+    one = delimiters.removesuffix("+")
+    return rf"(?<!{one}){one}+\z"
+
+
 def _java_split(text: Column, delimiter: str, trailing: str) -> Column:
     stripped = F.regexp_replace(text, trailing, "")
     return (F.when(text.isNull(), F.lit(None).cast("array<string>"))
@@ -31,17 +37,17 @@ def _java_split(text: Column, delimiter: str, trailing: str) -> Column:
 
 def split_ascii(text: Column) -> Column:
     """Split on runs of characters outside ``[A-Za-z0-9_]``: 'café' gives 'caf'."""
-    return _java_split(text, ASCII_NON_WORD, ASCII_NON_WORD + r"\z")
+    return _java_split(text, ASCII_NON_WORD, _at_end(ASCII_NON_WORD))
 
 
 def split_unicode(text: Column) -> Column:
     """Split on runs of non-word characters of any script: 'café' stays whole."""
-    return _java_split(text, UNICODE_NON_WORD, UNICODE_NON_WORD + r"\z")
+    return _java_split(text, UNICODE_NON_WORD, _at_end(UNICODE_NON_WORD))
 
 
 def split_space(text: Column) -> Column:
     """Split at every single space; a double or leading space gives an empty token."""
-    return _java_split(text, SINGLE_SPACE, r" +\z")
+    return _java_split(text, SINGLE_SPACE, _at_end(SINGLE_SPACE))
 
 
 def utf16_length(text: Column) -> Column:

@@ -19,7 +19,7 @@ from aerostream.schemas import RECORD_FIELDS, record_schema
 from aerostream.session import new_work_dir
 from aerostream.sinks.writers import last_message_per_key, read_published
 from aerostream.sources.files import ELEMENT_SCHEMA
-from aerostream.sources.records import read_record_stream
+from aerostream.sources.records import read_record_stream, table_path
 from aerostream.streaming import keyed as sk
 from aerostream.streaming.alerts import running_hour_alerts
 from aerostream.streaming.runs import run
@@ -27,7 +27,7 @@ from aerostream.streaming.runs import run
 
 def _records(spark: SparkSession, base: str, table: str, value_type: str = "string",
              max_files: int | None = None) -> DataFrame:
-    return read_record_stream(spark, base, f"{table}.parquet", value_type, max_files)
+    return read_record_stream(spark, table_path(base, table), value_type=value_type, max_files_per_trigger=max_files)
 
 
 def source_resume(spark: SparkSession, base: str, topic: str = "lines") -> DataFrame:
@@ -80,9 +80,9 @@ def sink_atomic_batch(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "atomic")
     records = _records(spark, base, "message_records", "binary")
     unit = records.select("partition", "offset", "key", "value")
-    run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint"))
+    run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint", "messages"))
     # Publishing the same unit again, even from a new checkpoint, adds nothing.
-    run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint-again"))
+    run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint-again", "messages"))
     return read_published(spark, f"{work}/out", "partition INT, offset BIGINT, key STRING, value BINARY")
 
 
@@ -124,7 +124,7 @@ _FILE_SCHEMA = T.StructType([
 
 def _arrival_hours(spark: SparkSession, base: str, only_delayed: bool) -> DataFrame:
     files = (spark.readStream.schema(_FILE_SCHEMA)
-             .option("pathGlobFilter", "schedule_files.parquet").parquet(base))
+             .parquet(table_path(base, "schedule_files")))
     flights = files.select(F.explode(F.from_json("content", ELEMENT_SCHEMA)).alias("f"))
     arrival = parse_text_time(F.col("f.arrivalGMT"))
     scheduled = parse_text_time(F.col("f.scheduledArrivalGMT"))
@@ -167,7 +167,7 @@ def flight_hourly_disruptions_stream(spark: SparkSession, base: str,
     from aerostream.streaming.runs import start_batches
     work = new_work_dir(spark, "hourly")
     files = (spark.readStream.schema(_FILE_SCHEMA)
-             .option("pathGlobFilter", "schedule_files.parquet").parquet(base))
+             .parquet(table_path(base, "schedule_files")))
     flights = files.select(F.explode(F.from_json("content", ELEMENT_SCHEMA)).alias("f"))
     hours = (flights.where(F.col("f.status").isin(*statuses))
              .select(F.hour(parse_text_time(F.col("f.scheduledArrivalGMT"))).alias("hour"))

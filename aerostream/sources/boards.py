@@ -17,16 +17,17 @@ def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(k, v) for k, v in fields.items()])
 
 
-S, L = T.StringType(), T.LongType()
+# Numbers are read as text too: a quoted or decimal one then affects only its own field.
+S = T.StringType()
 FLIGHT_SCHEMA = _struct(
     identification=_struct(number=_struct(default=S)),
     aircraft=_struct(model=_struct(text=S)),
     airline=_struct(short=S),
     airport=_struct(origin=_struct(name=S),
-                    destination=_struct(timezone=_struct(offset=L))),
+                    destination=_struct(timezone=_struct(offset=S))),
     status=_struct(text=S, generic=_struct(status=_struct(text=S))),
-    time=_struct(scheduled=_struct(departure=L, arrival=L),
-                 real=_struct(arrival=L), estimated=_struct(arrival=L)),
+    time=_struct(scheduled=_struct(departure=S, arrival=S),
+                 real=_struct(arrival=S), estimated=_struct(arrival=S)),
 )
 BOARD_SCHEMA = _struct(airport=_struct(pluginData=_struct(schedule=_struct(arrivals=_struct(
     data=T.ArrayType(_struct(flight=FLIGHT_SCHEMA)))))),
@@ -46,6 +47,7 @@ ARRIVAL_LEAVES = {
     "estimated_arrival": "time.estimated.arrival",
     "tz_offset": "airport.destination.timezone.offset",
 }
+WHOLE_NUMBERS = {"scheduled_departure", "scheduled_arrival", "real_arrival", "estimated_arrival", "tz_offset"}
 
 
 def _parsed(boards: DataFrame) -> DataFrame:
@@ -78,6 +80,8 @@ def arrivals(boards: DataFrame) -> DataFrame:
         c = flight
         for part in path.split("."):
             c = c.getField(part)
+        if name in WHOLE_NUMBERS:
+            c = c.try_cast("decimal(38, 6)").try_cast("bigint")
         cols.append(c.alias(name))
     rows = exploded.select("board_id", F.col("pos").cast("int").alias("position"), *cols)
     return rows.distinct()

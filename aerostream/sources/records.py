@@ -98,15 +98,11 @@ def read_record_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     return reader.parquet(folder)
 
 
-def stream_distinct_records(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Drop repeated positions from a record stream with bounded state.
+def stream_distinct_records(records: DataFrame) -> DataFrame:
+    """Drop repeated positions from a record stream, however late a copy arrives.
 
-    Copies are recognised while they arrive within ``horizon`` of processing
-    time of each other (a replayed file or fetch); the state for a position is
-    dropped after that.  The watermark runs on the arrival time, so no record
-    is ever discarded as late.
+    The state keeps every position seen, so it grows with the number of
+    records (three small values each).  A stream read straight from Kafka has
+    unique positions and needs no such step.
     """
-    return (records.withColumn("_arrival", F.current_timestamp())
-            .withWatermark("_arrival", horizon)
-            .dropDuplicatesWithinWatermark(POSITION)
-            .drop("_arrival"))
+    return records.dropDuplicates(POSITION)

@@ -128,15 +128,18 @@ def read_word_count_state(spark: SparkSession, checkpoint: str,
     return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
 
 
-def publish_atomically(records: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def publish_atomically(records: DataFrame, output: str, checkpoint: str, unit: str) -> StreamingQuery:
     """Publish a set of records as one unit that readers see whole or not at all.
 
-    The set is written as a single micro-batch of the file sink; readers that
-    go through the sink's log only see it once the batch has committed, and a
-    repeated publish of the same unit is recognised and skipped.
+    ``unit`` names the set.  Its files are staged and then moved into place as
+    one folder, ``unit=<name>``; publishing a unit again replaces it by the
+    same rows, and units of other names stay as they are.
     """
-    return (records.writeStream.format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).outputMode("append")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("unit", F.lit(f"{unit}-{batch_id}")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("unit").parquet(output))
+
+    return (records.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 

@@ -1,5 +1,6 @@
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerostream.functions.codec import decode_object, decode_strict, int32_big_endian, whole_number
@@ -121,3 +122,29 @@ def test_decode_strict_statuses(spark):
         (None, None, "null"),
         (None, None, "ok"),
     ]
+
+
+# Made-up messages: text after an object, two objects and single quotes are not one JSON object.
+@pytest.mark.parametrize("value", ['{"a":"1"} trailing', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', "{'a':'1'}", '{"a":"1"}] x'])
+def test_decoders_reject_anything_but_one_object(spark, value):
+    row = spark.createDataFrame([(value,)], "v string").select(
+        decode_object(F.col("v"), ["a"]).alias("lenient"), decode_strict(F.col("v"), ["a"]).alias("strict")).first()
+    assert row.lenient is None
+    assert row.strict.status == "error"
+
+
+def test_long_runs_of_delimiters_split_in_linear_time(spark):
+    text = F.concat(F.lit("a "), F.repeat(F.lit("\u8a9e"), 500_000), F.lit(" b"))
+    row = spark.range(1).select(split_ascii(text).alias("ascii"), F.size(split_unicode(text)).alias("unicode")).first()
+    assert row["ascii"] == ["a", "b"] and row.unicode == 3
+
+
+def test_one_odd_number_leaves_the_rest_of_a_board(spark):
+    from aerostream.sources.boards import arrivals, board_quarantine
+    # Made-up board: one offset is quoted, one is a decimal, one is no number.
+    flight = '{"flight":{"identification":{"number":{"default":"F%d"}},"airport":{"destination":{"timezone":{"offset":%s}}}}}'
+    data = ",".join(flight % (i, o) for i, o in enumerate(['"3600"', "3600.0", '"soon"', "-60"]))
+    board = '{"airport":{"pluginData":{"schedule":{"arrivals":{"data":[' + data + "]}}}}}"
+    boards = spark.createDataFrame([(1, board)], "board_id long, payload string")
+    assert {r.flight_number: r.tz_offset for r in arrivals(boards).collect()} == {"F0": 3600, "F1": 3600, "F2": None, "F3": -60}
+    assert board_quarantine(boards).count() == 0

@@ -120,13 +120,14 @@ def test_alert_counters_carry_across_batches_and_restarts(spark, scratch):
     assert got == sorted((h, c) for h, n in totals.items() for c in range(6, n + 1))
 
 
-def test_atomic_publish_twice_adds_nothing(spark, scratch):
-    src = _inputs(scratch)
-    _write_records(spark, src, "f0", 0, 10)
-    out = os.path.join(scratch, "out")
-    run(sk.publish_atomically(_stream(spark, src, None), out, os.path.join(scratch, "ck1")))
-    run(sk.publish_atomically(_stream(spark, src, None), out, os.path.join(scratch, "ck2")))
-    assert spark.read.parquet(out).count() == 11
+def test_atomic_publish_keeps_every_unit_once(spark, scratch):
+    first, second, out = (os.path.join(scratch, n) for n in ("first", "second", "out"))
+    _write_records(spark, first, "f0", 0, 10)
+    _write_records(spark, second, "f0", 100, 5)
+    for i, (src, unit) in enumerate([(first, "a"), (second, "b"), (first, "a")]):
+        run(sk.publish_atomically(_stream(spark, src, None), out, os.path.join(scratch, f"ck{i}"), unit))
+    offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
+    assert offsets == sorted([*range(10), 0, *range(100, 105), 100])
 
 
 def test_foreach_routes_failures_to_the_error_handler(spark, scratch):
@@ -213,6 +214,33 @@ def test_streaming_jobs_over_an_empty_topic_return_empty_tables(spark, scratch):
     assert streams.source_resume(spark, empty).count() == 0
 
 
+def test_streams_read_every_file_of_a_table(spark, scratch):
+    from aerostream.plans import keyed, streams
+    rows = [(f"k{i % 3}", LINES[i % len(LINES)], "lines", i % 2, i, T0) for i in range(30)]
+    spark.createDataFrame(rows, RECORD).repartition(3).write.parquet(os.path.join(scratch, "text_records.parquet"))
+    assert sorted(r.offset for r in streams.source_resume(spark, scratch).collect()) == list(range(30))
+    want = {tuple(r) for r in keyed.records_per_key(spark, scratch).collect()}
+    assert {tuple(r) for r in streams.stream_update_counts(spark, scratch).collect()} == want
+
+
+def test_a_missing_table_is_an_error(spark, scratch):
+    from pyspark.errors import AnalysisException
+    from aerostream.plans import streams
+    with pytest.raises(AnalysisException):
+        streams.source_resume(spark, os.path.join(scratch, "nowhere"))
+
+
+def test_a_copy_in_a_later_batch_is_not_counted_again(spark, scratch):
+    src, out = _inputs(scratch), os.path.join(scratch, "out")
+    for part in range(3):  # the same records arrive in three batches
+        _write_records(spark, src, f"f{part}", 0, 9)
+    run(sk.running_key_counts(_stream(spark, src), out, os.path.join(scratch, "ck"), trigger=None))
+    last = {}
+    for r in spark.read.parquet(out).orderBy("batch_id").collect():
+        last[r.key] = r["count"]
+    assert last == {"k0": 3, "k1": 3, "k2": 3}
+
+
 def test_running_counts_under_a_one_second_trigger_stop_cleanly(spark, scratch):
     src = _inputs(scratch)
     for n in range(3):
