@@ -80,7 +80,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     """
     rows = (labelled.where("text IS NOT NULL AND language IS NOT NULL").select("text", "language")
             .mapInArrow(_count, "language string, bucket long, n long")
-            .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(rows["language"].unique())
     counts = np.zeros((len(languages), BUCKETS + 1))
     counts[np.searchsorted(languages, rows["language"]) if len(rows) else [], rows["bucket"].astype(int)] = rows["n"]

@@ -54,7 +54,7 @@ def log_ratios(documents: DataFrame) -> np.ndarray:
     Rare buckets are drawn towards 0.  The driver gets one row per bucket.
     """
     counts = (documents.select("text", "target").mapInArrow(_count, "bucket long, raw long, target long")
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
+              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow().to_pandas())
     raw, target = np.zeros((2, len(FORMS) * BUCKETS))
     raw[counts["bucket"].astype(int)], target[counts["bucket"].astype(int)] = counts["raw"], counts["target"]
     expected = raw * (target.sum() / max(1.0, raw.sum()))

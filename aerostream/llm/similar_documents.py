@@ -70,7 +70,7 @@ def _frequency_classes(texts: DataFrame) -> np.ndarray:
     Every counter holds about the same number of rare shingles; what stands
     well above that comes from frequent ones.
     """
-    rows = texts.select("text").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros(COUNTERS)
     counts[rows["counter"].astype(int)] = rows["n"]
     usual = np.median(counts)
