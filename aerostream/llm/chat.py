@@ -47,28 +47,29 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     reach = 1
     while True:
         step = stored(step)
-        if step.where("up IS NOT NULL").isEmpty() or reach > size:
+        rising = step.where("up IS NOT NULL")  # messages that have reached their root are not joined again
+        if rising.isEmpty() or reach > size:
             break
         above = step.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("score").alias("_score"))
-        step = step.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"))
+        step = step.where("up IS NULL").unionByName(rising.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"),
+            (F.col("score") + F.col("_score")).alias("score")))
         reach *= 2
     leaves = step.where("up IS NULL").join(nodes.select("tree", F.col("parent").alias("node")), ["tree", "node"], "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("depth"), "node")
     path = leaves.withColumn("path", F.row_number().over(best)).where(F.col("path") <= branches)
 
     # Upwards again: a path of depth d is found in log2(d) steps, each doubling the messages known of it.
-    links = nodes.join(known, ["tree", "parent"], "left").select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"))
+    links = nodes.join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("up"))
     on_path = path.select("tree", "path", "node", F.col("depth").cast("long").alias("depth"))
     jump = 1
     deepest = path.agg(F.max("depth")).first()[0] or 0
     while jump < deepest:
         links = stored(links)
-        above = on_path.join(links, ["tree", "node"]).where("up IS NOT NULL").select("tree", "path", F.col("up").alias("node"), (F.col("depth") - jump).alias("depth"))
+        above = on_path.join(links, ["tree", "node"]).select("tree", "path", F.col("up").alias("node"), (F.col("depth") - jump).alias("depth"))
         on_path = stored(on_path.union(above))
         far = links.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"))
-        links = links.join(far, ["tree", "up"], "left").select("tree", "node", F.col("_up").alias("up"))
+        links = links.join(far, ["tree", "up"]).select("tree", "node", F.col("_up").alias("up"))
         jump *= 2
     return on_path.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select("tree", "path", "depth", "role", "text")
 
