@@ -72,6 +72,7 @@ JOBS = {
     "delay_report_stream": streams.flight_delay_report_stream,
     "weather_enrich_stream": streams.flight_weather_enrich_stream,
     "word_count_stream": streams.word_count_stream,
+    "word_count_unicode_stream": streams.word_count_unicode_stream,
     "word_count_filtered_stream": streams.word_count_filtered_stream,
     "prefix_totals_stream": streams.sum_length_by_prefix_stream,
     "flight_quarantine": flights.flight_records_quarantine,
@@ -85,7 +86,7 @@ MESSAGE_JOBS = {"flight_delay_report", "flight_schedule_normalize", "airport_boa
 
 
 def _quarantine(spark: SparkSession, tables: str, name: str) -> DataFrame | None:
-    if name == "flight_delay_report":
+    if name in ("flight_delay_report", "typed_flights"):
         return flight_quarantine(read_table(spark, tables, "flight_records"))
     if name in ("flight_schedule_normalize", "airport_board_delay_report", "board_arrivals"):
         return board_quarantine(read_table(spark, tables, "airport_boards"))
@@ -93,6 +94,8 @@ def _quarantine(spark: SparkSession, tables: str, name: str) -> DataFrame | None
         return keyed.population_quarantine(spark, tables)
     if name in ("flight_weather_enrich", "flight_weather_enrich_latest"):
         return flights.itinerary_weather_quarantine(spark, tables)
+    if name in ("typed_itineraries", "typed_weather"):
+        return flights.itinerary_weather_quarantine(spark, tables, [f"{'itinerary' if name == 'typed_itineraries' else 'weather'}_records"])
     if name == "decode_messages":
         return keyed.json_decode_strict(spark, tables).where(F.col("status") == "error")
     return None
@@ -102,6 +105,8 @@ def publish(name: str, result: DataFrame, output: str) -> None:
     """Write a job's result with the sink that fits the job."""
     if name in MESSAGE_JOBS:
         writers.write_messages(writers.json_messages(result), output, mode="overwrite")
+    elif name in ("running_alerts", "running_alerts_delayed"):
+        writers.write_messages(result.select(F.col("message").alias("value")), output, mode="overwrite")
     elif name == "publish_schedule_flights":
         result.orderBy("position").select("value").write.mode("overwrite").text(output)
     elif name == "flight_weather_enrich":

@@ -7,13 +7,13 @@ two), and the equi-join runs on (key, bucket).  A hot key is thus spread over
 its buckets, and the band condition only checks records that are close in
 time.  The same full outer join yields every pair once and every right
 record without a partner; a left record without a partner is found by a
-small aggregate over its bucket copies, keyed by record identity and so
-evenly spread.
+window over its bucket copies, keyed by record identity and so evenly
+spread.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostream.functions.text import format_pair
@@ -83,8 +83,8 @@ def _bucketed_full_join(left: DataFrame, right: DataFrame, within_seconds: float
     r = _side(right.where(F.col("key").isNotNull()), "right").withColumnRenamed("key", "right_key")
     # A left record is copied into every bucket its window touches (one or
     # two); a right record sits in the one bucket of its own time.
-    l = l.withColumn("_lb", F.explode(F.sequence(
-        F.floor((F.col("left_us") - w) / b), F.floor((F.col("left_us") + w) / b))))
+    l = l.withColumn("_low", F.floor((F.col("left_us") - w) / b)).withColumn(
+        "_lb", F.explode(F.sequence("_low", F.floor((F.col("left_us") + w) / b))))
     r = r.withColumn("_rb", F.floor(F.col("right_us") / b))
     cond = ((F.col("left_key") == F.col("right_key")) & (F.col("_lb") == F.col("_rb"))
             & F.col("right_us").between(F.col("left_us") - w, F.col("left_us") + w))
@@ -106,21 +106,18 @@ def window_outer_join(left: DataFrame, right: DataFrame, within_seconds: float =
 
     One full outer join on (key, bucket) with the band condition gives every
     pair exactly once (a right record lives in one bucket) and every right
-    record without a partner.  A left record is unmatched only if none of its
-    bucket copies found a partner, which a small aggregate over the left
-    copies' match flags decides.
+    record without a partner.  The copies of a left record then meet in a
+    window of their own: if none found a partner, the copy in the lowest
+    bucket stands for the record.
     """
     joined = _bucketed_full_join(left, right, within_seconds, bucket_seconds)
-    has_left, has_right = F.col("left_offset").isNotNull(), F.col("right_offset").isNotNull()
-    pairs = joined.where(has_left & has_right).select(
-        F.col("left_key").alias("key"), *LEFT_COLS, *RIGHT_COLS)
-    lone_right = joined.where(~has_left).select(F.col("right_key").alias("key"), *RIGHT_COLS)
-    left_status = (joined.where(has_left)
-                   .groupBy(F.col("left_key").alias("key"), *LEFT_COLS)
-                   .agg(F.max(has_right.cast("int")).alias("_matched")))
-    lone_left = left_status.where(F.col("_matched") == 0).drop("_matched")
-    rows = (pairs.unionByName(lone_left, allowMissingColumns=True)
-            .unionByName(lone_right, allowMissingColumns=True))
+    has_right = F.col("right_offset").isNotNull()
+    # Right records without a partner have no left position; their own keeps them apart.
+    alone = F.when(F.col("left_offset").isNull(), F.struct("right_partition", "right_offset"))
+    copies = Window.partitionBy("left_key", "left_partition", "left_offset", alone)
+    rows = (joined.withColumn("_met", F.max(has_right).over(copies))
+            .where(has_right | (~F.col("_met") & (F.col("_lb") == F.col("_low"))))
+            .select(F.coalesce("left_key", "right_key").alias("key"), *LEFT_COLS, *RIGHT_COLS))
     return rows.withColumn("value", format_pair(F.col("left_value"), F.col("right_value")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,7 +188,8 @@ def airport_boards_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return board_quarantine(read_table(spark, base, "airport_boards"))
 
 
-def itinerary_weather_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def itinerary_weather_quarantine(spark: SparkSession, base: str,
+                                 tables: Sequence[str] = ("itinerary_records", "weather_records")) -> DataFrame:
     """Itinerary and weather records the enrichment sets aside, with the reason.
 
     ``not an object`` for values that are not JSON objects (null, malformed,
@@ -198,6 +201,8 @@ def itinerary_weather_quarantine(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for table, decode, names in (("itinerary_records", typed_itineraries, list(ITINERARY_TYPES)),
                                  ("weather_records", typed_weather, list(WEATHER_TYPES))):
+        if table not in tables:
+            continue
         records = read_table(spark, base, table)
         not_object = records.where(decode_object(F.col("value"), names).isNull()).select(
             "topic", "partition", "offset", F.lit("not an object").alias("reason"))

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerostream.functions.text import split_ascii
+from aerostream.functions.text import split_ascii, split_unicode
 from aerostream.functions.time import parse_text_time
 from aerostream.operators.flights import DEFAULT_THRESHOLD, delay_minutes
 from aerostream.schemas import RECORD_FIELDS, record_schema
 from aerostream.session import new_work_dir
-from aerostream.sinks.writers import last_message_per_key, read_published
+from aerostream.sinks.writers import last_message_per_key, read_committed, read_published
 from aerostream.sources.files import ELEMENT_SCHEMA
-from aerostream.sources.records import read_record_stream, table_path
+from aerostream.sources.records import read_record_stream, read_table, stream_distinct_records, stream_path, table_path
 from aerostream.streaming import keyed as sk
 from aerostream.streaming.alerts import running_hour_alerts
 from aerostream.streaming.runs import run
@@ -27,7 +27,7 @@ from aerostream.streaming.runs import run
 
 def _records(spark: SparkSession, base: str, table: str, value_type: str = "string",
              max_files: int | None = None) -> DataFrame:
-    return read_record_stream(spark, table_path(base, table), value_type=value_type, max_files_per_trigger=max_files)
+    return read_record_stream(spark, stream_path(spark, table_path(base, table)), value_type=value_type, max_files_per_trigger=max_files)
 
 
 def source_resume(spark: SparkSession, base: str, topic: str = "lines") -> DataFrame:
@@ -45,7 +45,7 @@ def word_count_exactly_once(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "batch-words")
     run(sk.word_count_per_batch(_records(spark, base, "text_records"),
                                 f"{work}/out", f"{work}/checkpoint"))
-    out = read_published(spark, f"{work}/out", "word STRING, count STRING, batch_id BIGINT")
+    out = read_committed(spark, f"{work}/out", f"{work}/checkpoint", "word STRING, count STRING, batch_id BIGINT")
     return out.select("batch_id", "word", "count")
 
 
@@ -79,11 +79,11 @@ def sink_atomic_batch(spark: SparkSession, base: str) -> DataFrame:
     """Publish the message records as one unit, twice; readers see one copy."""
     work = new_work_dir(spark, "atomic")
     records = _records(spark, base, "message_records", "binary")
-    unit = records.select("partition", "offset", "key", "value")
+    unit = stream_distinct_records(records).select("partition", "offset", "key", "value")
     run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint", "messages"))
     # Publishing the same unit again, even from a new checkpoint, adds nothing.
     run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint-again", "messages"))
-    return read_published(spark, f"{work}/out", "partition INT, offset BIGINT, key STRING, value BINARY")
+    return read_published(spark, f"{work}/out", "partition INT, offset BIGINT, key STRING, value BINARY").drop("unit")
 
 
 def sink_foreach(spark: SparkSession, base: str) -> DataFrame:
@@ -106,15 +106,13 @@ def sink_foreach(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_join_late_data(spark: SparkSession, base: str, grace: str = "24 hours") -> DataFrame:
-    """Rows emitted by the incremental five-second outer join of left and right."""
+    """All rows of the five-second outer join of left and right, run incrementally to the end of the input."""
     work = new_work_dir(spark, "late-join")
-    records = _records(spark, base, "paired_records")
-    left = records.where(F.col("topic") == "left")
-    right = records.where(F.col("topic") == "right")
-    run(sk.windowed_outer_join(left, right, f"{work}/out", f"{work}/checkpoint", grace=grace))
-    schema = ("key STRING, left_partition INT, left_offset BIGINT, right_partition INT, "
-              "right_offset BIGINT, left_ts TIMESTAMP, right_ts TIMESTAMP, value STRING, batch_id BIGINT")
-    return read_published(spark, f"{work}/out", schema).drop("batch_id")
+    sides = [records.where(F.col("topic") == side) for records in (_records(spark, base, "paired_records"), read_table(spark, base, "paired_records"))
+             for side in ("left", "right")]
+    run(sk.windowed_outer_join(*sides[:2], f"{work}/out", f"{work}/checkpoint", grace=grace))
+    sk.settle_outer_join(*sides[2:], f"{work}/out")
+    return read_published(spark, f"{work}/out", sk.JOINED).drop("batch_id")
 
 
 _FILE_SCHEMA = T.StructType([
@@ -124,7 +122,7 @@ _FILE_SCHEMA = T.StructType([
 
 def _arrival_hours(spark: SparkSession, base: str, only_delayed: bool) -> DataFrame:
     files = (spark.readStream.schema(_FILE_SCHEMA)
-             .parquet(table_path(base, "schedule_files")))
+             .parquet(stream_path(spark, table_path(base, "schedule_files"))))
     flights = files.select(F.explode(F.from_json("content", ELEMENT_SCHEMA)).alias("f"))
     arrival = parse_text_time(F.col("f.arrivalGMT"))
     scheduled = parse_text_time(F.col("f.scheduledArrivalGMT"))
@@ -167,7 +165,7 @@ def flight_hourly_disruptions_stream(spark: SparkSession, base: str,
     from aerostream.streaming.runs import start_batches
     work = new_work_dir(spark, "hourly")
     files = (spark.readStream.schema(_FILE_SCHEMA)
-             .parquet(table_path(base, "schedule_files")))
+             .parquet(stream_path(spark, table_path(base, "schedule_files"))))
     flights = files.select(F.explode(F.from_json("content", ELEMENT_SCHEMA)).alias("f"))
     hours = (flights.where(F.col("f.status").isin(*statuses))
              .select(F.hour(parse_text_time(F.col("f.scheduledArrivalGMT"))).alias("hour"))
@@ -213,6 +211,15 @@ def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     return last_message_per_key(changelog, "word", ["count"])
 
 
+def word_count_unicode_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Running Unicode-split word counts as a changelog; the last message per word."""
+    work = new_work_dir(spark, "unicode-words")
+    run(sk.running_word_counts(_records(spark, base, "text_records"),
+                               f"{work}/out", f"{work}/checkpoint", split_unicode))
+    changelog = read_published(spark, f"{work}/out", "word STRING, count BIGINT, batch_id BIGINT")
+    return last_message_per_key(changelog, "word", ["count"])
+
+
 def word_count_filtered_stream(spark: SparkSession, base: str, needle: str = "FILTER") -> DataFrame:
     """Running upper-cased word counts of the lines holding ``needle``, as a changelog."""
     work = new_work_dir(spark, "filtered-words")
@@ -248,8 +255,7 @@ def join_latest_per_key_staged(spark: SparkSession, base: str, grace: str = "24
     The stream-stream join cannot feed an update-mode aggregate directly, so
     it appends its rows (pairs, and unmatched records once they can no longer
     match) to a staged table, and the newest pair per key is reduced from
-    that table.  Unmatched records newer than the watermark are not staged
-    yet, so the answer covers what the join has settled.
+    that table.
     """
     from aerostream.operators.joins import latest_pair_per_key
     staged = stream_join_late_data(spark, base, grace)

@@ -8,6 +8,7 @@ checkpointed stream exactly-once end to end.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,10 @@ def write_messages(df: DataFrame, path: str, mode: str = "append") -> None:
 def write_keyed(df: DataFrame, path: str, partition_col: str, mode: str = "append") -> None:
     """Write keyed messages into one folder per output partition.
 
-    Rows are first clustered by the output partition, so each task writes a
-    few large files instead of one file per partition value.
+    Meant for few output partitions: rows stay in the tasks they are in, and
+    each task adds one file to every folder, so all tasks share the writing.
     """
-    (df.repartition(partition_col).write.mode(mode)
-     .partitionBy(partition_col).parquet(path))
+    df.write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -50,17 +50,29 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def read_published(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read what a job published under ``path``; nothing published reads as empty.
+    """Read what a job published under ``path``; a job that has written nothing yet reads as empty.
 
     ``schema`` is a DDL string or a ``StructType``; it is declared, never inferred.
     """
-    from pyspark.errors import AnalysisException
     try:
         return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def read_committed(spark, path: str, checkpoint: str, schema) -> DataFrame:
+    """Read the batches under ``path`` whose input position the job at ``checkpoint`` has committed.
+
+    A batch that was written but not committed stays hidden until its replay is.
+    """
+    commits = read_published(spark, f"{checkpoint}/commits", "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
+                             "binaryFile")
+    last = commits.select(F.max(F.element_at(F.split("path", "/"), -1).try_cast("bigint"))).first()[0]
+    return read_published(spark, path, schema).where(F.col("batch_id") <= F.lit(last))
+
+
 def last_message_per_key(changelog: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The last published message per key of a changelog written by :func:`write_batch`."""
     last = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))
@@ -88,6 +100,16 @@ def kafka_records(df: DataFrame, key: Column | None, value: Column,
     return df.select(*cols)
 
 
+def write_kafka(records: DataFrame, bootstrap: str, topic: str, options: dict | None = None) -> None:
+    """Publish rows shaped by :func:`kafka_records` to a Kafka topic.
+
+    Streams call it for every micro-batch.  Needs the Kafka connector on the
+    classpath; ``options`` are passed to it.
+    """
+    settings = {"kafka.bootstrap.servers": bootstrap, "topic": topic} | (options or {})
+    records.write.format("kafka").options(**settings).save()
+
+
 def conform_by_position(df: DataFrame, ddl: str) -> DataFrame:
     """Match columns to a declared sink schema by position, as an INSERT does.
 

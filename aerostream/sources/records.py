@@ -77,6 +77,18 @@ def read_kafka(spark: SparkSession, bootstrap: str, topic: str, *, stream: bool
                       "topic", "partition", "offset", "timestamp")
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that file streams accept for a single file and for a folder of files alike.
+
+    The stream source takes a plain path for a folder, but a pattern for either.
+    A pattern that matches nothing would be an empty stream, so a missing path
+    is an error here.
+    """
+    spark.read.schema("any INT").parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/{{{name}}}"
+
+
 def read_record_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                        value_type: str = "string",
                        max_files_per_trigger: int | None = None,

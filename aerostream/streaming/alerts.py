@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from aerostream.operators.flights import DEFAULT_THRESHOLD, expand_alerts
 from aerostream.sinks.writers import write_batch
@@ -26,12 +25,10 @@ from aerostream.streaming.runs import start_batches
 
 
 def _previous_counters(batch: DataFrame, counters: str, batch_id: int) -> DataFrame | None:
+    """The counters after the batch before; an error if they are lost, since counting anew would repeat alerts."""
     if batch_id == 0:
         return None
-    try:
-        return batch.sparkSession.read.parquet(f"{counters}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        return None
+    return batch.sparkSession.read.parquet(f"{counters}/batch_id={batch_id - 1}").where("hour IS NOT NULL")
 
 
 def advance_counters(hours: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -54,10 +51,13 @@ def running_hour_alerts(hours: DataFrame, alerts: str, counters: str, checkpoint
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The counters are one row per hour; keep them for both writes.
+        batch = batch.where("hour IS NOT NULL")
         state = advance_counters(batch, _previous_counters(batch, counters, batch_id)).cache()
         try:
             write_batch(expand_alerts(state, threshold), batch_id, alerts)
-            write_batch(state.select("hour", F.col("after").alias("count")), batch_id, counters)
+            # A row without an hour marks the batch as written, also when no flight has come yet.
+            marker = batch.sparkSession.range(1).select(F.lit(None).cast(batch.schema["hour"].dataType), F.lit(0).cast("bigint"))
+            write_batch(state.select("hour", F.col("after").alias("count")).union(marker), batch_id, counters)
         finally:
             state.unpersist()
 

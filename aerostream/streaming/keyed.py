@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerostream.functions.text import format_pair, split_ascii, split_space
 from aerostream.operators.keyed import total_length_by_prefix, word_counts
 from aerostream.schemas import RECORD_FIELDS
-from aerostream.sinks.writers import write_batch
+from aerostream.sinks.writers import read_published, write_batch
 from aerostream.sources.records import stream_distinct_records
 from aerostream.streaming.runs import start_batches, trigger_args
 
@@ -177,10 +177,23 @@ def with_delivery_metrics(records: DataFrame, name: str = "delivery") -> DataFra
                            F.max("offset").alias("last_offset"))
 
 
-def to_console(records: DataFrame, rows: int = 20, trigger: str | None = None) -> StreamingQuery:
-    """Print every micro-batch to the console (for watching a topic by eye)."""
-    return (records.writeStream.format("console").option("numRows", rows)
-            .option("truncate", "false").trigger(**trigger_args(trigger)).start())
+def to_console(records: DataFrame, trigger: str | None = None, checkpoint: str | None = None) -> StreamingQuery:
+    """Print every record of every micro-batch (for watching a topic by eye), one partition at a time."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.toLocalIterator():
+            print(*row, sep="\t")
+
+    writer = records.writeStream.foreachBatch(show).trigger(**trigger_args(trigger))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
+#: What the time-bounded join publishes.
+JOINED = ("key STRING, left_partition INT, left_offset BIGINT, right_partition INT, right_offset BIGINT, "
+          "left_ts TIMESTAMP, right_ts TIMESTAMP, value STRING, batch_id BIGINT")
+SETTLED = -1  # batch id of the rows published once the input has ended
 
 
 def windowed_outer_join(left: DataFrame, right: DataFrame, output: str, checkpoint: str,
@@ -253,3 +266,25 @@ def windowed_outer_join(left: DataFrame, right: DataFrame, output: str, checkpoi
         write_batch(out, batch_id, output)
 
     return start_batches(joined, publish, checkpoint, mode="append", trigger=trigger)
+
+
+def settle_outer_join(left: DataFrame, right: DataFrame, output: str) -> None:
+    """Once input has ended, publish every record that :func:`windowed_outer_join` still holds back.
+
+    ``left`` and ``right`` are the whole topics as tables.  A record without a
+    published row can find no partner any more, so it is published as
+    unmatched.  The rows form a batch of their own; a repeated call replaces it.
+    """
+    published = read_published(left.sparkSession, output, JOINED).where(F.col("batch_id") != SETTLED)
+
+    def held_back(records: DataFrame, side: str) -> DataFrame:
+        position = [f"{side}_partition", f"{side}_offset"]
+        rows = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+            "key", F.col("partition").alias(position[0]), F.col("offset").alias(position[1]),
+            F.col("timestamp").alias(f"{side}_ts"), F.col("value").alias(f"{side}_value"))
+        return rows.join(published.select(*position), position, "left_anti")
+
+    rows = held_back(left, "left").unionByName(held_back(right, "right"), allowMissingColumns=True)
+    value = format_pair(F.col("left_value"), F.col("right_value")).alias("value")
+    write_batch(rows.select("key", "left_partition", "left_offset", "right_partition", "right_offset", "left_ts", "right_ts", value),
+                SETTLED, output)

@@ -60,6 +60,9 @@ STREAM_CASES = [
     (streams.flight_delay_report_stream, "flight_delay_report"),
     (streams.flight_weather_enrich_stream, "flight_weather_enrich"),
     (streams.word_count_stream, "word_count"),
+    (streams.stream_join_late_data, "late_data_join"),
+    (streams.join_latest_per_key_staged, "join_latest_per_key"),
+    (streams.word_count_unicode_stream, "word_count_unicode"),
     (streams.word_count_filtered_stream, "word_count_filtered"),
     (streams.sum_length_by_prefix_stream, "sum_length_by_prefix"),
     (streams.typed_flight_table_stream, "typed_flight_records"),

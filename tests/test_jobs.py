@@ -34,3 +34,17 @@ def test_routed_records_land_in_two_folders(spark, small, scratch):
     folders = sorted(d for d in os.listdir(out) if d.startswith("route="))
     assert set(folders) <= {"route=0", "route=1", "route=__HIVE_DEFAULT_PARTITION__"}
     assert {"route=0", "route=1"} <= set(folders)
+
+
+def test_alerts_are_published_as_text(spark, small, scratch):
+    out = os.path.join(scratch, "alerts")
+    run_job(spark, "running_alerts", small, out)
+    lines = [line.strip() for f in glob.glob(f"{out}/part-*") for line in open(f, encoding="utf-8")]
+    assert sorted(lines) == sorted(r.message for r in JOBS["running_alerts"](spark, small).collect())
+
+
+def test_typed_tables_set_undecodable_records_aside(spark, small, scratch):
+    for name in ("typed_flights", "typed_itineraries", "typed_weather"):
+        out = os.path.join(scratch, name)
+        run_job(spark, name, small, out)
+        assert "partition" in spark.read.parquet(os.path.join(out, "_quarantine")).columns

@@ -52,3 +52,8 @@ def test_delay_report_reads_only_value_and_position(spark, small):
     plan = _plan(flights.flight_delay_report(spark, small))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas == ["ReadSchema: struct<value:string,topic:string,partition:int,offset:bigint>"]
+
+
+def test_outer_join_of_two_topics_is_planned_once(spark, small):
+    plan = keyed.join_window_outer(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join FullOuter") == 1 and plan.count("Relation [") == 2

@@ -78,3 +78,37 @@ def test_strict_job_fails_on_an_undecodable_message(spark, medium, scratch):
                                 "timestamp timestamp").write.parquet(os.path.join(clean, "message_records.parquet"))
     got = sorted(tuple(r) for r in keyed.json_decode_strict_or_fail(spark, clean).collect())
     assert got == [(0, 1, "a", "1", "ok"), (0, 2, None, "2.0", "ok")]
+
+
+def test_routed_writes_use_all_tasks(spark, scratch):
+    out = os.path.join(scratch, "routed")
+    rows = spark.range(0, 100, 1, 8).selectExpr("id", "id % 2 AS route")
+    writers.write_keyed(rows, out, "route")
+    assert len([f for f in os.listdir(os.path.join(out, "route=0")) if f.startswith("part-")]) == 8
+    assert spark.read.parquet(out).count() == 100
+
+
+def test_kafka_writer_gets_rows_and_options(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, name: calls.append(name) or self)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **given: calls.append(given) or self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: calls.append(self._df.collect()))
+    rows = writers.kafka_records(spark.range(1), F.lit("k"), F.lit("v"), F.lit(3))
+    writers.write_kafka(rows, "host:9092", "alerts", {"kafka.acks": "all"})
+    assert calls[0] == "kafka"
+    assert calls[1] == {"kafka.bootstrap.servers": "host:9092", "topic": "alerts", "kafka.acks": "all"}
+    assert [tuple(r) for r in calls[2]] == [("k", "v", 3)]
+
+
+def test_readers_see_only_committed_batches(spark, scratch):
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    schema = "id BIGINT, batch_id BIGINT"
+    assert writers.read_committed(spark, out, checkpoint, schema).count() == 0
+    for batch in range(2):
+        writers.write_batch(spark.range(5), batch, out)
+    assert writers.read_committed(spark, out, checkpoint, schema).count() == 0
+    os.makedirs(os.path.join(checkpoint, "commits"))
+    with open(os.path.join(checkpoint, "commits", "0"), "w") as commit:
+        commit.write("v1")
+    assert {r.batch_id for r in writers.read_committed(spark, out, checkpoint, schema).collect()} == {0}

@@ -120,6 +120,19 @@ def test_alert_counters_carry_across_batches_and_restarts(spark, scratch):
     assert got == sorted((h, c) for h, n in totals.items() for c in range(6, n + 1))
 
 
+def test_lost_alert_counters_are_an_error(spark, scratch):
+    from aerostream.streaming.alerts import _previous_counters
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        _previous_counters(spark.range(1), os.path.join(scratch, "counters"), 3)
+
+
+def test_console_prints_every_record(spark, scratch, capsys):
+    src = _inputs(scratch)
+    _write_records(spark, src, "f0", 0, 50)
+    run(sk.to_console(_stream(spark, src, None).select("offset"), checkpoint=os.path.join(scratch, "ck")))
+    assert {int(line) for line in capsys.readouterr().out.split()} == set(range(50))
+
+
 def test_atomic_publish_keeps_every_unit_once(spark, scratch):
     first, second, out = (os.path.join(scratch, n) for n in ("first", "second", "out"))
     _write_records(spark, first, "f0", 0, 10)
