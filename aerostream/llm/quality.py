@@ -28,6 +28,8 @@ PASSAGE = 64  # words
 SMOOTHING = 2.0
 #: Weights are taken to this power, so that fewer doubtful documents are drawn.
 SHARPNESS = 3.0
+#: About so many target documents, at most, teach the target model; their ids are sent to every task.
+TARGETS = 1 << 17
 
 
 def _buckets(hashes: np.ndarray, form: int) -> np.ndarray:
@@ -84,18 +86,28 @@ def uniform(seed: int, *columns: str) -> Column:
     return (F.xxhash64(F.lit(seed), *columns).cast("double") / 2.0**64 + 0.5) * (1 - 2e-16) + 1e-16
 
 
-def resample(documents: DataFrame, share: float, seed: int = 23) -> DataFrame:
+def _teachers(targets: DataFrame, seed: int) -> DataFrame:
+    """All distinct ids of target documents, or a random choice of about ``TARGETS`` where there are more."""
+    ids = targets.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    return ids.where(uniform(seed + 1, "doc_id") <= TARGETS / max(TARGETS, ids.count()))
+
+
+def resample(documents: DataFrame, targets: DataFrame, share: float, seed: int = 23) -> DataFrame:
     """Sample ``share`` of the documents: ``doc_id, log_weight`` of each one kept.
 
-    ``documents`` has ``doc_id``, ``text`` and a boolean ``target`` (null: false).
-    Texts that are null, empty or without words have no weight and are never
-    kept.  Without target texts all weights are about equal and the sample is
-    uniform.  Ties go by ``doc_id``; rows that repeat are drawn together.
+    ``documents`` has ``doc_id`` and ``text``, ``targets`` the ``doc_id`` of target
+    documents.  The model of raw text counts all documents, that of target text up
+    to about ``TARGETS``, so texts are never shuffled.  Texts that are null, empty
+    or without words have no weight and are never kept.  Without target texts all
+    weights are about equal and the sample is uniform.  Ties go by ``doc_id``; rows
+    that repeat are drawn together.
     """
-    rows = documents.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(rows))
+    rows = documents.select("doc_id", "text")
+    taught = rows.join(F.broadcast(_teachers(targets, seed).withColumn("target", F.lit(True))), "doc_id", "left").withColumn(
+        "target", F.coalesce("target", F.lit(False)))
+    ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(taught))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    weighed = rows.select("doc_id", "text").mapInArrow(_weigh(ratios), f"doc_id {id_type}, log_weight double")
+    weighed = rows.mapInArrow(_weigh(ratios), f"doc_id {id_type}, log_weight double")
     key = F.col("log_weight") * SHARPNESS - F.log(-F.log(uniform(seed, "doc_id")))
     keyed = stored(weighed.withColumn("key", key))
     return top_share(keyed, "key", share).select("doc_id", "log_weight")
@@ -133,5 +145,4 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").groupBy("doc_id").agg(
         F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("target"))
     share = labels.agg(F.avg(F.col("target").cast("double"))).first()[0]
-    documents = table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    return resample(documents, share or 0.0)
+    return resample(table(spark, folder, "documents"), labels.where("target"), share or 0.0)

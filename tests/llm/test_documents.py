@@ -148,6 +148,6 @@ def test_sample_prefers_texts_like_the_target(spark):
     good = [(i, prose(i, 80, 50), True if i % 2 else None) for i in range(200)]
     bad = [(i, prose(i, 70, 50) + " junk## junk## rot" * 3, None) for i in range(200, 300)]
     table = spark.createDataFrame([*good, *bad, (300, None, None), (301, "", True)], "doc_id long, text string, target boolean")
-    kept = {r.doc_id for r in quality.resample(table, 200 / 302).collect()}
+    kept = {r.doc_id for r in quality.resample(table, table.where("target"), 200 / 302).collect()}
     assert abs(len(kept) - 200) <= 2 and len([i for i in kept if i >= 200]) < 10
-    assert quality.resample(table.where("false"), 0.5).count() == 0
+    assert quality.resample(table.where("false"), table.where("false"), 0.5).count() == 0
