@@ -14,9 +14,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder with one parquet table per input")
     parser.add_argument("--output", required=True, help="folder for the published result")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
+    parser.add_argument("--previous", default=None, help="current_flights: earlier output to merge new reports into")
+    parser.add_argument("--brokers", default=None, help="replayed_topics: Kafka bootstrap servers to publish to")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    run_job(spark, args.job, args.tables, args.output)
+    run_job(spark, args.job, args.tables, args.output, args.previous, args.brokers)
 
 
 if __name__ == "__main__":

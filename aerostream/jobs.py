@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostream.plans import flights, keyed, streams
-from aerostream.schemas import ENRICHED_FLIGHT_DDL
+from aerostream.plans import flights, keyed, punctuality, streams, topics
+from aerostream.schemas import ENRICHED_FLIGHT_DDL, WEATHER_WINDOW_DDL
 from aerostream.sinks import writers
 from aerostream.sources.boards import board_quarantine
 from aerostream.sources.records import read_table
@@ -79,10 +79,18 @@ JOBS = {
     "board_quarantine": flights.airport_boards_quarantine,
     "population_quarantine": keyed.population_quarantine,
     "itinerary_weather_quarantine": flights.itinerary_weather_quarantine,
+    "current_flights": punctuality.current_flights,
+    "airline_punctuality": punctuality.airline_punctuality,
+    "airport_delay_bursts": punctuality.airport_delay_bursts,
+    "weather_delay_windows": punctuality.weather_delay_windows,
+    "missed_connections": punctuality.missed_connections,
+    "replayed_topics": topics.replayed_topics,
+    "topic_lateness": topics.topic_lateness,
 }
 
 # Jobs whose rows go out as one JSON message each.
-MESSAGE_JOBS = {"flight_delay_report", "flight_schedule_normalize", "airport_board_delay_report"}
+MESSAGE_JOBS = {"flight_delay_report", "flight_schedule_normalize", "airport_board_delay_report",
+                "airport_delay_bursts"}
 
 
 def _quarantine(spark: SparkSession, tables: str, name: str) -> DataFrame | None:
@@ -96,14 +104,25 @@ def _quarantine(spark: SparkSession, tables: str, name: str) -> DataFrame | None
         return flights.itinerary_weather_quarantine(spark, tables)
     if name in ("typed_itineraries", "typed_weather"):
         return flights.itinerary_weather_quarantine(spark, tables, [f"{'itinerary' if name == 'typed_itineraries' else 'weather'}_records"])
+    if name == "current_flights":
+        return punctuality.unreadable_reports(spark, tables)
     if name == "decode_messages":
         return keyed.json_decode_strict(spark, tables).where(F.col("status") == "error")
     return None
 
 
-def publish(name: str, result: DataFrame, output: str) -> None:
-    """Write a job's result with the sink that fits the job."""
-    if name in MESSAGE_JOBS:
+def publish(name: str, result: DataFrame, output: str, brokers: str | None = None) -> None:
+    """Write a job's result with the sink that fits the job.
+
+    Replayed topics go to ``brokers`` where given, else to the output folder.
+    """
+    if name == "replayed_topics" and brokers:
+        writers.write_kafka(writers.replay_messages(result), brokers, None)
+    elif name == "replayed_topics":
+        writers.in_log_order(result).write.mode("overwrite").parquet(output)
+    elif name == "weather_delay_windows":
+        writers.conform_by_position(result, WEATHER_WINDOW_DDL).write.mode("overwrite").parquet(output)
+    elif name in MESSAGE_JOBS:
         writers.write_messages(writers.json_messages(result), output, mode="overwrite")
     elif name in ("running_alerts", "running_alerts_delayed"):
         writers.write_messages(result.select(F.col("message").alias("value")), output, mode="overwrite")
@@ -121,10 +140,19 @@ def publish(name: str, result: DataFrame, output: str) -> None:
         result.write.mode("overwrite").parquet(output)
 
 
-def run_job(spark: SparkSession, name: str, tables: str, output: str) -> None:
-    """Run job ``name`` over the tables folder and publish it under ``output``."""
-    result = JOBS[name](spark, tables)
-    publish(name, result, output)
+def run_job(spark: SparkSession, name: str, tables: str, output: str, previous: str | None = None,
+            brokers: str | None = None) -> None:
+    """Run job ``name`` over the tables folder and publish it under ``output``.
+
+    ``previous`` is the output of an earlier run of ``current_flights`` that
+    new reports are merged into; the merged table needs a folder of its own.
+    """
+    if previous and name != "current_flights":
+        raise ValueError(f"{name} does not merge into an earlier result")
+    if previous and previous.rstrip("/") == output.rstrip("/"):
+        raise ValueError("the merged table cannot replace the one it reads")
+    result = punctuality.merged_flights(spark, tables, previous) if previous else JOBS[name](spark, tables)
+    publish(name, result, output, brokers)
     bad = _quarantine(spark, tables, name)
     if bad is not None:
         bad.write.mode("overwrite").parquet(f"{output.rstrip('/')}/_quarantine")

@@ -7,6 +7,8 @@ prints the result as if it were UTC.  The delay prints modulo one day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,11 @@ def effective_arrival(state: Column, real: Column, estimated: Column, offset: Co
     return F.when(usable.isNull(), F.lit(NO_ARRIVAL).cast("bigint")).otherwise(usable + offset)
 
 
-def normalize_arrivals(arrivals: DataFrame) -> DataFrame:
+def normalize_arrivals(arrivals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw arrival leaves to epoch flights with the destination offset added."""
     o = F.col("tz_offset")
     return arrivals.select(
-        "board_id", "position",
+        "board_id", "position", *keep,
         F.col("flight_number").alias("flight"),
         F.col("aircraft_model").alias("aircraft"),
         F.col("airline_short").alias("airline"),

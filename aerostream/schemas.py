@@ -49,6 +49,7 @@ WEATHER_TYPES = {
 }
 
 # The fifteen columns of the weather-enriched flight sink, in sink order.
+WEATHER_WINDOW_DDL = "window_start TIMESTAMP_NTZ, mainWeather STRING, flights BIGINT, delayed BIGINT, mean_delay DOUBLE"
 ENRICHED_FLIGHT_DDL = (
     "flightNumber STRING, airline STRING, departureCity STRING, "
     "departureAirport STRING, arrivalCity STRING, arrivalAirport STRING, "

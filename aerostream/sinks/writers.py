@@ -100,16 +100,33 @@ def kafka_records(df: DataFrame, key: Column | None, value: Column,
     return df.select(*cols)
 
 
-def write_kafka(records: DataFrame, bootstrap: str, topic: str, options: dict | None = None) -> None:
+def write_kafka(records: DataFrame, bootstrap: str, topic: str | None, options: dict | None = None) -> None:
     """Publish rows shaped by :func:`kafka_records` to a Kafka topic.
 
-    Streams call it for every micro-batch.  Needs the Kafka connector on the
-    classpath; ``options`` are passed to it.
+    Without ``topic``, a ``topic`` column names it per row.  Streams call this
+    for every micro-batch.  Needs the Kafka connector on the classpath;
+    ``options`` are passed to it.
     """
-    settings = {"kafka.bootstrap.servers": bootstrap, "topic": topic} | (options or {})
+    settings = {"kafka.bootstrap.servers": bootstrap} | ({"topic": topic} if topic else {}) | (options or {})
     records.write.format("kafka").options(**settings).save()
 
 
+def in_log_order(replay: DataFrame) -> DataFrame:
+    """Replayed records with each topic partition in one task, by target offset, as a log is written."""
+    return replay.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "target_offset")
+
+
+def replay_messages(replay: DataFrame) -> DataFrame:
+    """Shape replayed records for the Kafka sink, in log order.
+
+    Headers carry where a record comes from, so that readers recognise
+    repeats, and its old time in microseconds, which the sink cannot set.
+    """
+    header = {"source": F.col("source"), "source_offset": F.col("source_offset"), "timestamp": F.unix_micros("timestamp")}
+    headers = F.array(*[F.struct(F.lit(k).alias("key"), v.cast("string").cast("binary").alias("value")) for k, v in header.items()])
+    return in_log_order(replay).select("topic", "partition", "key", "value", headers.alias("headers"))
+
+
 def conform_by_position(df: DataFrame, ddl: str) -> DataFrame:
     """Match columns to a declared sink schema by position, as an INSERT does.
 

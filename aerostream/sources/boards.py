@@ -8,6 +8,8 @@ else is materialised.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,8 +63,8 @@ def board_quarantine(boards: DataFrame) -> DataFrame:
     return doc.where(bad).select("board_id").dropDuplicates(["board_id"])
 
 
-def arrivals(boards: DataFrame) -> DataFrame:
-    """One row per arrival element with its raw leaf values.
+def arrivals(boards: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per arrival element with its raw leaf values and the board columns ``keep``.
 
     Repeated loads of a board are whole copies, so duplicates are dropped
     after the document has been reduced to the eleven leaves: the shuffle
@@ -71,9 +73,9 @@ def arrivals(boards: DataFrame) -> DataFrame:
     """
     parsed = F.from_json("payload", BOARD_SCHEMA, {"mode": "PERMISSIVE"})
     # Parse once: invalid documents are dropped inside a one-element array.
-    docs = boards.select("board_id", F.inline(F.filter(
+    docs = boards.select("board_id", *keep, F.inline(F.filter(
         F.array(parsed), lambda d: d.isNotNull() & d["_corrupt_record"].isNull())))
-    exploded = docs.select("board_id", F.posexplode("airport.pluginData.schedule.arrivals.data"))
+    exploded = docs.select("board_id", *keep, F.posexplode("airport.pluginData.schedule.arrivals.data"))
     flight = F.col("col.flight")
     cols = []
     for name, path in ARRIVAL_LEAVES.items():
@@ -83,5 +85,5 @@ def arrivals(boards: DataFrame) -> DataFrame:
         if name in WHOLE_NUMBERS:
             c = c.try_cast("decimal(38, 6)").try_cast("bigint")
         cols.append(c.alias(name))
-    rows = exploded.select("board_id", F.col("pos").cast("int").alias("position"), *cols)
+    rows = exploded.select("board_id", F.col("pos").cast("int").alias("position"), *keep, *cols)
     return rows.distinct()

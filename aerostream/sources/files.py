@@ -7,6 +7,8 @@ are exploded with their 0-based positions.  The element schema is declared.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,14 +28,14 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.json
                         F.col("content").cast("string").alias("content"))
 
 
-def raw_schedule_flights(files: DataFrame, id_col: str = "file_id") -> DataFrame:
+def raw_schedule_flights(files: DataFrame, id_col: str = "file_id", keep: Sequence[str] = ()) -> DataFrame:
     """One row per array element with every field as the text it holds.
 
     ``position`` is the element's 0-based index; empty or unreadable arrays
     give no rows.
     """
-    exploded = files.select(id_col, F.posexplode(F.from_json("content", ELEMENT_SCHEMA)))
-    return exploded.select(id_col, F.col("pos").cast("int").alias("position"),
+    exploded = files.select(id_col, *keep, F.posexplode(F.from_json("content", ELEMENT_SCHEMA)))
+    return exploded.select(id_col, F.col("pos").cast("int").alias("position"), *keep,
                            *[F.col(f"col.{n}").alias(n) for n in SCHEDULE_FLIGHT_FIELDS])
 
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from aerostream.plans import flights, keyed, streams
+from aerostream.plans import flights, keyed, punctuality, streams, topics
 from aerostream.plans.expected_sql import load
 
 from sql_compare import compare, duckdb_over
@@ -46,6 +46,13 @@ CASES = [
     (flights.flight_records_quarantine, "flight_records_quarantine"),
     (flights.airport_boards_quarantine, "airport_boards_quarantine"),
     (flights.itinerary_weather_quarantine, "itinerary_weather_quarantine"),
+    (punctuality.current_flights, "current_flights"),
+    (punctuality.airline_punctuality, "airline_punctuality"),
+    (punctuality.airport_delay_bursts, "airport_delay_bursts"),
+    (punctuality.weather_delay_windows, "weather_delay_windows"),
+    (punctuality.missed_connections, "missed_connections"),
+    (topics.replayed_topics, "replayed_topics"),
+    (topics.topic_lateness, "topic_lateness"),
 ]
 
 STREAM_CASES = [

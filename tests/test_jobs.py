@@ -4,7 +4,11 @@ import glob
 import json
 import os
 
+import pyarrow.parquet as pq
+import pytest
+
 from aerostream.jobs import JOBS, run_job
+from aerostream.sinks.writers import replay_messages
 
 
 def test_every_job_has_a_runner():
@@ -48,3 +52,36 @@ def test_typed_tables_set_undecodable_records_aside(spark, small, scratch):
         out = os.path.join(scratch, name)
         run_job(spark, name, small, out)
         assert "partition" in spark.read.parquet(os.path.join(out, "_quarantine")).columns
+
+
+def test_merging_the_same_reports_again_changes_nothing(spark, small, scratch):
+    first, second = os.path.join(scratch, "flights"), os.path.join(scratch, "merged")
+    run_job(spark, "current_flights", small, first)
+    run_job(spark, "current_flights", small, second, previous=first)
+    rows = [sorted(map(repr, spark.read.parquet(f).collect())) for f in (first, second)]
+    assert rows[0] and rows[0] == rows[1]
+    with pytest.raises(ValueError):
+        run_job(spark, "current_flights", small, first, previous=first)
+
+
+def test_replayed_topics_lie_in_log_order(spark, small, scratch):
+    out = os.path.join(scratch, "replay")
+    run_job(spark, "replayed_topics", small, out)
+    seen = set()
+    for path in glob.glob(f"{out}/part-*"):
+        rows = pq.read_table(path, columns=["topic", "partition", "target_offset"]).to_pylist()
+        logs = {}
+        for r in rows:
+            logs.setdefault((r["topic"], r["partition"]), []).append(r["target_offset"])
+        assert all(offsets == list(range(len(offsets))) for offsets in logs.values())
+        assert not seen & logs.keys()
+        seen |= logs.keys()
+    assert len(seen) > 20
+
+
+def test_replay_messages_name_their_origin(spark):
+    replay = spark.sql("SELECT 'text_records' source, 'lines' topic, 3 partition, 17L source_offset, 0L target_offset, "
+                       "CAST(NULL AS BINARY) key, X'00' value, TIMESTAMP_MICROS(5) timestamp")
+    (row,) = replay_messages(replay).collect()
+    assert (row.topic, row.partition, row.key, bytes(row.value)) == ("lines", 3, None, b"\0")
+    assert {h.key: bytes(h.value) for h in row.headers} == {"source": b"text_records", "source_offset": b"17", "timestamp": b"5"}
