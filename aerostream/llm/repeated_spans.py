@@ -1,10 +1,11 @@
 """Remove passages that repeat across documents: runs of consecutive sentences.
 
-From every sentence on, the shortest run of at least ``SENTENCES`` sentences
-and ``WORDS`` words is hashed; a sentence counts once more for every
-``LONG_SENTENCE`` words.  Runs with equal words anywhere in the corpus are
-copies.  The first one (by document id, then place) stays, and all sentences
-that any later one covers go.
+A run has at least ``SENTENCES`` sentences and ``WORDS`` words; a sentence
+counts once more for every ``LONG_SENTENCE`` words.  For every sentence, the
+shortest run that starts with it and the shortest one that ends with it are
+hashed, so these cover each sentence of any longer run.  Runs with equal words
+anywhere in the corpus are copies.  The first one (by document id, then place)
+stays, and all sentences that any later one covers go.
 """
 
 from __future__ import annotations
@@ -51,7 +52,11 @@ def _spans(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     row = np.searchsorted(part.limits, limits[:-1], "right") - 1
     text_start = np.searchsorted(limits, part.limits)
     fits = end <= text_start[row + 1]
-    start, end, row = start[fits], end[fits], row[fits]
+
+    last_end = start + 1
+    last_start = np.minimum(np.searchsorted(weight, weight[1:] - SENTENCES, "right"), np.searchsorted(limits, limits[1:] - WORDS, "right")) - 1
+    new = (last_start >= text_start[row]) & (end[last_start] != last_end)  # the others are there by their first sentence
+    start, end, row = (np.concatenate(both) for both in ((start[fits], last_start[new]), (end[fits], last_end[new]), (row[fits], row[new])))
     return row, start - text_start[row], end - start, run_hashes(part.hashes, limits[start], limits[end])
 
 
@@ -110,8 +115,8 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     """All documents with their columns, repeated passages cut out, and ``n_sentences`` and ``n_removed``.
 
     Texts without repeated passages stay as they are, null and empty ones
-    included.  An exact copy of an earlier document loses every sentence that a
-    run covers.  Rows equal in ``doc_id`` and text count as one document.
+    included.  An exact copy of an earlier document loses all its sentences if
+    together they are long enough for a run.  Rows equal in ``doc_id`` and text count as one document.
     """
     covered = repeated_spans(documents).groupBy("doc_id", "text_hash").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))).alias("covered")

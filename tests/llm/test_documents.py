@@ -144,6 +144,19 @@ def test_repeated_passages_stay_only_in_the_first_document(spark, rows):
         assert inside not in found[i].text and found[i].text.startswith(prose(2000 + i, 18)) and found[i].n_removed >= 9
 
 
+def test_repeated_passages_go_with_their_last_sentence(spark):
+    def sentence(seed, size):
+        return prose(seed, size).replace(".", "") + ". "
+
+    # Made-up passages: a sentence long enough for a run alone, then ones that are not.
+    for sizes in ((30, 24), (30, 3), (8, 2, 3), (30, 5, 4, 40, 1)):
+        passage = "".join(sentence(100 + i, n) for i, n in enumerate(sizes))
+        texts = [sentence(200 + i, 9) + passage + sentence(300 + i, 9) for i in range(2)] + [passage]
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(table).collect()}
+        assert found == {0: texts[0], 1: sentence(201, 9) + sentence(301, 9), 2: ""}
+
+
 def test_sample_prefers_texts_like_the_target(spark):
     good = [(i, prose(i, 80, 50), True if i % 2 else None) for i in range(200)]
     bad = [(i, prose(i, 70, 50) + " junk## junk## rot" * 3, None) for i in range(200, 300)]
