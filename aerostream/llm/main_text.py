@@ -1,14 +1,14 @@
 """Extract the article of web pages by learning the template of each host.
 
 A page is read as a tree of blocks.  Neighbouring blocks of one kind (the
-paragraphs of an article, the entries of a menu) count as one repeated node, so
-pages of one template have small and nearly equal trees.  Per host, the most
-frequent tree is the reference, and simple tree matching aligns all others to
-it.  Over all pages of the host, an aligned node whose text never changes is
-template, and so is one that consists of links; nodes with varying text are
-slots for content.  Elements that HTML or common class names mark as menus,
-adverts, forms, comments and the like are template on every page, and a page
-that marks its article has its content there.
+paragraphs of an article, the entries of a menu) count as one repeated node.  Per host, a page with the most frequent tree is the reference, and
+simple tree matching aligns every page to it.  Over all different pages of the
+host, a text that most of them have at the same node is template, and so is a
+node that consists of links; nodes with varying text are slots for content.
+Where ``<article>`` or ``<main>`` hold most of the text on the pages that have a
+node, this node is no content if it lies outside.  Elements that HTML or common
+class names mark as menus, adverts, forms, comments and the like are template on
+every page.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from aerostream.llm.tables import stored, table
 
 #: Fewest different pages of a host from which a node's constancy says anything.
 EVIDENCE = 8
+#: Elements further down belong to the node at this depth.
+DEPTH = 100
 #: Size of the learnt templates, in bytes, up to which every executor gets a copy.
 SMALL = 32 << 20
 
@@ -53,14 +55,21 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
 
 class Block(NamedTuple):
     path: tuple[str, ...]
+    elements: tuple[int, ...]  # tells the elements of the path from others with the same tag
     text: str
     linked: int  # characters inside links
 
+    @property
+    def marked(self) -> bool:
+        """Whether the page says that this is part of its article."""
+        return "article" in self.path or "main" in self.path
+
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without the elements that are never part of an article."""
     found: list[Block] = []
     open_: list[str] = []  # block elements
+    elements: list[int] = []  # where each of them starts
     text: list[str] = []
     links = linked = at = 0
     outside: tuple[str, int] | None = None  # a left-out element and how many of its kind are open
@@ -69,7 +78,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         words = " ".join("".join(text).split())
         if words:
-            found.append(Block(tuple(open_), words, linked))
+            found.append(Block(tuple(open_), tuple(elements), words, min(linked, len(words))))
         text.clear()
         linked = 0
 
@@ -107,6 +116,7 @@ def blocks(page: str) -> list[Block]:
                 close()
                 while open_.pop() != tag:
                     pass
+                del elements[len(open_):]
                 links = 0
         else:
             close()
@@ -118,33 +128,43 @@ def blocks(page: str) -> list[Block]:
             elif tag not in VOID:
                 if tag in SELF_ENDING and open_ and open_[-1] == tag:
                     open_.pop()
+                    elements.pop()
                 open_.append(tag)
+                elements.append(at)
     say(page[at:])
     close()
     return found
 
 
 class Node(NamedTuple):
-    """A block of a page's tree; equal neighbours are one node."""
+    """A node of a page's tree, with the numbers of the blocks that are its own text."""
     tag: str
     children: list[Node]
     blocks: list[int]
+    elements: list[int]
+    mark: str = ""  # tells its own text from others
 
 
 def tree(found: list[Block]) -> Node:
-    root = Node("", [], [])
+    root = Node("", [], [], [])
     for i, block in enumerate(found):
         node = root
-        for tag in block.path:
-            if not node.children or node.children[-1].tag != tag:
-                node.children.append(Node(tag, [], []))
-            node = node.children[-1]
+        for tag, element in zip(block.path[:DEPTH], block.elements, strict=False):
+            tag = re.sub(r"[()|]", "", tag)
+            last = node.children[-1] if node.children else None
+            if last is None or last.tag != tag :
+                last = Node(tag, [], [], [])
+                node.children.append(last)
+            last.elements.append(element)
+            node = last
         node.blocks.append(i)
     return root
 
 
-def outline(node: Node) -> str:
-    return f"{node.tag}({''.join(map(outline, node.children))})"
+def outline(node: Node, found: list[Block] | None = None) -> str:
+    """The tree as text; with the page's blocks, each node also has the mark of its own text."""
+    mark = f"|{_mark([found[k] for k in node.blocks]):x}" if found and node.blocks else ""
+    return f"{node.tag}{mark}({''.join(outline(c, found) for c in node.children)})"
 
 
 def preorder(node: Node) -> Iterator[Node]:
@@ -154,10 +174,11 @@ def preorder(node: Node) -> Iterator[Node]:
 
 
 def parse_outline(text: str) -> Node:
-    stack = [Node("", [], [])]
-    for tag, sign in re.findall(r"([^()]*)([()])", text):
+    stack = [Node("", [], [], [])]
+    for label, sign in re.findall(r"([^()]*)([()])", text):
         if sign == "(":
-            node = Node(tag, [], [])
+            tag, _, mark = label.partition("|")
+            node = Node(tag, [], [], [], mark)
             stack[-1].children.append(node)
             stack.append(node)
         else:
@@ -166,107 +187,146 @@ def parse_outline(text: str) -> Node:
 
 
 def align(a: Node, b: Node) -> dict[int, int]:
-    """Simple tree matching: pairs of preorder positions of the largest top-down match that keeps the order of siblings."""
+    """Simple tree matching: pairs of preorder positions of the largest top-down match that keeps the order of siblings.
+
+    A pair with equal text counts twice.
+    """
     numbers = {id(n): i for side in (a, b) for i, n in enumerate(preorder(side))}
 
-    def match(x: Node, y: Node) -> tuple[int, list[tuple[int, int]]]:
-        if x.tag != y.tag:
-            return 0, []
-        best = [[(0, [])] * (len(y.children) + 1) for _ in range(len(x.children) + 1)]
-        for i, p in enumerate(x.children, 1):
+    def match(x: Node, y: Node) -> tuple[int, tuple]:
+        """Size of the match, and its pairs as a chain of parts."""
+        before = [(0, ())] * (len(y.children) + 1)
+        for p in x.children if y.children else ():
+            row = [(0, ())]
             for j, q in enumerate(y.children, 1):
-                n, pairs = match(p, q)
-                before = best[i - 1][j - 1]
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], (before[0] + n, before[1] + pairs), key=lambda m: m[0])
-        n, pairs = best[-1][-1]
-        return n + 1, [(numbers[id(x)], numbers[id(y)]), *pairs]
-
-    return dict(match(a, b)[1])
+                best = before[j] if before[j][0] >= row[-1][0] else row[-1]
+                if p.tag == q.tag:
+                    n, pairs = match(p, q)
+                    if before[j - 1][0] + n > best[0]:
+                        best = before[j - 1][0] + n, (before[j - 1][1], pairs)
+                row.append(best)
+            before = row
+        n, pairs = before[-1]
+        return n + 1 + (x.mark != "" and x.mark == y.mark), (pairs, (numbers[id(x)], numbers[id(y)]))
+
+    found, parts = {}, [match(a, b)[1]] if a.tag == b.tag else []
+    while parts:
+        part = parts.pop()
+        if part and isinstance(part[0], int):
+            found[part[0]] = part[1]
+        else:
+            parts += part
+    return found
 
 
 HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
-#: Sums over pages for every node: texts and whole pages are told apart by the least and greatest hash.
-SLOTS = pa.schema([("host", pa.string()), ("shape", pa.string()), ("node", pa.int32()), *[(c, pa.int64()) for c in (
-    "pages", "low", "high", "page_low", "page_high", "linked", "chars")]])
+#: Each page's tree, and for each of its nodes the characters of text, those in links, and whether it is marked as article.
+TREES = pa.schema([("host", pa.string()), ("shape", pa.int64()), ("page", pa.string()), ("chars", pa.list_(pa.int64())),
+                   ("linked", pa.list_(pa.int64())), ("marked", pa.list_(pa.bool_()))])
+#: Sums over pages for every node of the reference.  ``same`` counts the pages with the reference's text there; ``inside``
+#: and ``outside`` are the characters in and around the marked articles of the pages that have text there.
+SUMS = ["pages", "same", "chars", "linked", "inside", "outside"]
 
 
 def _mark(found: list[Block]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(b.text for b in found)) >> 1
 
 
-def content(found: list[Block]) -> tuple[bool, list[Block]]:
-    """Whether the page marks its article, and the blocks there or else all."""
-    inside = [b for b in found if "article" in b.path or "main" in b.path]
-    return (True, inside) if inside else (False, found)
-
-
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of each batch over the pages that do not mark their article."""
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums: dict[tuple, tuple] = {}
+        rows = []
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            marked, found = content(blocks(page or ""))
-            if marked or not found:
-                continue
-            root = tree(found)
-            shape, whole = outline(root), _mark(found)
-            for i, node in enumerate(preorder(root)):
-                said = [found[k] for k in node.blocks]
-                mark = _mark(said)
-                linked, chars = sum(b.linked for b in said), sum(len(b.text) for b in said)
-                old = sums.get((host, shape, i), (0, mark, mark, whole, whole, 0, 0))
-                sums[host, shape, i] = (old[0] + 1, min(old[1], mark), max(old[2], mark), min(old[3], whole), max(old[4], whole),
-                                        old[5] + linked, old[6] + chars)
-        yield pa.RecordBatch.from_pylist([dict(zip(SLOTS.names, (*k, *v), strict=True)) for k, v in sums.items()], schema=SLOTS)
-
-
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [{"host": r["host"], "shape": r["shape"], "node": i, "slot": j} for r in batch.to_pylist()
-                for i, j in align(parse_outline(r["shape"]), parse_outline(r["reference"])).items()]
-        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-            ("host", pa.string()), ("shape", pa.string()), ("node", pa.int32()), ("slot", pa.int32())]))
+            if found := blocks(page or ""):
+                root = tree(found)
+                said = [[found[k] for k in node.blocks] for node in preorder(root)]
+                rows.append((host, xxhash.xxh3_64_intdigest(outline(root)) >> 1, outline(root, found), [sum(len(b.text) for b in own) for own in said],
+                             [sum(b.linked for b in own) for own in said], [any(b.marked for b in own) for own in said]))
+        yield pa.RecordBatch.from_pylist([dict(zip(TREES.names, r, strict=True)) for r in rows], schema=TREES)
 
 
-def _sums() -> list:
-    return [F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("page_low").alias("page_low"),
-            F.max("page_high").alias("page_high"), F.sum("linked").alias("linked"), F.sum("chars").alias("chars")]
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of each batch."""
+    parse = lru_cache(maxsize=64)(parse_outline)
+    for batch in batches:
+        sums: dict[tuple, list] = {}
+        for r in batch.to_pylist():
+            page, reference = parse_outline(r["page"]), parse(r["reference"])
+            marks, wanted = [n.mark for n in preorder(page)], [n.mark for n in preorder(reference)]
+            plain = [c - n for c, n in zip(r["chars"], r["linked"], strict=True)]
+            inside = sum(n for n, m in zip(plain, r["marked"], strict=True) if m)
+            outside = sum(plain) - inside if inside else 0
+            for node, slot in align(page, reference).items():
+                if r["chars"][node]:
+                    new = 1, marks[node] == wanted[slot], r["chars"][node], r["linked"][node], inside, outside
+                    sums[r["host"], slot] = [a + b for a, b in zip(sums.get((r["host"], slot), [0] * len(new)), new, strict=True)]
+        columns = zip(*[(*k, *v) for k, v in sums.items()], strict=True) if sums else [[]] * (2 + len(SUMS))
+        kinds = pa.string(), pa.int32(), *[pa.int64()] * len(SUMS)
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "slot", *SUMS])
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """The templates, sent to every executor if they are small."""
+    size = df.agg(F.sum(F.length("reference"))).first()[0] or 0
+    return F.broadcast(df) if size <= SMALL else df
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the template's nodes for every shape of page: ``host, shapes`` with ``shape`` and ``nodes``."""
-    kinds = ", ".join(f"{f.name} {'string' if f.type == pa.string() else 'int' if f.type == pa.int32() else 'long'}" for f in SLOTS)
-    slots = stored(pages.select("host", "html").where("host IS NOT NULL").mapInArrow(_slots, kinds)
-                   .groupBy("host", "shape", "node").agg(*_sums()))
-    shapes = slots.where("node = 0").select("host", "shape", "pages")
-    references = shapes.groupBy("host").agg(F.max_by("shape", F.struct("pages", "shape")).alias("reference"))
-    matched = stored(shapes.drop("pages").join(references, "host").mapInArrow(_aligned, "host string, shape string, node int, slot int"))
-    learnt = matched.join(slots, ["host", "shape", "node"]).groupBy("host", "slot").agg(*_sums())
-    constant = (F.col("low") == F.col("high")) & (F.col("page_low") < F.col("page_high")) & (F.col("pages") >= EVIDENCE)
-    template = learnt.where((F.col("chars") > 0) & (constant | (F.col("linked") * 2 > F.col("chars")))).select("host", "slot")
-    by_shape = matched.join(template, ["host", "slot"]).groupBy("host", "shape").agg(F.collect_list("node").alias("nodes"))
-    return by_shape.groupBy("host").agg(F.collect_list(F.struct("shape", "nodes")).alias("shapes"))
+    """Per host, its reference page and what is no content there: ``host, reference, constant, links, beside``.
+
+    The last three list nodes: those whose text is template, those that consist
+    of links, and those that are no content on pages that mark their article.
+    """
+    trees = stored(pages.select("host", "html").where("host <> ''").mapInArrow(
+        _trees, "host string, shape long, page string, chars array<long>, linked array<long>, marked array<boolean>").distinct())
+    shapes = trees.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"), F.min("page").alias("page"))
+    references = stored(shapes.groupBy("host").agg(F.max_by("page", F.struct("n", "shape")).alias("reference")))
+    learnt = (trees.join(_small(references), "host").mapInArrow(_slots, "host string, slot int, " + ", ".join(f"{c} long" for c in SUMS))
+              .groupBy("host", "slot").agg(*[F.sum(c).alias(c) for c in SUMS]))
+    constant = (F.col("same") >= EVIDENCE) & (F.col("same") * 2 > F.col("pages"))
+    kinds = {"constant": constant, "links": F.col("linked") * 2 > F.col("chars"), "beside": F.col("inside") >= F.col("outside")}
+    nodes = learnt.groupBy("host").agg(*[F.collect_list(F.when(is_so, F.col("slot"))).alias(kind) for kind, is_so in kinds.items()])
+    return references.join(nodes, "host")
+
+
+def content(found: list[Block], template: dict | None) -> list[Block]:
+    """The blocks of the page's article; without a template, the page's own marks decide."""
+    root = tree(found)
+    nodes = list(preorder(root))
+    slots: dict[int, int] = {}
+    if template:
+        page = parse_outline(outline(root, found))
+        slots = align(page, template["tree"])
+        marks = [n.mark for n in preorder(page)]
+        gone = {i for i, j in slots.items() if j in template["links"] or j in template["constant"] and marks[i] == template["marks"][j]}
+        left_out = {k for i in gone for k in nodes[i].blocks}
+    else:
+        left_out = set()
+    inside = sum(len(b.text) - b.linked for k, b in enumerate(found) if b.marked and k not in left_out)
+    outside = sum(len(b.text) - b.linked for k, b in enumerate(found) if not b.marked and k not in left_out)
+    if inside:
+        for i, node in enumerate(nodes):
+            if slots[i] in template["beside"] if i in slots else inside >= outside:
+                left_out.update(k for k in node.blocks if not found[k].marked)
+    return [b for k, b in enumerate(found) if k not in left_out]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @lru_cache(maxsize=64)
-    def nodes(host: str, batch_row: int) -> dict[str, list[int]]:
-        return {s["shape"]: s["nodes"] for s in shapes[batch_row].as_py() or ()}
+    def parsed(reference: str) -> tuple[Node, list[str]]:
+        root = parse_outline(reference)
+        return root, [n.mark for n in preorder(root)]
 
     for batch in batches:
-        shapes, texts, seen = batch["shapes"], [], {}
-        nodes.cache_clear()
-        for i, (host, page) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)):
-            marked, found = content(blocks(page or ""))
-            if not marked and found and shapes[i].is_valid:
-                root = tree(found)
-                gone = set(nodes(host, seen.setdefault(host, i)).get(outline(root), ()))
-                left_out = {k for n, node in enumerate(preorder(root)) if n in gone for k in node.blocks}
-                found = [b for k, b in enumerate(found) if k not in left_out]
-            texts.append(" ".join(b.text for b in found))
-        yield batch.drop_columns(["html", "host", "shapes"]).append_column("text", pa.array(texts, pa.string()))
+        texts = []
+        for page, known in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True):
+            if known and known["reference"]:
+                known["tree"], known["marks"] = parsed(known["reference"])
+            else:
+                known = None
+            texts.append(" ".join(b.text for b in content(blocks(page or ""), known)))
+        yield batch.drop_columns(["html", "template"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -277,14 +337,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     Null and empty pages have an empty text.  Pages without a host in their
     address are read by their own marks alone.  Repeated rows all stay.
     """
-    rows = pages.drop("text", "host", "shapes").withColumn("host", F.lower(F.regexp_extract("url", HOST, 1)))
-    templates = stored(host_templates(rows))
-    size = templates.agg(F.sum(F.length(F.to_json("shapes")))).first()[0] or 0
-    known = templates.withColumnRenamed("host", "_host")
-    if size <= SMALL:
-        known = F.broadcast(known)
-    joined = rows.join(known, F.col("host") == F.col("_host"), "left").drop("_host")
-    schema = pages.drop("text", "host", "shapes", "html").schema.add("text", "string")
+    rows = pages.drop("text", "host", "template").withColumn("host", F.lower(F.regexp_extract("url", HOST, 1)))
+    known = _small(stored(host_templates(rows))).select(
+        F.col("host").alias("_host"), F.struct("reference", "constant", "links", "beside").alias("template"))
+    joined = rows.join(known, F.col("host") == F.col("_host"), "left").drop("host", "_host")
+    schema = pages.drop("text", "host", "template", "html").schema.add("text", "string")
     return joined.mapInArrow(_extract, schema)
 
 

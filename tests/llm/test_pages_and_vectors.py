@@ -22,6 +22,19 @@ def test_template_of_a_host_is_learnt_from_its_pages(spark):
     assert {r.text for r in found.collect()} == {f"Title {i} Text {i} same" for i in range(12)}
 
 
+def articles(spark, pages):
+    """The texts of made-up pages of one host, in order."""
+    rows = [(i, f"https://y.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_marked_articles_are_held_against_the_template(spark):
+    page = "<body><article><div>Read us daily</div><h1>Title {0}</h1><p>Text {0}</p></article><div>Sold {0}</div>"
+    assert articles(spark, [page.format(i) for i in range(12)]) == [f"Title {i} Text {i}" for i in range(12)]
+    page = "<body><article><p>Card {0}</p></article><div><p>The long text of page {0}</p></div>"
+    assert all(f"The long text of page {i}" in text for i, text in enumerate(articles(spark, [page.format(i) for i in range(12)])))
+
+
 def test_tree_matching_keeps_the_order_of_siblings():
     a, b = main_text.parse_outline("r(a()b(c())d())"), main_text.parse_outline("r(x()b(c())a()d())")
     assert main_text.align(a, b) == {0: 0, 2: 2, 3: 3, 4: 5}
