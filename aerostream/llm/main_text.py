@@ -1,7 +1,8 @@
 """Extract the article of web pages by learning the template of each host.
 
-A page is read as a tree of blocks.  Neighbouring blocks of one kind (the
-paragraphs of an article, the entries of a menu) count as one repeated node.  Per host, a page with the most frequent tree is the reference, and
+A page is read as a tree of blocks.  Neighbouring paragraphs or list entries
+are one flow of text and count as one node; all other elements are nodes of
+their own.  Per host, a page with the most frequent tree is the reference, and
 simple tree matching aligns every page to it.  Over all different pages of the
 host, a text that most of them have at the same node is template, and so is a
 node that consists of links; nodes with varying text are slots for content.
@@ -17,6 +18,7 @@ import html
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +30,8 @@ from aerostream.llm.tables import stored, table
 
 #: Fewest different pages of a host from which a node's constancy says anything.
 EVIDENCE = 8
+#: Of more than twice as many neighbours with one tag, those between the first and the last so many are one node.
+EDGE = 16
 #: Elements further down belong to the node at this depth.
 DEPTH = 100
 #: Size of the learnt templates, in bytes, up to which every executor gets a copy.
@@ -47,6 +51,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: A new element of these kinds ends an open one of the same kind.
 SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+#: Neighbours of these kinds are one flow of text.
+FLOWING = {"p", "li", "dt", "dd"}
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -145,6 +151,18 @@ class Node(NamedTuple):
     mark: str = ""  # tells its own text from others
 
 
+def _narrow(children: list[Node]) -> list[Node]:
+    """The nodes with the middle of each long run of one tag as a single node."""
+    found = []
+    for tag, run in groupby(children, key=lambda n: n.tag):
+        run = list(run)
+        if len(run) > 2 * EDGE + 1:
+            middle = run[EDGE:-EDGE]
+            run[EDGE:-EDGE] = [Node(tag, [c for n in middle for c in n.children], [b for n in middle for b in n.blocks], [])]
+        found += [n._replace(children=_narrow(n.children)) for n in run]
+    return found
+
+
 def tree(found: list[Block]) -> Node:
     root = Node("", [], [], [])
     for i, block in enumerate(found):
@@ -152,13 +170,13 @@ def tree(found: list[Block]) -> Node:
         for tag, element in zip(block.path[:DEPTH], block.elements, strict=False):
             tag = re.sub(r"[()|]", "", tag)
             last = node.children[-1] if node.children else None
-            if last is None or last.tag != tag :
+            if last is None or last.tag != tag or last.elements[-1] != element and tag not in FLOWING:
                 last = Node(tag, [], [], [])
                 node.children.append(last)
             last.elements.append(element)
             node = last
         node.blocks.append(i)
-    return root
+    return root._replace(children=_narrow(root.children))
 
 
 def outline(node: Node, found: list[Block] | None = None) -> str:

@@ -35,6 +35,12 @@ def test_marked_articles_are_held_against_the_template(spark):
     assert all(f"The long text of page {i}" in text for i, text in enumerate(articles(spark, [page.format(i) for i in range(12)])))
 
 
+def test_constant_neighbours_of_the_content_are_template(spark):
+    notice, end = "<div><p>Notice</p></div>", "<div><p>All rights</p></div>"
+    pages = [(notice if i % 5 else "") + "".join(f"<div><p>Part {i}.{k}</p></div>" for k in range(1 + i % 3)) + end for i in range(20)]
+    assert articles(spark, pages) == [" ".join(f"Part {i}.{k}" for k in range(1 + i % 3)) for i in range(20)]
+
+
 def test_tree_matching_keeps_the_order_of_siblings():
     a, b = main_text.parse_outline("r(a()b(c())d())"), main_text.parse_outline("r(x()b(c())a()d())")
     assert main_text.align(a, b) == {0: 0, 2: 2, 3: 3, 4: 5}
