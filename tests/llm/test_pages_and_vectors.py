@@ -41,6 +41,12 @@ def test_constant_neighbours_of_the_content_are_template(spark):
     assert articles(spark, pages) == [" ".join(f"Part {i}.{k}" for k in range(1 + i % 3)) for i in range(20)]
 
 
+def test_a_page_gets_one_tree_however_many_its_host_has(spark):
+    pages = [("z.example", "<div>" * (1 + i) + f"text {i}") for i in range(40)]
+    (found,) = main_text.host_templates(spark.createDataFrame(pages, "host string, html string")).collect()
+    assert found.reference.count("(") <= 41 and len(found.constant) + len(found.links) + len(found.beside) <= 3 * 41
+
+
 def test_tree_matching_keeps_the_order_of_siblings():
     a, b = main_text.parse_outline("r(a()b(c())d())"), main_text.parse_outline("r(x()b(c())a()d())")
     assert main_text.align(a, b) == {0: 0, 2: 2, 3: 3, 4: 5}
