@@ -122,6 +122,14 @@ def _reachable(shared: Column, n: Column, m: Column) -> Column:
     return (shared + left) * (100 + PERCENT) >= (n + m) * PERCENT
 
 
+def _group_reachable(shared: Column, n: Column, least: Column, most: Column) -> Column:
+    """Whether a set of size n can reach the threshold with any member of a group, whose sizes lie between least and most.
+
+    Without rounding, the bound is weakest for the smallest or the largest member.
+    """
+    return F.greatest(*[(shared * 100 + F.greatest(n, m) * PERCENT) * (100 + PERCENT) - (n + m) * PERCENT * 100 for m in (least, most)]) >= 0
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` whose whole sets reach the threshold; only their texts are turned into sets again."""
     wanted = texts.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("a").union(pairs.select("b")), bits=24))
@@ -175,8 +183,7 @@ def _links(texts: DataFrame, sizes: DataFrame) -> DataFrame:
     asks = (F.struct("members", "grp") < F.struct("g_members", "g_grp")) & (
         F.col("n") * 100 >= F.col("g_least") * PERCENT) & (F.col("g_most") * 100 >= F.col("n") * PERCENT)
     counted = matrix.join(entries, "token").where(asks).groupBy("set_id", "n", *other).agg(F.count(F.lit(1)).alias("shared"))
-    # The bound is weakest for the smallest or the largest member.
-    may_link = _reachable(F.col("shared"), F.col("n"), F.col("g_least")) | _reachable(F.col("shared"), F.col("n"), F.col("g_most"))
+    may_link = _group_reachable(F.col("shared"), F.col("n"), F.col("g_least"), F.col("g_most"))
     opened = counted.where(may_link).select(F.col("set_id").alias("a"), F.col("g_grp").alias("grp"))
     pairs = opened.join(members.select("grp", F.col("set_id").alias("b")), "grp").select("a", "b")
     return links.union(_similar(stored(_promising(pairs, held)), texts))

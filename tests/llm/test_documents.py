@@ -61,6 +61,16 @@ def test_similar_documents_match_all_pairs(documents, rows):
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {i for i in group if group[i] == i}
 
 
+def test_groups_are_opened_for_members_of_any_size(spark):
+    sizes = spark.range(1, 41).select(F.col("id").alias("n"))
+    least, most = (sizes.withColumnRenamed("n", name) for name in ("least", "most"))
+    cases = (sizes.crossJoin(least).crossJoin(most).where("least <= most").crossJoin(spark.range(1, 4).withColumnRenamed("id", "shared"))
+             .withColumn("m", F.explode(F.sequence("least", "most"))))
+    missed = cases.where(similar_documents._reachable(F.col("shared"), F.col("n"), F.col("m"))).where(
+        ~similar_documents._group_reachable(*[F.col(c) for c in ("shared", "n", "least", "most")]))
+    assert missed.count() == 0
+
+
 def test_contamination_matches_brute_force(spark, documents, rows):
     benchmark = [(1, " ".join(rows[2][1].split()[5:25])), (2, "one"), (3, None), (4, ""), (10, rows[2][1]), (None, rows[5][1])]
     found = decontamination.contamination(documents, spark.createDataFrame(benchmark, "item_id long, text string"))
