@@ -82,7 +82,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and identity of each text's set."""
     for batch in batches:
         for row, limits, tokens in _sets(batch["text"]):
-            yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, len(limits) - 1), "n_shingles": np.diff(limits),
+            n = len(limits) - 1
+            yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, n), "text_hash": batch["text_hash"].slice(row, n), "n_shingles": np.diff(limits),
                                    "set_id": run_hashes(tokens, limits[:-1], limits[1:]).view(np.int64)})
 
 
@@ -189,6 +190,23 @@ def _links(texts: DataFrame, sizes: DataFrame) -> DataFrame:
     return links.union(_similar(stored(_promising(pairs, held)), texts))
 
 
+def _grouped(documents: DataFrame) -> DataFrame:
+    """The answer of ``similar_documents`` with ``text_hash`` and ``grp``, which is null for texts without shingles."""
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    described = stored(texts.mapInArrow(_describe, f"doc_id {id_type}, text_hash long, n_shingles long, set_id long"))
+    sizes = described.where("n_shingles > 0").select("set_id", F.col("n_shingles").alias("n")).distinct()
+    linked = components(_links(texts, sizes)).withColumnRenamed("node", "set_id")
+    placed = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    placed = placed.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    first = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    by_set = placed.join(first, "component").select("set_id", F.col("component").alias("grp"), "component_id")
+    worded = F.col("n_shingles") > 0
+    return described.join(by_set, "set_id", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.when(worded, F.col("grp")).alias("grp"),
+        F.when(worded, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -198,23 +216,23 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     Null texts and texts without words have no shingles and link with nothing.
     Repeated rows stay, each with the same answer.
     """
-    texts = documents.select("doc_id", "text")
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    described = stored(texts.mapInArrow(_describe, f"doc_id {id_type}, n_shingles long, set_id long"))
-    sizes = described.where("n_shingles > 0").select("set_id", F.col("n_shingles").alias("n")).distinct()
-    linked = components(_links(texts, sizes)).withColumnRenamed("node", "set_id")
-    placed = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    placed = placed.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    first = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_set = placed.join(first, "component").select("set_id", "component_id")
-    answer = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return described.join(by_set, "set_id", "left").select("doc_id", "n_shingles", answer.alias("component_id"))
+    return _grouped(documents).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that have the smallest ``doc_id`` of their group of similar texts."""
-    kept = similar_documents(documents).where("doc_id <=> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """One document of each group of similar texts, with all its columns: the one with the smallest ``doc_id``.
+
+    Of several texts with this id, the one with the smallest hash stays, and of
+    repeated rows a single one.  Texts without words all stay.
+    """
+    key = F.struct("doc_id", "text_hash")
+    alone = F.when(F.col("grp").isNull(), key)
+    kept = (_grouped(documents).groupBy("grp", alone.alias("alone"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), key.alias("key"))).alias("least"))
+            .select(F.col("least.key").alias("_key"), F.col("grp").isNotNull().alias("_worded")))
+    rows = documents.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(kept, "_key")
+    rows = rows.withColumn("_row", F.when(~F.col("_worded"), F.monotonically_increasing_id()))
+    return rows.dropDuplicates(["_key", "_row"]).select(*documents.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,14 @@ def test_similar_documents_match_all_pairs(documents, rows):
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {i for i in group if group[i] == i}
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows that repeat ids and texts.
+    a, b = prose(1), prose(2)
+    rows = [(1, a, "x"), (1, a, "y"), (1, a + " more", "x"), (1, b, "x"), (2, a, "x"), (None, b, "x"), (3, None, "x"), (3, None, "x"), (4, "", "x")]
+    found = similar_documents.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)).collect()
+    assert sorted((r.doc_id, (r.text or "")[:20]) for r in found) == sorted([(1, a[:20]), (1, b[:20]), (3, ""), (3, ""), (4, "")])
+
+
 def test_groups_are_opened_for_members_of_any_size(spark):
     sizes = spark.range(1, 41).select(F.col("id").alias("n"))
     least, most = (sizes.withColumnRenamed("n", name) for name in ("least", "most"))
