@@ -88,10 +88,10 @@ def _occurrences(found):
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every occurrence of a window: ``doc_id, text_hash, start, length`` (in words) and ``item_id``."""
+    """Every occurrence of a window: ``doc_id, text_hash, start, length`` (in words) and ``item_id``, which may be null."""
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("string"), "text")
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
     windows = stored(items.mapInArrow(_item_windows, "item_id string, words array<long>, shingles array<long>").distinct())
     wanted = windows.select("item_id", "words", F.posexplode("shingles").alias("offset", "shingle"))
 
@@ -120,7 +120,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     each time; items without an id or without words are left out.  Empty tables
     are fine on either side.
     """
-    hits = benchmark_hits(documents, benchmark)
+    hits = benchmark_hits(documents, benchmark.where("item_id IS NOT NULL"))
     key = ["doc_id", "text_hash"]
     found = hits.groupBy(*key, "start", "length").agg(F.collect_set("item_id").alias("items"))
     end = F.col("start") + F.col("length")
@@ -140,7 +140,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
+    """The documents in which no benchmark window occurs, with all their columns; items without an id count too."""
     leaks = benchmark_hits(documents, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
     return (keyed.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_anti")

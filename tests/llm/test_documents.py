@@ -97,6 +97,12 @@ def test_contamination_matches_brute_force(spark, documents, rows):
         assert found[i] == (len(words), len(hit), hashlib.sha256(",".join(sorted(items)).encode()).hexdigest())
 
 
+def test_passages_of_items_without_id_leave_the_documents(spark):
+    texts = spark.createDataFrame([(1, prose(1)), (2, prose(2)), (3, prose(3))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, prose(1)), (7, prose(2))], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.without_benchmark(texts, benchmark).collect()] == [3]
+
+
 def test_mix_comes_near_its_targets(spark, documents):
     many = spark.createDataFrame([(i, "x " * (1 + i % 7), "en", "abcd"[min(3, i % 9)], 0) for i in range(3000)], SCHEMA)
     plan = mixing.mix(many).toPandas()
