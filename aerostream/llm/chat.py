@@ -37,8 +37,10 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree, node, parent, role, text, score``.  A message whose
     parent is null or missing is a root.  Paths are ranked by the sum of their
     scores (null: 0), then by depth, then by the smaller leaf.  Messages in a
-    circle have no root and are left out.
+    circle have no root and are left out.  Messages whose tree is null are one
+    tree.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # equal in joins even where the value is null
     nodes = stored(messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")))
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
     step = nodes.join(known, ["tree", "parent"], "left").select(
@@ -71,7 +73,7 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         far = links.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"))
         links = links.join(far, ["tree", "up"]).select("tree", "node", F.col("_up").alias("up"))
         jump *= 2
-    return on_path.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select("tree", "path", "depth", "role", "text")
+    return on_path.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select("tree.tree", "path", "depth", "role", "text")
 
 
 def format_paths(paths: DataFrame) -> DataFrame:

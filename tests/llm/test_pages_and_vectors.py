@@ -64,6 +64,12 @@ def test_chat_round_trip_with_control_strings(spark):
     assert [m.replace("\\\\", "\0").replace("\\", "").replace("\0", "\\") for m in masked] == [t or "" for t in odd[1::2]]
 
 
+def test_turns_without_a_conversation_id_stay(spark):
+    rows = [(c, i, "user", f"t{i}") for c in (None, 1) for i in range(5)]  # made-up turns
+    found = chat.formatted_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.conv_id: r.n_turns for r in found} == {None: 5, 1: 5}
+
+
 def test_best_branch_of_a_reply_tree(spark):
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "bad", 1.0), (1, 3, 1, "assistant", "good", 2.0), (1, 4, 3, "user", "thanks", 0.5),
             (1, 5, 4, "assistant", "bye", None), (1, 6, 7, "user", "circle", 9.0), (1, 7, 6, "user", "circle", 9.0), (2, 1, 99, "user", "alone", None)]
