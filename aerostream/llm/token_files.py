@@ -14,22 +14,18 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerostream.llm.encoding import encoder
 from aerostream.llm.tables import table
-from aerostream.llm.words import chunks, mix, prefix_hashes, text_buffer
 from aerostream.session import new_work_dir
 
 END_ID = 0
 SHARD_TOKENS = 1 << 22
-#: Places for distinct pieces whose ids a task remembers.
-REMEMBERED = 1 << 20
 SHARDS = "part int, part_start long, doc_ids array<long>, lengths array<long>, n_tokens long, planes array<binary>"
 _BLOCK = 512  # bits between two stored counts of ones
 
@@ -126,94 +122,10 @@ class WaveletMatrix:
         return block * _BLOCK + int(np.flatnonzero(bits == bit)[k - before[block]])
 
 
-class PieceEncoder:
-    """Encodes whole texts, asking the tokenizer only once for each distinct piece.
-
-    A byte-level tokenizer never joins a character to white space after it, so
-    texts are cut where an ASCII space or line feed follows a character that is
-    surely not white space, and the pieces' ids are put together again.  Special
-    tokens' strings inside a text are ordinary text.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = np.zeros(REMEMBERED, np.uint64)  # piece hash by place; a later piece may take over a place
-        self.starts, self.sizes = np.zeros((2, REMEMBERED), np.int64)
-        self.ids, self.used = np.empty(8 * REMEMBERED, np.uint32), 0
-
-    def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of new pieces start among the remembered ids, and how many they are."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        end = self.used + int(sizes.sum())
-        if end > len(self.ids):
-            self.ids = np.concatenate([self.ids[:self.used], np.empty(2 * end - self.used, np.uint32)])
-        self.ids[self.used:end] = np.fromiter(chain.from_iterable(encoded), np.uint32, end - self.used)
-        starts = self.used + np.cumsum(sizes) - sizes
-        self.used = end
-        return starts, sizes
-
-    def _find(self, hashes: np.ndarray, text_of) -> tuple[np.ndarray, np.ndarray]:
-        """Start and number of the ids of distinct pieces; those not remembered are encoded."""
-        if self.used > 8 * REMEMBERED:
-            self._forget()
-        place = (hashes & np.uint64(REMEMBERED - 1)).astype(np.int64)
-        new = np.flatnonzero(self.known[place] != hashes)
-        starts, sizes = self.starts[place], self.sizes[place]
-        if len(new):
-            starts[new], sizes[new] = self._learn([text_of(i) for i in new])
-            self.known[place[new]] = hashes[new]
-            # Of new pieces with one place, numpy keeps the last in all three arrays.
-            self.starts[place[new]], self.sizes[place[new]] = starts[new], sizes[new]
-        return starts, sizes
-
-    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """First row, number of ids of each row and the ids of some rows at a time."""
-        data, limits = text_buffer(texts)
-        for row, end in chunks(limits):
-            part = data[limits[row]:limits[end]]
-            edges = limits[row:end + 1] - limits[row]
-            starts = np.union1d(_piece_starts(part), edges[:-1][np.diff(edges) > 0])
-            ends = np.append(starts[1:], len(part))
-            sums, scale = prefix_hashes(part)
-            hashes = mix((sums[ends] - sums[starts]) * scale[starts])
-            distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-            raw = part.tobytes()
-            start, size = self._find(distinct, lambda i: raw[starts[first[i]]:ends[first[i]]].decode())
-            sizes = size[which]
-            total = np.concatenate([[0], np.cumsum(sizes)])
-            ids = self.ids[np.repeat(start[which] - total[:-1], sizes) + np.arange(total[-1])]
-            yield row, np.diff(total[np.searchsorted(starts, edges)]), ids
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> PieceEncoder:
-    """One encoder for all tasks of a worker process, so that they share the remembered pieces."""
-    return PieceEncoder(path)
-
-
-def _piece_starts(part: np.ndarray) -> np.ndarray:
-    """Positions of spaces and line feeds that follow a character which is surely not white space."""
-    if len(part) < 4:
-        return np.zeros(0, np.int64)
-    gap = np.flatnonzero((part[3:] == 32) | (part[3:] == 10)) + 3
-    last, lead, third = part[gap - 1], part[gap - 2], part[gap - 3]
-    plain = (last > 32) & (last < 127)
-    # All white space outside ASCII starts with C2 (two bytes) or E1, E2, E3 (three bytes).
-    two = (last >= 128) & (lead >= 0xC3) & (lead < 0xE0)
-    three = (last >= 128) & (lead >= 128) & (lead < 0xC0) & (third >= 0xE4) & (third < 0xF0)
-    return gap[plain | two | three]
-
-
 def _shards(tokenizer: str):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
-        small = encoder.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16
+        pieces = encoder(tokenizer)
+        small = pieces.vocabulary <= 1 << 16
         held, lengths, doc_ids, size, start, part = [], [], [], 0, 0, 0
 
         def shard() -> pa.RecordBatch:
@@ -228,7 +140,7 @@ def _shards(tokenizer: str):
         for batch in batches:
             if batch.num_rows:
                 part = batch["part"][0].as_py()
-            for row, counts, ids in encoder.encode(batch["text"]):
+            for row, counts, ids in pieces.encode(batch["text"]):
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, END_ID)
                 held.append(ids.astype(np.uint16) if small else ids)

@@ -13,9 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 # Texts are taken together up to this many bytes, so that the working arrays stay in the CPU cache.
 CHUNK_BYTES = 1 << 18
+#: Longer words, in bytes, are hashed one by one.
+LONG_WORD = 256
+LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -97,8 +101,8 @@ def prefix_hashes(data: np.ndarray, fold: bool = False) -> tuple[np.ndarray, np.
     return sums, powers[1]
 
 
-def words(texts: pa.Array, inside: np.ndarray) -> Iterator[Words]:
-    """The hashed words of all texts, some rows at a time."""
+def words(texts: pa.Array, inside: np.ndarray, fold: bool = True) -> Iterator[Words]:
+    """The hashed words of all texts, some rows at a time; without ``fold``, A-Z differ from a-z."""
     data, limits = text_buffer(texts)
     for row, end in chunks(limits):
         part = data[limits[row]:limits[end]]
@@ -111,8 +115,11 @@ def words(texts: pa.Array, inside: np.ndarray) -> Iterator[Words]:
         opens[borders] = word[borders]
         closes[borders - 1] = word[borders - 1]
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        sums, scale = prefix_hashes(part, fold=True)
+        sums, scale = prefix_hashes(part, fold)
         hashes = mix((sums[ends] - sums[starts]) * scale[starts])
+        for i in np.flatnonzero(ends - starts > LONG_WORD):  # long words can be made to agree in their sums
+            word = part[starts[i]:ends[i]].tobytes()
+            hashes[i] = xxhash.xxh3_64_intdigest(word.translate(LOWER) if fold else word)
         yield Words(row, np.searchsorted(starts, edges), hashes, part, starts, ends)
 
 

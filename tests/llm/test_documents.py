@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aerostream.llm import (components, decontamination, language_id, mixing, quality, repeated_spans, similar_documents,
-                            token_files)
+from aerostream.llm import (components, decontamination, encoding, language_id, mixing, quality, repeated_spans, similar_documents,
+                            token_files, words)
 
 SCHEMA = "doc_id long, text string, lang string, source string, score int"
 FOLD = {c: c + 32 for c in range(65, 91)}
@@ -121,7 +121,6 @@ def test_token_files_round_trip(spark, documents, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     start, want = 0, {}
     for i, text, *_ in rows:
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -130,11 +129,25 @@ def test_token_files_round_trip(spark, documents, rows):
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.index_of_written(documents, path).collect()} == want
 
 
-def test_pieces_encode_like_whole_texts():
-    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["a   b", "é  　x ", "x<|endoftext|> y", "don't  we'll\t\tx \r\n z", "日本 語 語  z", "a\x1c b", "a\x85 b  c  ", " ", ""]
-    got = [ids for _, counts, ids in encoder.encode(pa.array(texts)) for ids in np.split(ids, np.cumsum(counts)[:-1])]
-    assert [g.tolist() for g in got] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("places", [1 << 22, 4])
+def test_pieces_encode_like_whole_texts(name, places):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, plain = encoding.PieceEncoder(path, places), Tokenizer.from_file(path)
+    texts = ["a   b", "é  　x ", "x<|endoftext|> y", "a <|endoftext|> b", "don't  we'll\t\tx \r\n z", "日本 語 語  z", "a\x1c b", "a\x85 b  c  ", " ", "",
+             "İ i ẞ ΑΣ b", "e \u0301x a\u0301 b", "ab" * 2048 + " " + "ba" * 2048 + " x", prose(3, 3000)]
+    for _ in range(2):
+        got = [ids for _, counts, ids in encoder.encode(pa.array(texts)) for ids in np.split(ids, np.cumsum(counts)[:-1])]
+        assert [g.tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_long_words_do_not_hash_alike():
+    # Made-up words of the kind whose polynomial hashes agree: a Thue-Morse word and its opposite.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    (part,) = words.words(pa.array([f"{one} {other} {one.upper()}"]), words.SPACED)
+    assert part.hashes[0] == part.hashes[2] != part.hashes[1]
 
 
 def test_wavelet_matrix_reads_counts_and_locates():
