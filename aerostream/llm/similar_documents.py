@@ -9,12 +9,14 @@ Sets are joined through a matrix of tokens and groups.
    frequent ones last.  These are the tokens; those of a single set drop out.
 3. Every set is compared with a few others that share most of its tokens.  Those
    that are similar form the first groups.
-4. The matrix holds each token once per group, so a group of thousands of near
-   copies is one entry.  A set asks the other groups that hold one of its tokens.
-   The number of its tokens in the group's union bounds the overlap with any
-   member; only groups that could reach the threshold are opened and compared.
-
-A comparison counts the common shingles of two whole sets.
+4. Groups are divided into parts of similar set sizes.  The matrix holds each
+   token once per part, so a part of many near copies is one entry.  A set asks
+   the parts of other groups that hold its tokens.  The number of its tokens in
+   the part's union bounds the overlap with any member; only parts that could reach
+   the threshold are opened.
+
+To compare, the texts of a part and of the sets that ask it meet in one task,
+which counts the common shingles of whole sets and returns links alone.
 """
 
 from __future__ import annotations
@@ -27,13 +29,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostream.llm.components import components
-from aerostream.llm.tables import hash_filter, passes, stored, table
+from aerostream.llm.tables import hash_bits, stored, table
 from aerostream.llm.words import SPACED, run_hashes, shingles, words
 
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 18
 LEADERS = 8
+#: Hundredths of a set's shingles that it should share with one it meets first.
+ENOUGH = 5
+#: Smaller sets look for these with all of their tokens.
+WHOLE = 256
+#: About so many sets make a part of a group, and so many at most ask it in one task.
+PART = 32
+ASKING = 256
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -102,17 +111,6 @@ def _first_tokens(classes):
     return first
 
 
-def _whole_sets(wanted):
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, limits, tokens in _sets(batch["text"]):
-                ids = run_hashes(tokens, limits[:-1], limits[1:])
-                rows = pa.array(np.flatnonzero(passes(wanted.value, ids) & (np.diff(limits) > 0)))
-                sets = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(tokens.view(np.int64)))
-                yield pa.record_batch({"set_id": pa.array(ids.view(np.int64)).take(rows), "tokens": sets.take(rows)})
-    return whole
-
-
 def _reachable(shared: Column, n: Column, m: Column) -> Column:
     """Whether sets of sizes n and m that share so many first tokens can reach the threshold.
 
@@ -131,63 +129,101 @@ def _group_reachable(shared: Column, n: Column, least: Column, most: Column) ->
     return F.greatest(*[(shared * 100 + F.greatest(n, m) * PERCENT) * (100 + PERCENT) - (n + m) * PERCENT * 100 for m in (least, most)]) >= 0
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose whole sets reach the threshold; only their texts are turned into sets again."""
-    wanted = texts.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("a").union(pairs.select("b")), bits=24))
-    sets = stored(texts.select("text").mapInArrow(_whole_sets(wanted), "set_id long, tokens array<long>")
-                  .groupBy("set_id").agg(F.first("tokens").alias("tokens")))
-    both = (pairs.join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("right")), "b")
-            .join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("left")), "a"))
-    common = F.size(F.array_intersect("left", "right"))
-    return both.where(common * 100 >= (F.size("left") + F.size("right") - common) * PERCENT).select("a", "b")
-
-
-def _promising(pairs: DataFrame, held: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sizes and shared first tokens allow the threshold."""
-    tokens = pairs.join(held.select(F.col("set_id").alias("a"), "token", F.col("n").alias("m")), "a")
-    shared = tokens.join(held.withColumnRenamed("set_id", "b"), ["b", "token"]).groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("shared"))
-    return shared.where(_reachable(F.col("shared"), F.col("n"), F.col("m")) & (
-        F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT)).select("a", "b")
+def _chosen(wanted):
+    """The rows whose text may be wanted."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["text_hash"].to_numpy() & (8 * len(wanted.value) - 1)
+            yield batch.filter(pa.array((wanted.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+    return choose
 
 
-def _links(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between asking sets and members; the members of a part come before the sets that ask it."""
+    part, members, limits = None, np.zeros(0, np.uint64), []
+    for batch in batches:
+        keys = list(zip(batch["part"].to_pylist(), batch["share"].to_pylist(), strict=True))
+        asks, ids = batch["asks"].to_pylist(), batch["set_id"].to_pylist()
+        links = []
+        for first, edges, tokens in _sets(batch["text"]):
+            for i, (start, end) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True), first):
+                if keys[i] != part:
+                    part, held, names, members = keys[i], [], [], None
+                own = tokens[start:end]
+                if not asks[i]:
+                    held.append(own)
+                    names.append(ids[i])
+                    continue
+                if members is None:
+                    members, limits = np.concatenate(held), np.cumsum([0, *map(len, held)])
+                common = np.add.reduceat(own[np.minimum(np.searchsorted(own, members), len(own) - 1)] == members, limits[:-1], dtype=np.int64)
+                union = len(own) + np.diff(limits) - common
+                links += [(ids[i], names[k]) for k in np.flatnonzero(100 * common >= PERCENT * union)]
+        yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _linked(asks: DataFrame, members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the sets ``set_id`` of ``asks`` and those of ``members`` with the same ``part``.
+
+    A part has few members.  Many sets that ask one part are shared
+    out to several tasks.
+    """
+    shares = asks.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / ASKING).alias("shares"))
+    asking = asks.join(shares, "part").select("part", F.pmod(F.xxhash64("set_id"), "shares").alias("share"), "set_id", F.lit(True).alias("asks"))
+    asked = members.join(shares, "part").select("part", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "set_id",
+                                                F.lit(False).alias("asks"))
+    rows = stored(asking.union(asked).join(sets.select("set_id", "text_hash"), "set_id"))
+    wanted = rows.select("text_hash").distinct()
+    # A place for each text in eight, up to a bitmap of 64 MB; beyond that more texts are shuffled than needed.
+    bits = min(29, max(20, (8 * wanted.count()).bit_length()))
+    filter_ = texts.sparkSession.sparkContext.broadcast(hash_bits(wanted, bits))
+    chosen = (texts.select("text_hash", "text").mapInArrow(_chosen(filter_), "text_hash long, text string")
+              .groupBy("text_hash").agg(F.first("text").alias("text")))
+    met = rows.join(chosen, "text_hash").select("part", "share", "asks", "set_id", "text")
+    return met.repartition("part", "share").sortWithinPartitions("part", "share", "asks").mapInArrow(_compare, "a long, b long")
+
+
+def _links(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a, b`` between different sets that connect all sets which similar pairs connect."""
     context = texts.sparkSession.sparkContext
     classes = context.broadcast(_frequency_classes(texts))
     described = texts.select("text").mapInArrow(_first_tokens(classes), "set_id long, prefix array<long>")
     distinct = described.groupBy("set_id").agg(F.first("prefix").alias("prefix"))
     holders = Window.partitionBy("token")
-    places = (distinct.select(F.explode("prefix").alias("token"), "set_id")
-              .withColumns({"low": F.min("set_id").over(holders), "high": F.max("set_id").over(holders)})
-              .where("low < high").drop("low", "high"))
-
-    held = stored(places.join(sizes, "set_id"))
+    held = stored(distinct.select(F.explode("prefix").alias("token"), "set_id")
+                  .withColumns({"low": F.min("set_id").over(holders), "high": F.max("set_id").over(holders)})
+                  .where("low < high").select("token", "set_id"))
+    sizes = sets.select("set_id", "n")
 
     # In each of several random orders, a set meets the first holder of most of its tokens.  This only
-    # finds the first groups, so a part of the tokens will do.
-    leaders = F.array(*[F.min(F.struct(F.xxhash64("set_id", F.lit(i)).alias("rank"), F.lit(i).alias("order"), "set_id")).over(holders)
-                        for i in range(LEADERS)])
-    met = (held.where("token & 7 = 0").withColumn("leaders", leaders).select("set_id", F.explode("leaders").alias("lead"))
-           .where("set_id <> lead.set_id"))
-    met = (met.groupBy("set_id", "lead").count().groupBy(F.col("set_id").alias("a"), F.col("lead.order").alias("order"))
-           .agg(F.max_by("lead", F.struct("count", "lead"))["set_id"].alias("b")).select("a", "b").distinct())
-    links = stored(_similar(stored(_promising(met, held)), texts))
+    # finds the first groups, so of large sets a part of the tokens will do.
+    some = held.join(sizes, "set_id").withColumn("all", F.col("n") < WHOLE).where("all OR token & 7 = 0")
+    ranks = [F.min(F.struct(F.xxhash64("set_id", F.lit(i)).alias("rank"), "set_id")).alias(f"lead{i}") for i in range(LEADERS)]
+    leaders = some.groupBy("token").agg(*ranks).select("token", F.posexplode(F.array(*[f"lead{i}.set_id" for i in range(LEADERS)])).alias("order", "b"))
+    met = (some.join(leaders, "token").where("set_id <> b").groupBy("set_id", "n", "all", "order", "b").count()
+           .groupBy("set_id", "n", "all", "order").agg(F.max(F.struct("count", "b")).alias("most"))
+           .where(F.col("most.count") * F.when(F.col("all"), 1).otherwise(8) * 100 >= F.col("n") * ENOUGH).select("set_id", F.col("most.b").alias("part")).distinct())
+    met = stored(met)
+    links = stored(_linked(met, met.select("part", F.col("part").alias("set_id")).distinct(), sets, texts))
 
     group = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
-    members = held.select("set_id", "n").distinct().join(group, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
-    members = stored(members)
-    groups = members.groupBy("grp").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
-    matrix = stored(held.drop("n").join(members.join(groups, "grp"), "set_id"))
-    other = ["g_grp", "g_members", "g_least", "g_most"]
-    entries = matrix.select("token", *[F.col(c[2:]).alias(c) for c in other]).distinct()
+    members = (held.select("set_id").distinct().join(sizes, "set_id").join(group, "set_id", "left")
+               .select("set_id", "n", F.coalesce("grp", "set_id").alias("grp"), F.floor(F.log2("n") * 8).alias("scale")))
+    parts = members.groupBy("grp", "scale").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+    members = members.join(parts, ["grp", "scale"]).withColumn("part", F.xxhash64("grp", "scale", F.pmod(F.xxhash64("set_id"), "parts")))
+    members = stored(members.select("set_id", "n", "grp", "part"))
+    counts = members.groupBy("grp").agg(F.count(F.lit(1)).alias("members"))
+    ranges = members.groupBy("part", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    matrix = stored(held.join(members, "set_id").join(counts, "grp"))
+    entries = matrix.groupBy("token", "part", F.col("grp").alias("g_grp"), F.col("members").alias("g_members")).agg(F.lit(1).alias("one")).drop("one")
     # Of two groups, the one with fewer members asks.
-    asks = (F.struct("members", "grp") < F.struct("g_members", "g_grp")) & (
-        F.col("n") * 100 >= F.col("g_least") * PERCENT) & (F.col("g_most") * 100 >= F.col("n") * PERCENT)
-    counted = matrix.join(entries, "token").where(asks).groupBy("set_id", "n", *other).agg(F.count(F.lit(1)).alias("shared"))
-    may_link = _group_reachable(F.col("shared"), F.col("n"), F.col("g_least"), F.col("g_most"))
-    opened = counted.where(may_link).select(F.col("set_id").alias("a"), F.col("g_grp").alias("grp"))
-    pairs = opened.join(members.select("grp", F.col("set_id").alias("b")), "grp").select("a", "b")
-    return links.union(_similar(stored(_promising(pairs, held)), texts))
+    asks = F.struct("members", "grp") < F.struct("g_members", "g_grp")
+    counted = (matrix.drop("part").join(entries, "token").where(asks).groupBy("set_id", "n", "part").agg(F.count(F.lit(1)).alias("shared"))
+               .join(ranges, "part").where((F.col("n") * 100 >= F.col("least") * PERCENT) & (F.col("most") * 100 >= F.col("n") * PERCENT)))
+    may_link = F.when(F.col("least") == F.col("most"), _reachable(F.col("shared"), F.col("n"), F.col("least"))).otherwise(
+        _group_reachable(F.col("shared"), F.col("n"), F.col("least"), F.col("most")))
+    opened = stored(counted.where(may_link).select("part", "set_id"))
+    return links.union(_linked(opened, members.select("part", "set_id"), sets, texts))
 
 
 def _grouped(documents: DataFrame) -> DataFrame:
@@ -195,8 +231,8 @@ def _grouped(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     described = stored(texts.mapInArrow(_describe, f"doc_id {id_type}, text_hash long, n_shingles long, set_id long"))
-    sizes = described.where("n_shingles > 0").select("set_id", F.col("n_shingles").alias("n")).distinct()
-    linked = components(_links(texts, sizes)).withColumnRenamed("node", "set_id")
+    sets = stored(described.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.min("text_hash").alias("text_hash")))
+    linked = components(_links(texts, sets)).withColumnRenamed("node", "set_id")
     placed = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     placed = placed.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = placed.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -19,11 +19,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def hash_filter(hashes: DataFrame, bits: int = 22) -> np.ndarray:
-    """A bitmap of ``2**bits`` places with the places of all hashes set.
+def hash_bits(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``2**bits`` places, eight to a byte, with the places of all hashes set.
 
-    ``hashes`` has one long column.  The bitmap has the same size for any
-    number of hashes; when it fills up it lets more rows pass, never fewer.
+    ``hashes`` has one long column.
     """
     (name,) = hashes.columns
     place = F.col(name).bitwiseAND((1 << bits) - 1)
@@ -33,7 +32,16 @@ def hash_filter(hashes: DataFrame, bits: int = 22) -> np.ndarray:
     full = np.zeros((1 << (bits - 15), 4096), np.uint8)
     for row in maps:
         full[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return np.unpackbits(full.ravel(), bitorder="little").view(bool)
+    return full.ravel()
+
+
+def hash_filter(hashes: DataFrame, bits: int = 22) -> np.ndarray:
+    """Like :func:`hash_bits`, with a byte for each place, which is quicker to ask.
+
+    The filter has the same size for any number of hashes; when it fills up it
+    lets more rows pass, never fewer.
+    """
+    return np.unpackbits(hash_bits(hashes, bits), bitorder="little").view(bool)
 
 
 def passes(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
