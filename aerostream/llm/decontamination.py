@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerostream.llm.tables import hash_filter, passes, stored, table
+from aerostream.llm.tables import hash_filter, packed, passes, stored, table
 from aerostream.llm.words import ALNUM, shingles, starts_within, words
 
 WINDOW = 10
@@ -141,10 +141,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns; items without an id count too."""
-    leaks = benchmark_hits(documents, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
-    return (keyed.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_anti")
-            .select(*documents.columns))
+    leaks = benchmark_hits(documents, benchmark).select("doc_id", "text_hash").distinct().alias("leak")
+    keyed = packed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text")).alias("all")
+    same = F.col("all.doc_id").eqNullSafe(F.col("leak.doc_id")) & (F.col("all.text_hash") == F.col("leak.text_hash"))
+    return keyed.join(leaks, same, "left_anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

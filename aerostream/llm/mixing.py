@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerostream.llm.tables import stored, table
+from aerostream.llm.tables import packed, stored, table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
@@ -113,13 +113,12 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as the mix takes it."""
-    plan = mix(documents, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), "_order", "copies").distinct()
+    """The documents of the mix with all their columns, each as often as the mix takes it from its source."""
+    plan = mix(documents, **options).where("copies > 0").select("doc_id", "source", "_order", "copies").distinct().alias("plan")
     seed = options.get("seed", 17)
-    keyed = documents.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    joined = keyed.join(plan, (F.col("_key") == F.col("_order")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*documents.columns)
+    keyed = packed(documents, doc_id=F.col("doc_id"), source=F.col("source"), _order=F.xxhash64(F.lit(seed), "doc_id", "text")).alias("all")
+    same = [F.col(f"all.{c}").eqNullSafe(F.col(f"plan.{c}")) for c in ("_order", "doc_id", "source")]
+    return keyed.join(plan, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mix_by_source_weight(spark: SparkSession, folder: str) -> DataFrame:

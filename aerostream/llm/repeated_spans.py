@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostream.llm.tables import hash_filter, passes, stored, table
+from aerostream.llm.tables import hash_filter, packed, passes, stored, table
 from aerostream.llm.words import SPACED, Words, run_hashes, words
 
 SENTENCES = 2
@@ -119,11 +119,11 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     together they are long enough for a run.  Rows equal in ``doc_id`` and text count as one document.
     """
     covered = repeated_spans(documents).groupBy("doc_id", "text_hash").agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))).alias("covered")
-    ).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))).alias("covered")).alias("found")
     rows = documents.drop("n_sentences", "n_removed", "covered")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    marked = rows.join(covered, same, "left").drop("_id", "_hash")
+    keyed = packed(rows, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text")).alias("all")
+    same = F.col("all.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.col("all.text_hash") == F.col("found.text_hash"))
+    marked = keyed.join(covered, same, "left").select("row.*", "covered")
     return marked.mapInArrow(_cut, rows.schema.add("n_sentences", "long").add("n_removed", "long"))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostream.llm.components import components
-from aerostream.llm.tables import hash_bits, stored, table
+from aerostream.llm.tables import hash_bits, packed, stored, table
 from aerostream.llm.words import SPACED, run_hashes, shingles, words
 
 SHINGLE = 5
@@ -211,10 +211,10 @@ def _links(texts: DataFrame, sets: DataFrame) -> DataFrame:
                .select("set_id", "n", F.coalesce("grp", "set_id").alias("grp"), F.floor(F.log2("n") * 8).alias("scale")))
     parts = members.groupBy("grp", "scale").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     members = members.join(parts, ["grp", "scale"]).withColumn("part", F.xxhash64("grp", "scale", F.pmod(F.xxhash64("set_id"), "parts")))
-    members = stored(members.select("set_id", "n", "grp", "part"))
-    counts = members.groupBy("grp").agg(F.count(F.lit(1)).alias("members"))
+    members = members.select("set_id", "n", "grp", "part")
+    members = stored(members.join(members.groupBy("grp").agg(F.count(F.lit(1)).alias("members")), "grp"))
     ranges = members.groupBy("part", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    matrix = stored(held.join(members, "set_id").join(counts, "grp"))
+    matrix = stored(held.join(members, "set_id"))
     entries = matrix.groupBy("token", "part", F.col("grp").alias("g_grp"), F.col("members").alias("g_members")).agg(F.lit(1).alias("one")).drop("one")
     # Of two groups, the one with fewer members asks.
     asks = F.struct("members", "grp") < F.struct("g_members", "g_grp")
@@ -259,16 +259,16 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     """One document of each group of similar texts, with all its columns: the one with the smallest ``doc_id``.
 
     Of several texts with this id, the one with the smallest hash stays, and of
-    repeated rows a single one.  Texts without words all stay.
+    rows that repeat both a single one.  Texts without words all stay.
     """
     key = F.struct("doc_id", "text_hash")
     alone = F.when(F.col("grp").isNull(), key)
     kept = (_grouped(documents).groupBy("grp", alone.alias("alone"))
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), key.alias("key"))).alias("least"))
-            .select(F.col("least.key").alias("_key"), F.col("grp").isNotNull().alias("_worded")))
-    rows = documents.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(kept, "_key")
-    rows = rows.withColumn("_row", F.when(~F.col("_worded"), F.monotonically_increasing_id()))
-    return rows.dropDuplicates(["_key", "_row"]).select(*documents.columns)
+            .select(F.col("least.key").alias("key"), F.col("grp").isNotNull().alias("worded")))
+    rows = packed(documents, key=F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(kept, "key")
+    rows = rows.withColumn("number", F.when(~F.col("worded"), F.monotonically_increasing_id()))
+    return rows.groupBy("key", "number").agg(F.min_by("row", F.xxhash64("row")).alias("row")).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

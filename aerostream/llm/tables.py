@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostream.session import checkpoint_root
@@ -13,6 +13,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def packed(rows: DataFrame, **keys: Column) -> DataFrame:
+    """Every row as one value ``row`` beside the given keys, so that no column of the rows can clash with a helper's.
+
+    ``select("row.*")`` unpacks them.
+    """
+    return rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), *[key.alias(name) for name, key in keys.items()])
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so later steps and retries reread them."""
     checkpoint_root(df.sparkSession)

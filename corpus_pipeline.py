@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostream.llm import decontamination, language_id, mixing, similar_documents, token_files
-from aerostream.llm.tables import table
+from aerostream.llm.tables import packed, table
 from aerostream.session import new_work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in one of the languages that the labelled documents have."""
-    named = language_id.identify(docs, language_id.train_on_documents(docs))
-    return named.where(named["lang_pred"] != language_id.UNKNOWN).select(*docs.columns)
+    named = language_id.identify(packed(docs, text=docs["text"]), language_id.train_on_documents(docs))
+    return named.where(named["lang_pred"] != language_id.UNKNOWN).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
