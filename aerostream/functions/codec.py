@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def text_schema(names: list[str]) -> T.StructType:
@@ -49,8 +54,15 @@ def decode_object(value: Column, names: list[str]) -> Column:
     truncated, an array, a scalar, or followed by more text); otherwise missing fields are null and
     unknown fields are ignored.  Non-text leaves come back as their JSON text.
     """
-    parsed = _as_elements(value, names)
-    return F.when((F.size(parsed) == 1) & _closed(value), parsed[0])
+    return bound(_as_elements(value, names), lambda parsed: F.when((F.size(parsed) == 1) & _closed(value), parsed[0]))
+
+
+def decode_document(value: Column) -> Column:
+    """One JSON object as a VARIANT; null for anything else, such as an object followed by more text."""
+    return bound(F.try_parse_json(_wrapped(value)), lambda elements: F.when(
+        F.try_variant_get(elements, "$[1]", "variant").isNull() & _closed(value)
+        & F.schema_of_variant(F.try_variant_get(elements, "$[0]", "variant")).startswith("OBJECT"),
+        F.try_variant_get(elements, "$[0]", "variant")))
 
 
 def object_fields(value: Column, names: list[str]) -> Column:
@@ -101,17 +113,17 @@ def decode_strict(payload: Column, names: list[str]) -> Column:
     they were written with.  An ``error`` row carries null fields.
     """
     text = payload.cast("string")
-    elements = F.try_parse_json(_wrapped(text))
-    alone = F.try_variant_get(elements, "$[1]", "variant").isNull() & _closed(text)
-    variant = F.when(alone, F.try_variant_get(elements, "$[0]", "variant"))
-    is_object = F.schema_of_variant(variant).startswith("OBJECT<")
+    return bound(decode_document(text), lambda variant: _strict_fields(payload, text, variant, names))
+
+
+def _strict_fields(payload: Column, text: Column, variant: Column, names: list[str]) -> Column:
     keys = F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>"))
     only_known = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in names]))) == 0
     field_types = [F.schema_of_variant(F.variant_get(variant, f"$.{n}", "variant")) for n in names]
     scalars = F.lit(True)
     for t in field_types:
         scalars = scalars & (t.isNull() | t.rlike(_SCALAR_OK))
-    ok = F.coalesce(variant.isNotNull() & is_object & only_known & scalars, F.lit(False))
+    ok = F.coalesce(variant.isNotNull() & only_known & scalars, F.lit(False))
     status = F.when(payload.isNull(), F.lit("null")).when(ok, F.lit("ok")).otherwise(F.lit("error"))
     fields = []
     for name, ftype in zip(names, field_types):

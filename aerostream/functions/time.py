@@ -14,7 +14,7 @@ SECONDS_PER_DAY = 86_400
 
 # Text times accepted by the flight files: date and time separated by a space
 # or by 'T', to the second, without zone.
-TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _epoch_ntz() -> Column:

@@ -159,7 +159,7 @@ def json_decode_strict(spark: SparkSession, base: str) -> DataFrame:
     """Strictly decoded messages with a per-record status."""
     records = read_table(spark, base, "message_records")
     decoded = records.select("partition", "offset",
-                             decode_strict(F.col("value"), MESSAGE_FIELDS).alias("m"))
+                             F.explode(F.array(decode_strict(F.col("value"), MESSAGE_FIELDS))).alias("m"))  # decoded once
     return decoded.select("partition", "offset", "m.message", "m.version", "m.status")
 
 

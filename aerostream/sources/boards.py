@@ -1,9 +1,8 @@
 """Stored airport arrival boards.
 
 A board is one fetch of an airport's arrivals, stored as a JSON document.
-Arrivals sit at ``airport.pluginData.schedule.arrivals.data[].flight``; the
-declared nested schema names only the leaves the flight jobs use, so nothing
-else is materialised.
+Arrivals sit at ``airport.pluginData.schedule.arrivals.data[].flight``; only the
+leaves that the flight jobs use are read from the parsed document.
 """
 
 from __future__ import annotations
@@ -12,28 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from aerostream.functions.codec import decode_document
 
-def _struct(**fields: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(k, v) for k, v in fields.items()])
 
-
-# Numbers are read as text too: a quoted or decimal one then affects only its own field.
-S = T.StringType()
-FLIGHT_SCHEMA = _struct(
-    identification=_struct(number=_struct(default=S)),
-    aircraft=_struct(model=_struct(text=S)),
-    airline=_struct(short=S),
-    airport=_struct(origin=_struct(name=S),
-                    destination=_struct(timezone=_struct(offset=S))),
-    status=_struct(text=S, generic=_struct(status=_struct(text=S))),
-    time=_struct(scheduled=_struct(departure=S, arrival=S),
-                 real=_struct(arrival=S), estimated=_struct(arrival=S)),
-)
-BOARD_SCHEMA = _struct(airport=_struct(pluginData=_struct(schedule=_struct(arrivals=_struct(
-    data=T.ArrayType(_struct(flight=FLIGHT_SCHEMA)))))),
-    _corrupt_record=S)
+ARRIVALS = "$.airport.pluginData.schedule.arrivals.data"
 
 # Output column -> path under each arrival's ``flight``.
 ARRIVAL_LEAVES = {
@@ -52,38 +34,27 @@ ARRIVAL_LEAVES = {
 WHOLE_NUMBERS = {"scheduled_departure", "scheduled_arrival", "real_arrival", "estimated_arrival", "tz_offset"}
 
 
-def _parsed(boards: DataFrame) -> DataFrame:
-    return boards.select("board_id", F.from_json("payload", BOARD_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc"))
-
-
 def board_quarantine(boards: DataFrame) -> DataFrame:
-    """Boards whose document does not parse, with their ``board_id``."""
-    doc = _parsed(boards)
-    bad = F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull()
-    return doc.where(bad).select("board_id").dropDuplicates(["board_id"])
+    """Boards whose document is not one JSON object, with their ``board_id``."""
+    return boards.where(decode_document(F.col("payload")).isNull()).select("board_id").dropDuplicates(["board_id"])
 
 
 def arrivals(boards: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per arrival element with its raw leaf values and the board columns ``keep``.
 
-    Repeated loads of a board are whole copies, so duplicates are dropped
+    A value of an unexpected kind, such as a text where an object belongs,
+    costs only the fields below it.  Repeated loads of a board are whole copies, so duplicates are dropped
     after the document has been reduced to the eleven leaves: the shuffle
     carries a few columns, not whole documents, and equal rows are found by a
     hash aggregate.
     """
-    parsed = F.from_json("payload", BOARD_SCHEMA, {"mode": "PERMISSIVE"})
-    # Parse once: invalid documents are dropped inside a one-element array.
-    docs = boards.select("board_id", *keep, F.inline(F.filter(
-        F.array(parsed), lambda d: d.isNotNull() & d["_corrupt_record"].isNull())))
-    exploded = docs.select("board_id", *keep, F.posexplode("airport.pluginData.schedule.arrivals.data"))
-    flight = F.col("col.flight")
+    elements = F.try_variant_get(decode_document(F.col("payload")), ARRIVALS, "array<variant>")
+    exploded = boards.select("board_id", *keep, F.posexplode(elements).alias("position", "element"))
     cols = []
     for name, path in ARRIVAL_LEAVES.items():
-        c = flight
-        for part in path.split("."):
-            c = c.getField(part)
+        c = F.try_variant_get("element", f"$.flight.{path}", "string")
         if name in WHOLE_NUMBERS:
             c = c.try_cast("decimal(38, 6)").try_cast("bigint")
         cols.append(c.alias(name))
-    rows = exploded.select("board_id", F.col("pos").cast("int").alias("position"), *keep, *cols)
+    rows = exploded.select("board_id", F.col("position").cast("int").alias("position"), *keep, *cols)
     return rows.distinct()

@@ -16,8 +16,8 @@ from aerostream.schemas import (EPOCH_FLIGHT_FIELDS, EPOCH_FLIGHT_TEXT, EPOCH_FL
                                 ITINERARY_TYPES, WEATHER_TYPES)
 
 # Declared text layouts of typed fields.
-SQL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+SQL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 DECODED = "_decoded"
 
@@ -101,7 +101,7 @@ def typed_flights(records: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def _decode_flights(records: DataFrame, keep: list[str]) -> DataFrame:
     decoded = records.select(*keep, "value",
-                             decode_object(F.col("value"), EPOCH_FLIGHT_FIELDS).alias(DECODED))
+                             F.explode(F.array(decode_object(F.col("value"), EPOCH_FLIGHT_FIELDS))).alias(DECODED))  # parsed once
     cols, ok = _flight_columns(lambda n: F.col(f"{DECODED}.{n}"))
     ok = F.col(DECODED).isNotNull() & ok
     return decoded.select(*keep, "value", *cols, ok.alias("_valid"))

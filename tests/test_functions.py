@@ -148,3 +148,35 @@ def test_one_odd_number_leaves_the_rest_of_a_board(spark):
     boards = spark.createDataFrame([(1, board)], "board_id long, payload string")
     assert {r.flight_number: r.tz_offset for r in arrivals(boards).collect()} == {"F0": 3600, "F1": 3600, "F2": None, "F3": -60}
     assert board_quarantine(boards).count() == 0
+
+
+def test_boards_are_read_strictly_and_lose_single_fields(spark):
+    from aerostream.sources.boards import arrivals, board_quarantine
+    # Made-up boards: a good one, text after the document, single quotes, and an airline that is a text.
+    def board(*flights):
+        data = ", ".join('{"flight": %s}' % f for f in flights)
+        return '{"airport": {"pluginData": {"schedule": {"arrivals": {"data": [%s]}}}}}' % data
+
+    good, odd = '{"airline": {"short": "AA"}, "status": {"text": "x"}}', '{"airline": "AA", "status": {"text": "y"}}'
+    payloads = [board(good, odd, "null", "5"), board(good) + " more", board(good).replace('"', "'"), board(good)[:-1], "[]", None, "{}"]
+    boards = spark.createDataFrame(list(enumerate(payloads)), "board_id long, payload string")
+    assert sorted(r.board_id for r in board_quarantine(boards).collect()) == [1, 2, 3, 4, 5]
+    found = sorted((r.board_id, r.position, r.airline_short, r.status_text) for r in arrivals(boards).collect())
+    assert found == [(0, 0, "AA", "x"), (0, 1, None, "y"), (0, 2, None, None), (0, 3, None, None)]
+
+
+def test_text_after_a_number_or_time_makes_it_invalid(spark):
+    from aerostream.functions.codec import whole_number
+    from aerostream.functions.time import parse_text_time
+    row = spark.createDataFrame([("9000\n", "2024-02-01 00:00:00\n", "9000", "2024-02-01T00:00:00")], "a string, b string, c string, d string").select(
+        whole_number(F.col("a")), parse_text_time(F.col("b")), whole_number(F.col("c")), parse_text_time(F.col("d"))).first()
+    assert row[0] is None and row[1] is None and row[2] == 9000 and row[3] is not None
+
+
+def test_values_are_parsed_once(spark):
+    from aerostream.functions.codec import decode_strict
+    from aerostream.sources.typed import flight_quarantine
+    records = spark.createDataFrame([("t", 0, 1, None, "{}")], "topic string, partition int, offset long, timestamp timestamp, value string")
+    for df, parser in ((flight_quarantine(records), "from_json"), (records.select(decode_strict(F.col("value"), ["a", "b"]).alias("m")), "parseJson")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(parser) == 1, plan
