@@ -63,6 +63,8 @@ JOBS = {
     "word_count_per_batch": streams.word_count_exactly_once,
     "running_key_counts": streams.stream_update_counts,
     "word_count_state": streams.stream_state_query,
+    "keyed_sessions": streams.keyed_sessions,
+    "state_changes": streams.stream_state_changes,
     "changelog": streams.sink_changelog,
     "atomic_publish": streams.sink_atomic_batch,
     "foreach_delivery": streams.sink_foreach,
@@ -80,6 +82,7 @@ JOBS = {
     "population_quarantine": keyed.population_quarantine,
     "itinerary_weather_quarantine": flights.itinerary_weather_quarantine,
     "current_flights": punctuality.current_flights,
+    "flight_day_releases": punctuality.flight_day_releases,
     "airline_punctuality": punctuality.airline_punctuality,
     "airport_delay_bursts": punctuality.airport_delay_bursts,
     "weather_delay_windows": punctuality.weather_delay_windows,

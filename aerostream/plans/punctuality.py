@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerostream.functions.time import ntz_seconds, parse_text_time
+from aerostream.functions.time import SECONDS_PER_DAY, ntz_seconds, parse_text_time
 from aerostream.operators.flights import (CANCELED, DEFAULT_LATE_SECONDS, DEFAULT_THRESHOLD, NO_ARRIVAL,
                                           filter_late_or_canceled, normalize_arrivals)
 from aerostream.operators.joins import latest_weather
 from aerostream.operators.ranks import percentile, with_running_count
 from aerostream.schemas import EPOCH_FLIGHT_FIELDS, EPOCH_FLIGHT_TEXT
+from aerostream.session import new_work_dir
+from aerostream.sinks.releases import commit, new_version, read_released, stage, visible
 from aerostream.sources.boards import arrivals, board_quarantine
 from aerostream.sources.files import ELEMENT_SCHEMA, raw_schedule_flights
 from aerostream.sources.records import read_table
@@ -74,6 +76,48 @@ def unreadable_reports(spark: SparkSession, base: str) -> DataFrame:
     return found.distinct()
 
 
+# --- daily releases ----------------------------------------------------------
+
+RELEASED = "flight STRING, scheduledArrivalGMT BIGINT, airline STRING, arrivalGMT BIGINT"
+
+
+def publish_days(flights: DataFrame, output: str, late_seconds: int = DEFAULT_LATE_SECONDS) -> None:
+    """Publish each day's flights, disrupted flights and airline totals as one release, replacing the day's last one.
+
+    All three tables of all days are staged first and become visible together.
+    """
+    late = F.col("arrivalGMT") - F.col("scheduledArrivalGMT") > late_seconds
+    disrupted = F.coalesce((F.col("arrivalGMT") == NO_ARRIVAL) | late, F.lit(False))
+    day = F.date_add(F.lit("1970-01-01"), F.floor(F.col("scheduledArrivalGMT") / SECONDS_PER_DAY).cast("int"))
+    version = new_version()
+    stage(flights.withColumns({"release": day.cast("string"), "disrupted": disrupted}), output, "flights", version)
+    # Read back, so that the other tables are made from the very rows of this one.
+    staged = flights.sparkSession.read.parquet(f"{output}/tables/flights").where(F.col("version") == version)
+    staged = staged.withColumn("release", F.col("release").cast("string")).drop("version", "batch")
+    stage(staged.where("disrupted"), output, "disrupted", version)
+    totals = staged.groupBy("release", "airline").agg(F.count(F.lit(1)).alias("flights"), F.count_if("disrupted").alias("disrupted"))
+    stage(totals, output, "airlines", version)
+    commit(staged, output, ["flights", "disrupted", "airlines"], version)
+
+
+def released_rows(spark: SparkSession, output: str) -> DataFrame:
+    """What readers see of all days: the number of rows in each table of each day."""
+    tables = {"flights": RELEASED, "disrupted": RELEASED, "airlines": "airline STRING, flights BIGINT, disrupted BIGINT"}
+    rows = None
+    for name, columns in tables.items():
+        counts = read_released(spark, output, name, columns).groupBy("release").count().withColumn("table_name", F.lit(name))
+        rows = counts if rows is None else rows.unionByName(counts)
+    return visible(spark, output).join(rows, ["release", "table_name"], "left").select(
+        F.col("release").cast("date").alias("day"), "table_name", F.coalesce("count", F.lit(0)).alias("rows"))
+
+
+def flight_day_releases(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every day of the current flights as a release and count what readers see."""
+    output = f"{new_work_dir(spark, 'flight-days')}/out"
+    publish_days(current_flights(spark, base), output)
+    return released_rows(spark, output)
+
+
 # --- airlines and airports ---------------------------------------------------
 
 def airline_punctuality(spark: SparkSession, base: str, late_seconds: int = DEFAULT_LATE_SECONDS) -> DataFrame:

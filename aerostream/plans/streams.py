@@ -15,14 +15,18 @@ from pyspark.sql import types as T
 from aerostream.functions.text import split_ascii, split_unicode
 from aerostream.functions.time import parse_text_time
 from aerostream.operators.flights import DEFAULT_THRESHOLD, delay_minutes
+from aerostream.operators.keyed import count_per_key, total_length_by_prefix
 from aerostream.schemas import RECORD_FIELDS, record_schema
 from aerostream.session import new_work_dir
-from aerostream.sinks.writers import last_message_per_key, read_committed, read_published
+from aerostream.sinks.releases import read_released
+from aerostream.sinks.writers import last_committed, last_message_per_key, read_committed, read_published, write_batch
 from aerostream.sources.files import ELEMENT_SCHEMA
-from aerostream.sources.records import read_record_stream, read_table, stream_distinct_records, stream_path, table_path
+from aerostream.sources.records import distinct_records, read_record_stream, read_table, stream_path, table_path
 from aerostream.streaming import keyed as sk
 from aerostream.streaming.alerts import running_hour_alerts
-from aerostream.streaming.runs import run
+from aerostream.streaming.process import Sessions, current_sessions, session_messages
+from aerostream.streaming.runs import rocksdb, run, start_batches
+from aerostream.streaming.state import state_changes
 
 
 def _records(spark: SparkSession, base: str, table: str, value_type: str = "string",
@@ -58,6 +62,39 @@ def stream_update_counts(spark: SparkSession, base: str) -> DataFrame:
     return last_message_per_key(changelog, "key", ["count"])
 
 
+def keyed_sessions(spark: SparkSession, base: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each key's records cut into sessions of activity by logic per key, run over the stream of landed records."""
+    work = new_work_dir(spark, "sessions")
+    run(sk.copy_records(_records(spark, base, "text_records"), f"{work}/records", f"{work}/landing"))
+    landed = spark.readStream.schema(record_schema()).parquet(f"{work}/records")
+    with rocksdb(spark):
+        query = start_batches(session_messages(landed, gap_seconds), lambda b, i: write_batch(b, i, f"{work}/out"), f"{work}/checkpoint")
+    run(query)
+    return current_sessions(read_published(spark, f"{work}/out", Sessions.output))
+
+
+CUT = "2024-02-15 00:00:00 UTC"
+
+
+def stream_state_changes(spark: SparkSession, base: str, cut: str = CUT) -> DataFrame:
+    """What two running aggregates changed in their saved state between a commit before ``cut`` and one after all records."""
+    work = new_work_dir(spark, "state-changes")
+    records = distinct_records(read_table(spark, base, "text_records"))
+    early = F.col("timestamp") < F.lit(cut).cast("timestamp")
+    aggregates = {"records_per_key": lambda rows: count_per_key(rows.where("key IS NOT NULL"), "key"),
+                  "sum_length_by_prefix": total_length_by_prefix}
+    commits = {}
+    for part in (records.where(early), records.where(~early)):
+        part.write.mode("append").parquet(f"{work}/records")
+        for store, aggregate in aggregates.items():
+            stream = spark.readStream.schema(record_schema()).parquet(f"{work}/records")
+            run(sk.publish_changelog(aggregate(stream), f"{work}/{store}", f"{work}/{store}-checkpoint"))
+            commits.setdefault(store, []).append(last_committed(spark, f"{work}/{store}-checkpoint"))
+    changes = [state_changes(spark, f"{work}/{store}-checkpoint", *commits[store]).select(F.lit(store).alias("store"), "*")
+               for store in aggregates]
+    return changes[0].union(changes[1])
+
+
 def stream_state_query(spark: SparkSession, base: str) -> DataFrame:
     """Word counts read from the saved state of the running word-count query."""
     work = new_work_dir(spark, "word-state")
@@ -79,11 +116,11 @@ def sink_atomic_batch(spark: SparkSession, base: str) -> DataFrame:
     """Publish the message records as one unit, twice; readers see one copy."""
     work = new_work_dir(spark, "atomic")
     records = _records(spark, base, "message_records", "binary")
-    unit = stream_distinct_records(records).select("partition", "offset", "key", "value")
+    unit = records.select("partition", "offset", "key", "value")  # the topic holds no copies
     run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint", "messages"))
     # Publishing the same unit again, even from a new checkpoint, adds nothing.
     run(sk.publish_atomically(unit, f"{work}/out", f"{work}/checkpoint-again", "messages"))
-    return read_published(spark, f"{work}/out", "partition INT, offset BIGINT, key STRING, value BINARY").drop("unit")
+    return read_released(spark, f"{work}/out", sk.UNITS, "partition INT, offset BIGINT, key STRING, value BINARY").drop("release")
 
 
 def sink_foreach(spark: SparkSession, base: str) -> DataFrame:
@@ -161,8 +198,6 @@ def flight_hourly_disruptions_stream(spark: SparkSession, base: str,
     Counts only grow, so an hour is published from the batch in which it
     first exceeds the threshold onwards, and its last message is the answer.
     """
-    from aerostream.sinks.writers import write_batch
-    from aerostream.streaming.runs import start_batches
     work = new_work_dir(spark, "hourly")
     files = (spark.readStream.schema(_FILE_SCHEMA)
              .parquet(stream_path(spark, table_path(base, "schedule_files"))))

@@ -62,15 +62,19 @@ def read_published(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def last_committed(spark, checkpoint: str) -> int | None:
+    """The last batch whose input position the job at ``checkpoint`` has committed."""
+    commits = read_published(spark, f"{checkpoint}/commits", "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
+                             "binaryFile")
+    return commits.select(F.max(F.element_at(F.split("path", "/"), -1).try_cast("bigint"))).first()[0]
+
+
 def read_committed(spark, path: str, checkpoint: str, schema) -> DataFrame:
     """Read the batches under ``path`` whose input position the job at ``checkpoint`` has committed.
 
     A batch that was written but not committed stays hidden until its replay is.
     """
-    commits = read_published(spark, f"{checkpoint}/commits", "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
-                             "binaryFile")
-    last = commits.select(F.max(F.element_at(F.split("path", "/"), -1).try_cast("bigint"))).first()[0]
-    return read_published(spark, path, schema).where(F.col("batch_id") <= F.lit(last))
+    return read_published(spark, path, schema).where(F.col("batch_id") <= F.lit(last_committed(spark, checkpoint)))
 
 
 def last_message_per_key(changelog: DataFrame, key: str, columns: list[str]) -> DataFrame:

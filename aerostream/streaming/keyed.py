@@ -9,6 +9,8 @@ anything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from aerostream.functions.text import format_pair, split_ascii, split_space
 from aerostream.operators.keyed import total_length_by_prefix, word_counts
 from aerostream.schemas import RECORD_FIELDS
-from aerostream.sinks.writers import read_published, write_batch
+from aerostream.sinks.releases import commit, stage
+from aerostream.sinks.writers import last_committed, read_published, write_batch
 from aerostream.sources.records import stream_distinct_records
-from aerostream.streaming.runs import start_batches, trigger_args
+from aerostream.streaming.process import new_positions
+from aerostream.streaming.runs import rocksdb, run, start_batches, trigger_args
+
+#: The table that holds atomically published units.
+UNITS = "units"
 
 
 def copy_records(records: DataFrame, output: str, checkpoint: str,
@@ -28,12 +35,13 @@ def copy_records(records: DataFrame, output: str, checkpoint: str,
     A new checkpoint starts at the earliest record; a restart with the same
     checkpoint continues after the last committed batch.  The file sink lists
     committed files in its own log, so readers never see a partial batch and
-    a replayed batch is not written twice.
+    a replayed batch is not written twice.  Copies are known by one bit per offset, however late they come.
     """
-    distinct = stream_distinct_records(records).select(*RECORD_FIELDS)
-    return (distinct.writeStream.format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**trigger_args(trigger)).start())
+    distinct = new_positions(records.select(*RECORD_FIELDS))
+    with rocksdb(records.sparkSession):
+        return (distinct.writeStream.format("parquet").option("path", output)
+                .option("checkpointLocation", checkpoint).outputMode("append")
+                .trigger(**trigger_args(trigger)).start())
 
 
 def word_count_per_batch(records: DataFrame, output: str, checkpoint: str,
@@ -129,18 +137,20 @@ def read_word_count_state(spark: SparkSession, checkpoint: str,
 
 
 def publish_atomically(records: DataFrame, output: str, checkpoint: str, unit: str) -> StreamingQuery:
-    """Publish a set of records as one unit that readers see whole or not at all.
+    """Publish a set of records as one unit that readers see whole or not at all, in however many batches it comes.
 
-    ``unit`` names the set.  Its files are staged and then moved into place as
-    one folder, ``unit=<name>``; publishing a unit again replaces it by the
-    same rows, and units of other names stay as they are.
+    Batches are staged; when the input is drained, one commit makes the unit
+    visible to :func:`aerostream.sinks.releases.read_released`.  If the stream
+    fails, its error is raised and nothing shows; a restart with the same checkpoint
+    goes on.  Publishing a unit again replaces it, and units of other names stay as they are.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("unit", F.lit(f"{unit}-{batch_id}")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("unit").parquet(output))
-
-    return (records.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    version = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+    query = run(records.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                .foreachBatch(lambda batch, batch_id: stage(batch, output, UNITS, version, batch_id, unit)).start())
+    spark = records.sparkSession
+    last = last_committed(spark, checkpoint)
+    commit(spark.range(1).select(F.lit(unit).alias("release")), output, [UNITS], version, -1 if last is None else last)
+    return query
 
 
 def deliver(records: DataFrame, on_record, on_error=None, checkpoint: str | None = None,

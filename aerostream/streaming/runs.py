@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -15,6 +18,24 @@ def trigger_args(trigger: str | None) -> dict:
     return {"processingTime": trigger}
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, as logic per key with timers needs; the session's setting comes back."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before:
+            spark.conf.set(STATE_STORE, before)
+        else:
+            spark.conf.unset(STATE_STORE)
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a draining query to finish and surface its failure, if any."""
     query.awaitTermination()

@@ -53,6 +53,7 @@ CASES = [
     (punctuality.missed_connections, "missed_connections"),
     (topics.replayed_topics, "replayed_topics"),
     (topics.topic_lateness, "topic_lateness"),
+    (punctuality.flight_day_releases, "flight_day_releases"),
 ]
 
 STREAM_CASES = [
@@ -62,6 +63,8 @@ STREAM_CASES = [
     (streams.stream_update_counts, "records_per_key"),
     (streams.stream_state_query, "word_count"),
     (streams.sink_changelog, "changelog_latest"),
+    (streams.keyed_sessions, "keyed_sessions"),
+    (streams.stream_state_changes, "stream_state_changes"),
     (streams.sink_atomic_batch, "atomic_message_set"),
     (streams.flight_hourly_disruptions_stream, "flight_hourly_disruptions"),
     (streams.flight_delay_report_stream, "flight_delay_report"),
@@ -119,7 +122,8 @@ def test_results_do_not_depend_on_the_session_zone(spark, connections, job, sql)
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-ODD_STREAMS = [(streams.source_resume, "source_subscribe"), (streams.sink_changelog, "changelog_latest"),
+ODD_STREAMS = [(streams.keyed_sessions, "keyed_sessions"), (streams.stream_state_changes, "stream_state_changes"),
+               (streams.source_resume, "source_subscribe"), (streams.sink_changelog, "changelog_latest"),
                (streams.word_count_stream, "word_count")]
 
 

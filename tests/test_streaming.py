@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerostream.functions.text import split_ascii
 from aerostream.operators.keyed import word_counts
+from aerostream.sinks.releases import read_released
 from aerostream.sinks.writers import last_message_per_key, write_batch
 from aerostream.sources.records import read_record_stream
 from aerostream.streaming import keyed as sk
@@ -139,10 +140,27 @@ def test_atomic_publish_keeps_every_unit_once(spark, scratch):
     _write_records(spark, second, "f0", 100, 5)
     for i, (src, unit) in enumerate([(first, "a"), (second, "b"), (first, "a")]):
         run(sk.publish_atomically(_stream(spark, src, None), out, os.path.join(scratch, f"ck{i}"), unit))
-    offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
+    offsets = sorted(r.offset for r in read_released(spark, out, sk.UNITS, "offset BIGINT").collect())
     assert offsets == sorted([*range(10), 0, *range(100, 105), 100])
 
 
+def test_a_unit_of_several_batches_appears_at_once(spark, scratch):
+    src, out, ck = (os.path.join(scratch, n) for n in ("src", "out", "ck"))
+    for i in range(3):
+        _write_records(spark, src, f"f{i}", 100 * i, 5)
+    seen = lambda: sorted(r.offset for r in read_released(spark, out, sk.UNITS, "offset BIGINT").collect())
+    want = sorted([*range(5), 0, *range(100, 105), 100, *range(200, 205), 200])
+    broken = _stream(spark, src, 1).where(F.when(F.col("offset") == 202, F.raise_error(F.lit("made up to fail"))).otherwise(F.lit(True)))
+    with pytest.raises(Exception, match="made up to fail"):
+        sk.publish_atomically(broken, out, ck, "a")
+    assert seen() == []
+    sk.publish_atomically(_stream(spark, src, 1), out, ck, "a")
+    assert seen() == want
+    for files in (None, 1):  # again, in one batch and in three
+        sk.publish_atomically(_stream(spark, src, files), out, f"{ck}-{files}", "a")
+        assert seen() == want
+
+
 def test_foreach_routes_failures_to_the_error_handler(spark, scratch):
     src = _inputs(scratch)
     _write_records(spark, src, "f0", 0, 10)
