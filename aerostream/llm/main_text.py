@@ -51,11 +51,16 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: A new element of these kinds ends an open one of the same kind.
 SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: A new element of these kinds ends an open paragraph.
+ENDING_P = HEADINGS | {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form",
+                       "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 #: Neighbours of these kinds are one flow of text.
 FLOWING = {"p", "li", "dt", "dd"}
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+QUOTED = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*')")
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
 
 
@@ -71,6 +76,22 @@ class Block(NamedTuple):
         return "article" in self.path or "main" in self.path
 
 
+def _ends(tag: str, last: str) -> bool:
+    """Whether a new element ends the one opened last, whose end tag may be left out."""
+    return tag == last and tag in SELF_ENDING or last == "p" and tag in ENDING_P
+
+
+def _left_out(tag: str, attributes: str, open_: list[str]) -> bool:
+    """Whether an element is never part of an article: by its kind, or by the names that the page gives it."""
+    if tag in SKIPPED or tag in ASIDE or tag == "header" and not {"article", "main"} & set(open_):
+        return True
+    if HIDDEN.search(QUOTED.sub("", attributes)):
+        return True
+    if tag in HEADINGS or tag in ("html", "body", "main", "article") or "=" not in attributes:
+        return False  # a heading's id names its subject
+    return bool(MARKS.search(" ".join("".join(m) for m in ATTRIBUTE.findall(attributes))))
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without the elements that are never part of an article."""
     found: list[Block] = []
@@ -78,7 +99,7 @@ def blocks(page: str) -> list[Block]:
     elements: list[int] = []  # where each of them starts
     text: list[str] = []
     links = linked = at = 0
-    outside: tuple[str, int] | None = None  # a left-out element and how many of its kind are open
+    outside: list[str] = []  # a left-out element and the block elements open inside it
 
     def close() -> None:
         nonlocal linked
@@ -90,7 +111,7 @@ def blocks(page: str) -> list[Block]:
 
     def say(raw: str) -> None:
         nonlocal linked
-        if raw and outside is None:
+        if raw and not outside:
             raw = html.unescape(raw) if "&" in raw else raw
             text.append(raw)
             if links:
@@ -102,12 +123,19 @@ def blocks(page: str) -> list[Block]:
         end, tag, attributes = match.group(1), (match.group(2) or "").lower(), match.group(3) or ""
         if not tag:
             continue
-        if outside is not None:
-            if tag == outside[0] and not attributes.endswith("/"):
-                outside = (tag, outside[1] + (-1 if end else 1))
-                if not outside[1]:
-                    outside = None
-            continue
+        if outside:
+            if end and tag in outside:
+                while outside.pop() != tag:
+                    pass
+                continue
+            if end and tag in open_:
+                outside.clear()  # the element around it ends
+            elif not end and _ends(tag, outside[-1]):
+                outside.pop()
+            if outside:
+                if not end and tag not in INLINE and tag not in VOID and not attributes.endswith("/"):
+                    outside.append(tag)
+                continue
         if not end and tag in ("script", "style", "textarea", "title"):
             ending = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = ending.end() if ending else len(page)
@@ -126,15 +154,12 @@ def blocks(page: str) -> list[Block]:
                 links = 0
         else:
             close()
-            marks = " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)) if "=" in attributes else ""
-            header = tag == "header" and not {"article", "main"} & set(open_)
-            if tag not in VOID and (tag in SKIPPED or tag in ASIDE or header or MARKS.search(marks) and tag not in ("html", "body", "main", "article")
-                                    or attributes and HIDDEN.search(attributes)):
-                outside = (tag, 1)
+            if open_ and _ends(tag, open_[-1]):
+                open_.pop()
+                elements.pop()
+            if tag not in VOID and _left_out(tag, attributes, open_):
+                outside.append(tag)
             elif tag not in VOID:
-                if tag in SELF_ENDING and open_ and open_[-1] == tag:
-                    open_.pop()
-                    elements.pop()
                 open_.append(tag)
                 elements.append(at)
     say(page[at:])

@@ -1,6 +1,7 @@
 """Pages, conversations and embeddings, with odd rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aerostream.llm import chat, main_text, vector_search
@@ -28,6 +29,20 @@ def articles(spark, pages):
     return [r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
 
 
+@pytest.mark.parametrize("inside, text", [
+    ('<p class="notice">Ad<p>Real text<p>More text', "Real text More text"),
+    ('<h2 id="social-effects">Social effects</h2><p>Text</p>', "Social effects Text"),
+    ('<p title="a hidden gem">First</p><p>Second</p><p hidden>Third</p>', "First Second"),
+    ("<p title=it's>First part.</p><p>Don't stop</p><p>End</p>", "First part. Don't stop End"),
+    ('<ul><li class="share">Share<ul><li>Here</ul><li>Point</ul>Rest', "Point Rest"),
+    ('<div><p class="promo">Buy</div><p>After', "After"),
+    ('<p data-x="a>b">One</p>', "One"),
+])
+def test_left_out_elements_end_where_html_ends_them(inside, text):
+    # Made-up article parts with end tags left out and misleading names.
+    assert " ".join(b.text for b in main_text.blocks(f"<body><article>{inside}</article><footer>End</footer>")) == text
+
+
 def test_marked_articles_are_held_against_the_template(spark):
     page = "<body><article><div>Read us daily</div><h1>Title {0}</h1><p>Text {0}</p></article><div>Sold {0}</div>"
     assert articles(spark, [page.format(i) for i in range(12)]) == [f"Title {i} Text {i}" for i in range(12)]
