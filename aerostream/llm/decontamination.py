@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostream.llm.tables import hash_filter, packed, passes, stored, table
-from aerostream.llm.words import ALNUM, shingles, starts_within, words
+from aerostream.llm.words import ALNUM, count_words, shingles, starts_within, words
 
 WINDOW = 10
 SHINGLE = 3
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -47,6 +46,11 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                   names=["item_id", "words", "shingles"])
 
 
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.drop_columns(["text"]).append_column("n_words", pa.array(count_words(batch["text"], ALNUM)))
+
+
 def _places(found: np.ndarray, hashes: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word positions and hashes of all shingles that the filter lets pass."""
     for size in range(1, SHINGLE + 1):
@@ -130,8 +134,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     per_text = (found.withColumn("fresh", fresh).groupBy(*key)
                 .agg(F.sum("fresh").alias("n_hit"), items.alias("items"))
                 .select(*[F.col(c).alias(f"_{c}") for c in key], "n_hit", "items"))
-    counted = documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    counted = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        _sizes, f"doc_id {id_type}, text_hash long, n_words long")
     joined = counted.join(per_text, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left")
     items = F.coalesce("items", F.array().cast("array<string>"))
     return joined.select("doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

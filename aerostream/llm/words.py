@@ -123,6 +123,21 @@ def words(texts: pa.Array, inside: np.ndarray, fold: bool = True) -> Iterator[Wo
         yield Words(row, np.searchsorted(starts, edges), hashes, part, starts, ends)
 
 
+def count_words(texts: pa.Array, inside: np.ndarray) -> np.ndarray:
+    """The number of words of each text."""
+    data, limits = text_buffer(texts)
+    counts = np.zeros(len(limits) - 1, np.int64)
+    for row, end in chunks(limits):
+        word = inside[data[limits[row]:limits[end]]]
+        edges = limits[row:end + 1] - limits[row]
+        opens = word.copy()
+        opens[1:] &= ~word[:-1]
+        borders = edges[(edges > 0) & (edges < len(word))]
+        opens[borders] = word[borders]
+        counts[row:end] = np.diff(np.searchsorted(np.flatnonzero(opens), edges))
+    return counts
+
+
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the words in each range of positions."""
     powers = _power_tables(len(hashes) + 1)
