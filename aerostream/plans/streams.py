@@ -145,10 +145,10 @@ def sink_foreach(spark: SparkSession, base: str) -> DataFrame:
 def stream_join_late_data(spark: SparkSession, base: str, grace: str = "24 hours") -> DataFrame:
     """All rows of the five-second outer join of left and right, run incrementally to the end of the input."""
     work = new_work_dir(spark, "late-join")
-    sides = [records.where(F.col("topic") == side) for records in (_records(spark, base, "paired_records"), read_table(spark, base, "paired_records"))
-             for side in ("left", "right")]
-    run(sk.windowed_outer_join(*sides[:2], f"{work}/out", f"{work}/checkpoint", grace=grace))
-    sk.settle_outer_join(*sides[2:], f"{work}/out")
+    records = _records(spark, base, "paired_records")
+    left, right = (records.where(F.col("topic") == side) for side in ("left", "right"))
+    run(sk.windowed_outer_join(left, right, f"{work}/out", f"{work}/checkpoint", grace=grace))
+    sk.settle_outer_join(spark, f"{work}/out", f"{work}/checkpoint")
     return read_published(spark, f"{work}/out", sk.JOINED).drop("batch_id")
 
 

@@ -278,23 +278,23 @@ def windowed_outer_join(left: DataFrame, right: DataFrame, output: str, checkpoi
     return start_batches(joined, publish, checkpoint, mode="append", trigger=trigger)
 
 
-def settle_outer_join(left: DataFrame, right: DataFrame, output: str) -> None:
+def settle_outer_join(spark: SparkSession, output: str, checkpoint: str) -> None:
     """Once input has ended, publish every record that :func:`windowed_outer_join` still holds back.
 
-    ``left`` and ``right`` are the whole topics as tables.  A record without a
-    published row can find no partner any more, so it is published as
-    unmatched.  The rows form a batch of their own; a repeated call replaces it.
+    These are the records in the join's saved state without a published row:
+    they can find no partner any more, so they are published as unmatched.
+    Records that came too late were never taken in; they stay dropped, and the query's progress counts them
+    (``numRowsDroppedByWatermark``).  The rows form a batch of their own; a repeated call replaces it.
     """
-    published = read_published(left.sparkSession, output, JOINED).where(F.col("batch_id") != SETTLED)
+    published = read_published(spark, output, JOINED).where(F.col("batch_id") != SETTLED)
 
-    def held_back(records: DataFrame, side: str) -> DataFrame:
+    def held_back(side: str) -> DataFrame:
         position = [f"{side}_partition", f"{side}_offset"]
-        rows = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-            "key", F.col("partition").alias(position[0]), F.col("offset").alias(position[1]),
-            F.col("timestamp").alias(f"{side}_ts"), F.col("value").alias(f"{side}_value"))
+        state = spark.read.format("statestore").option("joinSide", side).load(checkpoint).select("value.*")
+        rows = state.select(F.col(f"{side[0]}key").alias("key"), *position, f"{side}_ts", f"{side}_value").distinct()
         return rows.join(published.select(*position), position, "left_anti")
 
-    rows = held_back(left, "left").unionByName(held_back(right, "right"), allowMissingColumns=True)
+    rows = held_back("left").unionByName(held_back("right"), allowMissingColumns=True)
     value = format_pair(F.col("left_value"), F.col("right_value")).alias("value")
     write_batch(rows.select("key", "left_partition", "left_offset", "right_partition", "right_offset", "left_ts", "right_ts", value),
                 SETTLED, output)

@@ -331,6 +331,21 @@ def test_staged_pairs_reduce_to_the_batch_answer_once_flushed(spark, scratch):
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_records_dropped_as_late_stay_dropped(spark, scratch):
+    src, out, ck = _inputs(scratch), os.path.join(scratch, "joined"), os.path.join(scratch, "ck")
+    at = lambda seconds: T0 + datetime.timedelta(seconds=seconds)
+    batches = [[("k", "L:a", "left", 0, 1, at(0)), ("k", "R:a", "right", 0, 1, at(1)), ("x", "L:x", "left", 0, 2, at(900)), ("x", "R:x", "right", 0, 2, at(950))],
+               [("k", "L:late", "left", 0, 3, at(2)), ("y", "R:y", "right", 0, 3, at(960))]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RECORD).coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
+        left, right = (_stream(spark, src).where(F.col("topic") == side) for side in ("left", "right"))
+        run(sk.windowed_outer_join(left, right, out, ck, grace="60 seconds"))
+    for _ in range(2):
+        sk.settle_outer_join(spark, out, ck)
+        found = sorted((r.left_offset or 0, r.right_offset or 0) for r in spark.read.parquet(out).collect())
+        assert found == [(0, 2), (0, 3), (1, 1), (2, 0)]
+
+
 def test_a_replayed_batch_neither_loses_nor_repeats_output(spark, scratch):
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("hour", T.IntegerType())])
