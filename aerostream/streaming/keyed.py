@@ -10,6 +10,7 @@ anything.
 from __future__ import annotations
 
 import uuid
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,6 +177,21 @@ def deliver(records: DataFrame, on_record, on_error=None, checkpoint: str | None
     return writer.start()
 
 
+def deliver_portions(records: DataFrame, on_rows, size: int = 1000, checkpoint: str | None = None,
+                     trigger: str | None = None) -> StreamingQuery:
+    """Hand the records to ``on_rows(list of rows)`` in portions of up to ``size``, in many tasks at once.
+
+    One call serves a whole portion, such as one request to a service.  A failure ends the query; after a restart the
+    micro-batch it belongs to is handed over again.
+    """
+    def hand_over(rows) -> None:
+        rows = iter(rows)
+        while portion := list(islice(rows, size)):
+            on_rows(portion)
+
+    return start_batches(records, lambda batch, batch_id: batch.foreachPartition(hand_over), checkpoint, trigger=trigger)
+
+
 def with_delivery_metrics(records: DataFrame, name: str = "delivery") -> DataFrame:
     """Attach live delivery counts to a stream: records and offset range per batch.
 

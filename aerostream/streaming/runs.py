@@ -45,11 +45,12 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def start_batches(stream: DataFrame, handler, checkpoint: str, mode: str = "append",
+def start_batches(stream: DataFrame, handler, checkpoint: str | None, mode: str = "append",
                   trigger: str | None = None, name: str | None = None) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` for every micro-batch of ``stream``."""
-    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(handler).trigger(**trigger_args(trigger)))
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).trigger(**trigger_args(trigger))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return writer.start()

@@ -161,6 +161,20 @@ def test_a_unit_of_several_batches_appears_at_once(spark, scratch):
         assert seen() == want
 
 
+def test_portions_hold_every_record_once(spark, scratch):
+    src = _inputs(scratch)
+    _write_records(spark, src, "f0", 0, 50)
+    calls, rows = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def on_rows(portion):
+        assert len(portion) <= 20
+        calls.add(1)
+        rows.add(len(portion))
+
+    run(sk.deliver_portions(_stream(spark, src, None), on_rows, 20, os.path.join(scratch, "ck")))
+    assert (calls.value, rows.value) == (3, 51)
+
+
 def test_foreach_routes_failures_to_the_error_handler(spark, scratch):
     src = _inputs(scratch)
     _write_records(spark, src, "f0", 0, 10)
