@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from aerostream.functions.time import epoch_hour_of_day
 from aerostream.operators import flights as fl
-from aerostream.operators.joins import enrich_with_weather, latest_weather
+from aerostream.operators.joins import enrich_with_weather, latest_weather, weather_parts
 from aerostream.operators.ordering import shuffle_rows
-from aerostream.operators.skew import frequent_keys
 from aerostream.functions.codec import encode_object
 from aerostream.schemas import EPOCH_FLIGHT_FIELDS
 from aerostream.sources.boards import arrivals
@@ -93,28 +92,16 @@ def weather_table(spark: SparkSession, base: str, name: str = "weather") -> Data
     return register(spark, typed_weather(read_table(spark, base, "weather_records")), name)
 
 
-def popular_weather_ids(spark: SparkSession, base: str, fraction: float = 0.01,
-                        top: int = 32) -> DataFrame:
-    """The most frequent weather ids of a seeded sample of the itineraries.
-
-    Only the sampled records are decoded; the list steers how the weather
-    join spreads work and never changes its result.
-    """
-    sample = read_table(spark, base, "itinerary_records").sample(fraction=fraction, seed=17)
-    return frequent_keys(typed_itineraries(sample), "weatherId", top)
-
-
 def flight_weather_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Every itinerary paired with every weather report of its weather id."""
-    return enrich_with_weather(itinerary_table(spark, base), weather_table(spark, base),
-                               hot=popular_weather_ids(spark, base))
+    itineraries, weather = itinerary_table(spark, base), weather_table(spark, base)
+    return enrich_with_weather(itineraries, weather, parts=weather_parts(itineraries, weather))
 
 
 def flight_weather_enrich_latest(spark: SparkSession, base: str) -> DataFrame:
     """Every itinerary paired with only the newest report of its weather id."""
-    newest = latest_weather(weather_table(spark, base))
-    return enrich_with_weather(itinerary_table(spark, base), newest, keep=POSITION,
-                               hot=popular_weather_ids(spark, base))
+    itineraries, newest = itinerary_table(spark, base), latest_weather(weather_table(spark, base))
+    return enrich_with_weather(itineraries, newest, keep=POSITION, parts=weather_parts(itineraries))
 
 
 # --- landing files of text-time flights --------------------------------------

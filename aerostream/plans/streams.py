@@ -16,6 +16,7 @@ from aerostream.functions.text import split_ascii, split_unicode
 from aerostream.functions.time import parse_text_time
 from aerostream.operators.flights import DEFAULT_THRESHOLD, delay_minutes
 from aerostream.operators.keyed import count_per_key, total_length_by_prefix
+from aerostream.plans.flights import itinerary_table, weather_table
 from aerostream.schemas import RECORD_FIELDS, record_schema
 from aerostream.session import new_work_dir
 from aerostream.sinks.releases import read_released
@@ -228,12 +229,12 @@ def flight_delay_report_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def flight_weather_enrich_stream(spark: SparkSession, base: str) -> DataFrame:
     """The weather enrichment run as a stream-stream join into the 15-column sink."""
-    from aerostream.streaming.flights import weather_enrich_stream
-    work = new_work_dir(spark, "enrich")
-    run(weather_enrich_stream(_records(spark, base, "itinerary_records"),
-                              _records(spark, base, "weather_records"),
-                              f"{work}/out", f"{work}/checkpoint"))
     from aerostream.schemas import ENRICHED_FLIGHT_DDL
+    from aerostream.streaming.flights import lasting_parts, weather_enrich_stream
+    work = new_work_dir(spark, "enrich")
+    parts = lasting_parts(f"{work}/checkpoint", itinerary_table(spark, base), weather_table(spark, base))
+    run(weather_enrich_stream(_records(spark, base, "itinerary_records"), _records(spark, base, "weather_records"),
+                              f"{work}/out", f"{work}/checkpoint", parts=parts))
     return read_published(spark, f"{work}/out", ENRICHED_FLIGHT_DDL)
 
 

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerostream.operators import flights as fl
 from aerostream.operators.joins import enrich_with_weather
+from aerostream.operators.skew import LEAST_ROWS, heavy_keys, part_table
 from aerostream.schemas import ENRICHED_FLIGHT_DDL, EPOCH_FLIGHT_FIELDS
-from aerostream.sinks.writers import conform_by_position, json_messages
+from aerostream.sinks.writers import conform_by_position, json_messages, read_published
 from aerostream.sources.records import stream_distinct_records
 from aerostream.sources.typed import typed_flights, typed_itineraries, typed_weather
 from aerostream.streaming.runs import trigger_args
@@ -51,41 +52,35 @@ def typed_flights_stream(records: DataFrame, output: str, checkpoint: str,
     return _file_sink(rows, output, checkpoint, trigger=trigger)
 
 
-def weather_enrich_stream(itinerary_records: DataFrame, weather_records: DataFrame,
-                          output: str, checkpoint: str, trigger: str | None = None,
-                          salt_buckets: int = 1) -> StreamingQuery:
+def lasting_parts(checkpoint: str, itineraries: DataFrame, weather: DataFrame,
+                  tasks: int | None = None, least: int = LEAST_ROWS) -> DataFrame:
+    """How a stream that joins ``itineraries`` with ``weather`` cuts frequent weather ids.
+
+    Found from the given tables, such as what the topics hold so far, when the
+    stream first starts.  Kept beside its checkpoint from then on, since the
+    stream's saved state is laid out by it.
+    """
+    spark, path = itineraries.sparkSession, f"{checkpoint.rstrip('/')}-parts"
+    columns = "heavy INT, left_parts INT, right_parts INT"
+    kept = read_published(spark, path, f"parts ARRAY<STRUCT<{columns}>>").first()
+    if kept is None:
+        left, right = heavy_keys(itineraries, "weatherId", tasks, least), heavy_keys(weather, "id", tasks, least)
+        parts = part_table(spark, left, right, "int").agg(F.collect_list(F.struct("heavy", "left_parts", "right_parts")).alias("parts"))
+        parts.write.mode("overwrite").parquet(path)  # one row, so that no heavy ids differ from no answer yet
+        kept = read_published(spark, path, f"parts ARRAY<STRUCT<{columns}>>").first()
+    return spark.createDataFrame(kept["parts"], columns)
+
+
+def weather_enrich_stream(itinerary_records: DataFrame, weather_records: DataFrame, output: str, checkpoint: str,
+                          trigger: str | None = None, parts: DataFrame | None = None) -> StreamingQuery:
     """Join itinerary and weather streams on the weather id without a time bound.
 
     Either side may arrive first: both sides are kept in state (as the
     unbounded join requires), so the state grows with the distinct records.
     Rows are inserted into the declared fifteen-column sink by position.
 
-    With ``salt_buckets`` above 1, every itinerary takes a salt from a hash
-    of its record position and every weather report is copied into each
-    salt, so a weather id that most itineraries share is spread over that
-    many state partitions and tasks (a stream cannot know its hot ids in
-    advance); the weather state grows by the same factor.
+    ``parts`` (see :func:`lasting_parts`) spreads weather ids that many
+    records share over several state partitions.
     """
-    itineraries = typed_itineraries(itinerary_records)
-    weather = typed_weather(weather_records)
-    if salt_buckets > 1:
-        itineraries = itineraries.withColumn(
-            "_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salt_buckets)).cast("int"))
-        weather = weather.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        joined = _salted_stream_join(itineraries, weather)
-    else:
-        joined = enrich_with_weather(itineraries, weather, salted=False)
-    return _file_sink(conform_by_position(joined, ENRICHED_FLIGHT_DDL), output, checkpoint,
-                      trigger=trigger)
-
-
-def _salted_stream_join(itineraries: DataFrame, weather: DataFrame) -> DataFrame:
-    i = itineraries.where(F.col("weatherId").isNotNull())
-    w = weather.where(F.col("id").isNotNull())
-    w = w.select(*[F.col(c).alias(f"w_{c}") for c in w.columns])
-    joined = i.join(w, (F.col("weatherId") == F.col("w_id")) & (F.col("_salt") == F.col("w__salt")), "inner")
-    return joined.select(
-        "flightNumber", "airline", "departureCity", "departureAirport", "arrivalCity", "arrivalAirport",
-        F.col("departureDateTime").alias("departureTime"), "statusNewArrivalTime", "statusDescription",
-        F.col("w_main").alias("mainWeather"),
-        *[F.col(f"w_{c}").alias(c) for c in ["temperature", "humidity", "visibility", "windSpeed", "windDegree"]])
+    joined = enrich_with_weather(typed_itineraries(itinerary_records), typed_weather(weather_records), parts=parts)
+    return _file_sink(conform_by_position(joined, ENRICHED_FLIGHT_DDL), output, checkpoint, trigger=trigger)

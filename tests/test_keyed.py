@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerostream.functions.text import split_ascii
 from aerostream.operators import keyed as kd
 from aerostream.operators.joins import latest_pair_per_key, window_outer_join
+from aerostream.operators.skew import heavy_keys, part_table, salted_join
 from aerostream.operators.ordering import shuffle_rows
 from aerostream.plans import keyed as plans
 
@@ -148,14 +149,22 @@ def test_tokens_keep_the_key_and_rekey_upper(spark):
     assert rekeyed == [("a b a", "A B A"), ("straße", "STRASSE")]
 
 
-def test_salted_join_equals_plain_join_with_a_hot_key(spark):
-    from aerostream.operators.skew import frequent_keys, salted_join
+def test_heavy_keys_are_cut_by_their_share(spark):
+    rows = spark.range(1200).select(F.when(F.col("id") < 600, 7).when(F.col("id") < 900, 8).when(F.col("id") < 910, None)
+                                    .otherwise(F.col("id")).cast("int").alias("k"))
+    assert heavy_keys(rows, "k", tasks=10, least=1) == {7: 6, 8: 3}  # 1,190 rows with a key, 119 a task
+    assert heavy_keys(rows, "k", tasks=10, least=400) == {7: 2}
+    assert heavy_keys(rows, "k", tasks=10) == heavy_keys(rows.limit(0), "k", least=1) == {}
+
+
+def test_salted_join_equals_plain_join_with_hot_keys(spark):
     big = spark.createDataFrame([(i % 3, i, 1 if i % 3 else 7) for i in range(600)] + [(0, 900, None)],
                                 "partition int, offset bigint, k int")
     small = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (2, "d"), (None, "e")], "sk int, v string")
-    salted = salted_join(big, small, "k", "sk", [F.col("partition"), F.col("offset")],
-                         hot_keys=1, salt_buckets=4)
+    parts = part_table(spark, heavy_keys(big, "k", tasks=8, least=1), {7: 2}, "int")
+    assert sorted(map(tuple, parts.collect())) == [(1, 6, 1), (7, 3, 2)]
+    salted = salted_join(big, small, "k", "sk", [F.col("partition"), F.col("offset")], [F.col("v")], parts)
     plain = big.join(small, big.k == small.sk, "inner")
     cols = ["partition", "offset", "k", "sk", "v"]
+    assert salted.columns == cols[:3] + cols[3:]
     assert sorted(map(tuple, salted.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
-    assert [r[0] for r in frequent_keys(big, "k", 1).collect()] == [1]

@@ -421,13 +421,18 @@ def test_state_of_a_running_query_can_be_read_without_stopping_it(spark, scratch
     assert first == second == {r.word: r["count"] for r in word_counts(records, split_ascii).collect()}
 
 
-def test_salted_weather_stream_equals_the_batch_join(spark, medium, scratch):
+def test_weather_stream_with_frequent_ids_cut_equals_the_batch_join(spark, medium, scratch):
     from aerostream.plans import flights as plans
-    from aerostream.streaming.flights import weather_enrich_stream
+    from aerostream.streaming.flights import lasting_parts, weather_enrich_stream
     itin = read_record_stream(spark, medium, "itinerary_records.parquet")
     weather = read_record_stream(spark, medium, "weather_records.parquet")
-    out = os.path.join(scratch, "out")
-    run(weather_enrich_stream(itin, weather, out, os.path.join(scratch, "ck"), salt_buckets=4))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    tables = plans.itinerary_table(spark, medium), plans.weather_table(spark, medium)
+    parts = lasting_parts(ck, *tables, tasks=400, least=1)
+    assert parts.count() > 0
+    again = lasting_parts(ck, *[t.limit(0) for t in tables])  # what was kept, not what the tables say now
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, again.collect()))
+    run(weather_enrich_stream(itin, weather, out, ck, parts=parts))
     got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
     want = sorted(map(tuple, plans.flight_weather_enrich(spark, medium).collect()), key=str)
     assert got == want
