@@ -66,6 +66,7 @@ JOBS = {
     "keyed_sessions": streams.keyed_sessions,
     "state_changes": streams.stream_state_changes,
     "changelog": streams.sink_changelog,
+    "compact_latest_stream": streams.compact_latest_stream,
     "atomic_publish": streams.sink_atomic_batch,
     "foreach_delivery": streams.sink_foreach,
     "late_data_join": streams.stream_join_late_data,
@@ -133,7 +134,7 @@ def publish(name: str, result: DataFrame, output: str, brokers: str | None = Non
         result.orderBy("position").select("value").write.mode("overwrite").text(output)
     elif name == "flight_weather_enrich":
         writers.conform_by_position(result, ENRICHED_FLIGHT_DDL).write.mode("overwrite").parquet(output)
-    elif name == "compact_latest":
+    elif name in ("compact_latest", "compact_latest_stream"):
         writers.write_compressed(result, output, "lz4_raw")
     elif name == "keyed_partitions":
         writers.write_keyed(result, output, "out_partition", mode="overwrite")

@@ -19,6 +19,7 @@ from aerostream.operators.keyed import count_per_key, total_length_by_prefix
 from aerostream.plans.flights import itinerary_table, weather_table
 from aerostream.schemas import RECORD_FIELDS, record_schema
 from aerostream.session import new_work_dir
+from aerostream.sinks.compacted import add_records, read_compacted
 from aerostream.sinks.releases import read_released
 from aerostream.sinks.writers import last_committed, last_message_per_key, read_committed, read_published, write_batch
 from aerostream.sources.files import ELEMENT_SCHEMA
@@ -124,6 +125,14 @@ def sink_atomic_batch(spark: SparkSession, base: str) -> DataFrame:
     return read_released(spark, f"{work}/out", sk.UNITS, "partition INT, offset BIGINT, key STRING, value BINARY").drop("release")
 
 
+def compact_latest_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Keep a compacted copy of the text log: each batch rewrites only the parts that hold its keys."""
+    work = new_work_dir(spark, "compacted")
+    run(start_batches(_records(spark, base, "text_records", max_files=8),
+                      lambda batch, _: add_records(batch, f"{work}/log"), f"{work}/checkpoint"))
+    return read_compacted(spark, f"{work}/log")
+
+
 def sink_foreach(spark: SparkSession, base: str) -> DataFrame:
     """Deliver every text record to a callback; report delivered and failed counts."""
     delivered = spark.sparkContext.accumulator(0)

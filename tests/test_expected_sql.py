@@ -66,6 +66,7 @@ STREAM_CASES = [
     (streams.keyed_sessions, "keyed_sessions"),
     (streams.stream_state_changes, "stream_state_changes"),
     (streams.sink_atomic_batch, "atomic_message_set"),
+    (streams.compact_latest_stream, "compact_latest"),
     (streams.flight_hourly_disruptions_stream, "flight_hourly_disruptions"),
     (streams.flight_delay_report_stream, "flight_delay_report"),
     (streams.flight_weather_enrich_stream, "flight_weather_enrich"),
