@@ -37,6 +37,17 @@ def write_keyed(df: DataFrame, path: str, partition_col: str, mode: str = "appen
     df.write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
+def save_keyed_table(df: DataFrame, name: str, path: str, buckets: int, key: str = "key") -> None:
+    """Save rows as table ``name`` with its files under ``path`` cut into ``buckets`` by key.
+
+    Later counts per key, and joins on the key with tables cut alike, read it
+    without a shuffle.  All rows of a key lie in one bucket: choose
+    :func:`write_keyed` for keys too frequent for one task.
+    """
+    (df.repartition(buckets, key).write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+
+
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Publish one micro-batch under ``batch_id=<id>``, replacing a replay.
 

@@ -112,3 +112,17 @@ def test_readers_see_only_committed_batches(spark, scratch):
     with open(os.path.join(checkpoint, "commits", "0"), "w") as commit:
         commit.write("v1")
     assert {r.batch_id for r in writers.read_committed(spark, out, checkpoint, schema).collect()} == {0}
+
+
+def test_keyed_tables_are_counted_and_joined_without_a_shuffle(spark, small, scratch):
+    from aerostream.operators.keyed import count_per_key
+    from aerostream.sources.records import distinct_records, read_table
+    records = distinct_records(read_table(spark, small, "text_records")).where("key is not null")
+    names = [f"keyed_{os.path.basename(scratch).replace('-', '_')}_{n}" for n in range(2)]
+    for name in names:
+        writers.save_keyed_table(records, name, os.path.join(scratch, name), 4)
+    counts = count_per_key(spark.table(names[0]), "key")
+    joined = spark.table(names[0]).hint("merge").join(spark.table(names[1]), "key")
+    for df in (counts, joined):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, keyed.records_per_key(spark, small).collect()))
