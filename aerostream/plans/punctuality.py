@@ -14,7 +14,7 @@ from aerostream.schemas import EPOCH_FLIGHT_FIELDS, EPOCH_FLIGHT_TEXT
 from aerostream.session import new_work_dir
 from aerostream.sinks.releases import commit, new_version, read_released, stage, visible
 from aerostream.sources.boards import arrivals, board_quarantine
-from aerostream.sources.files import ELEMENT_SCHEMA, raw_schedule_flights
+from aerostream.sources.files import elements, raw_schedule_flights
 from aerostream.sources.records import read_table
 from aerostream.sources.typed import flight_quarantine, typed_flights, typed_itineraries, typed_weather
 
@@ -68,7 +68,7 @@ def unreadable_reports(spark: SparkSession, base: str) -> DataFrame:
     none = F.lit(None).cast("bigint")
     records = flight_quarantine(read_table(spark, base, "flight_records"), ["partition", "offset"])
     boards = board_quarantine(read_table(spark, base, "airport_boards"))
-    files = read_table(spark, base, "schedule_files").where(F.from_json("content", ELEMENT_SCHEMA).isNull())
+    files = read_table(spark, base, "schedule_files").where(elements(F.col("content")).isNull())
     found = (records.select(F.lit("records").alias("source"), F.col("partition").cast("bigint").alias("source_id"),
                             F.col("offset").alias("source_position"))
              .union(boards.select(F.lit("boards"), "board_id", none))

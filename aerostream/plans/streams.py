@@ -22,7 +22,7 @@ from aerostream.session import new_work_dir
 from aerostream.sinks.compacted import add_records, read_compacted
 from aerostream.sinks.releases import read_released
 from aerostream.sinks.writers import last_committed, last_message_per_key, read_committed, read_published, write_batch
-from aerostream.sources.files import ELEMENT_SCHEMA
+from aerostream.sources.files import raw_schedule_flights
 from aerostream.sources.records import distinct_records, read_record_stream, read_table, stream_path, table_path
 from aerostream.streaming import keyed as sk
 from aerostream.streaming.alerts import running_hour_alerts
@@ -170,9 +170,9 @@ _FILE_SCHEMA = T.StructType([
 def _arrival_hours(spark: SparkSession, base: str, only_delayed: bool) -> DataFrame:
     files = (spark.readStream.schema(_FILE_SCHEMA)
              .parquet(stream_path(spark, table_path(base, "schedule_files"))))
-    flights = files.select(F.explode(F.from_json("content", ELEMENT_SCHEMA)).alias("f"))
-    arrival = parse_text_time(F.col("f.arrivalGMT"))
-    scheduled = parse_text_time(F.col("f.scheduledArrivalGMT"))
+    flights = raw_schedule_flights(files)
+    arrival = parse_text_time(F.col("arrivalGMT"))
+    scheduled = parse_text_time(F.col("scheduledArrivalGMT"))
     kept = flights.where(arrival.isNotNull())
     if only_delayed:
         kept = kept.where(delay_minutes(arrival, scheduled) > 0)
@@ -211,9 +211,9 @@ def flight_hourly_disruptions_stream(spark: SparkSession, base: str,
     work = new_work_dir(spark, "hourly")
     files = (spark.readStream.schema(_FILE_SCHEMA)
              .parquet(stream_path(spark, table_path(base, "schedule_files"))))
-    flights = files.select(F.explode(F.from_json("content", ELEMENT_SCHEMA)).alias("f"))
-    hours = (flights.where(F.col("f.status").isin(*statuses))
-             .select(F.hour(parse_text_time(F.col("f.scheduledArrivalGMT"))).alias("hour"))
+    flights = raw_schedule_flights(files)
+    hours = (flights.where(F.col("status").isin(*statuses))
+             .select(F.hour(parse_text_time(F.col("scheduledArrivalGMT"))).alias("hour"))
              .where(F.col("hour").isNotNull()))
     counts = hours.groupBy("hour").agg(F.count(F.lit(1)).alias("count"))
     over = counts.where(F.col("count") > threshold)

@@ -103,6 +103,16 @@ def test_schedule_files_parse_times_and_keep_text(spark):
             for r in rows] == [(0, " Late", True, False), (1, "Late", True, False), (2, None, False, True)]
 
 
+def test_an_odd_element_costs_its_file_no_other_flight(spark):
+    # Made-up landing files for the test; some hold things that are no flights.
+    files = spark.createDataFrame([(1, '[{"flight": "A"}, 5, null, "x", [1], {"flight": {"no": 1}}, {"flight": "B"}]'),
+                                   (2, "[]"), (3, '[{"flight": "C"}, {"fli'), (4, '{"flight": "D"}'), (5, None)],
+                                  "file_id long, content string")
+    rows = schedule_flights(files).orderBy("file_id", "position").collect()
+    assert [(r.file_id, r.position, r.flight) for r in rows] == [
+        (1, 0, "A"), (1, 1, None), (1, 2, None), (1, 3, None), (1, 4, None), (1, 5, '{"no":1}'), (1, 6, "B")]
+
+
 def test_itinerary_flags_bad_ids(spark):
     # Made-up itinerary records for the test; the last one is deliberately broken.
     values = [json.dumps({"flightNumber": "A", "weatherId": "12", "aircraftCapacity": 100, "statusReason": ""}),
