@@ -85,6 +85,33 @@ def test_alerts_of_a_caller_equal_the_running_alerts(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, want)) and len(want) == 5
 
 
+def test_rows_of_a_key_come_together_as_lists(spark, scratch):
+    class Values(p.KeyedLogic):
+        """Hands back each value with the number of times that rows of the key arrived."""
+        state, output, frames = "calls long", "key string, value string, calls long, closed boolean", False
+
+        def _rows(self, key, values, calls, closed):
+            n = len(values)
+            return {"key": [key[0]] * n, "value": values, "calls": [calls] * n, "closed": [closed] * n}
+
+        def on_rows(self, key, rows, state):
+            calls = state[0] + 1 if state else 1
+            return p.Step((calls,), self._rows(key, rows["value"], calls, False), 0)
+
+        def on_timer(self, key, state):
+            return p.Step(None, self._rows(key, [None], state[0], True))
+
+    src = os.path.join(scratch, "src")
+    keys, want = ["a", "b", None], []
+    for i in range(2):
+        rows = [(keys[j % 3], j, 30_000 * i + j, None if j % 5 == 0 else f"{i}-{j}") for j in range(30_000)]
+        _write(spark, src, f"f{i}", rows)
+        want += [(k, v, 1, False) for k, _, _, v in rows] + [(k, None, 1, True) for k in keys]
+        records = read_record_stream(spark, src, max_files_per_trigger=1, recursive=True).select("key", "value")
+        out = _drain(p.keyed_process(records, ["key"], Values()), scratch, "s")
+    assert sorted(map(str, map(tuple, spark.read.parquet(out).collect()))) == sorted(map(str, want))
+
+
 def test_state_of_logic_per_key_is_compared_between_commits(spark, scratch):
     class CountRows(p.KeyedLogic):
         state, output = "n long", "key string, n long"
